@@ -1,0 +1,32 @@
+"""Searching and summing array columns."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ebbwatch.functions.sql import literal_array
+
+
+def count_at_most(ascending: Column, value: Column, max_length: int) -> Column:
+    """How many elements of a sorted array are at most the value, by binary search."""
+    steps = literal_array(2**power for power in reversed(range(max_length.bit_length())))
+
+    def advance(count: Column, step: Column) -> Column:
+        fits = F.try_element_at(ascending, count + step) <= value
+        return F.when(fits, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
+def array_sum(doubles: Column) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(doubles, F.lit(0.0), lambda total, value: total + value)
+
+
+def running_sums(doubles: Column) -> Column:
+    """For each element of an array of doubles, the sum through it."""
+
+    def extend(sums: Column, value: Column) -> Column:
+        so_far = F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0.0))
+        return F.concat(sums, F.array(so_far + value))
+
+    return F.aggregate(doubles, F.array().cast("array<double>"), extend)

@@ -1,0 +1,178 @@
+"""Boosting in which noise columns, the canaries, decide how far each tree grows.
+
+Where a canary offers the best split, no real feature has more to say about the node's rows, so the
+node becomes a leaf. That takes the place of tuning the size of the trees. Each round fits one
+distributed Spark ML regression tree to the Newton steps of the log loss and cuts it back at the
+canaries. As splits are chosen greedily from the top, that equals never growing past them.
+"""
+
+import json
+import math
+import random
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import ClassVar, NamedTuple, Self
+
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ebbwatch.functions.arrays import array_sum, running_sums
+from ebbwatch.functions.draws import uniform
+from ebbwatch.functions.numbers import sigmoid
+from ebbwatch.models.base import Model
+from ebbwatch.models.settings import CANARY, TreeSettings
+from ebbwatch.models.training_set import TARGET, VECTOR, TrainingSet, feature_array
+from ebbwatch.models.tree_batches import LEAF, leaf_values_function
+from ebbwatch.operators.sampling import NOISE_PREFIX
+from ebbwatch.schema import KEYS, SCORE, WEIGHT
+from ebbwatch.sources import files
+
+# Keeps the Newton step of a confidently scored row finite.
+_MIN_CURVATURE = 1e-3
+# A tree may be this much deeper than the recent ones; levels below that would only be cut again.
+_DEPTH_HEADROOM = 2
+# Boosting ends early after so many trees in a row in which a canary won at the root.
+_PATIENCE = 3
+
+
+class Node(NamedTuple):
+    """A node in a tree's list of nodes. Rows at or below the threshold go left."""
+
+    value: float
+    feature: int = LEAF
+    threshold: float = 0.0
+    left: int = 0
+    right: int = 0
+
+
+@dataclass(frozen=True)
+class CanaryModel(Model):
+    """The log-odds of churn are ``base_margin`` plus one leaf value from each tree."""
+
+    kind: ClassVar[str] = CANARY
+    base_margin: float
+    trees: Sequence[Sequence[Node]] = ()
+
+    @classmethod
+    def fit(cls, training: TrainingSet, settings: TreeSettings) -> Self:
+        """Boost on features that include noise columns."""
+        is_noise = [name.startswith(NOISE_PREFIX) for name in training.features]
+        canaries = [index for index, noise in enumerate(is_noise) if noise]
+        real = [index for index, noise in enumerate(is_noise) if not noise]
+        if not canaries:
+            raise ValueError(f"The canary learner needs features named {NOISE_PREFIX}_*.")
+        rate = training.positive_rate
+        model = cls(training.features, math.log(rate / (1 - rate)))
+        chooser = random.Random(settings.seed)
+        depths: list[int] = []
+        while len(depths) < settings.rounds and depths[-_PATIENCE:] != [0] * _PATIENCE:
+            offered = chooser.sample(real, math.ceil(settings.feature_fraction * len(real)))
+            offered += canaries
+            recent_depth = max(depths[-_PATIENCE:], default=settings.max_depth)
+            depth = min(recent_depth + _DEPTH_HEADROOM, settings.max_depth)
+            grown = model._grow_next_tree(training, settings, offered, depth)
+            tree = _cut_at_canaries(grown, offered, canaries, settings)
+            model = replace(model, trees=(*model.trees, tree))
+            depths.append(_depth(tree))
+        return model
+
+    def score(self, rows: DataFrame, output: str = SCORE) -> DataFrame:
+        return rows.withColumn(output, self._probability(feature_array(rows, self.features)))
+
+    def score_by_round(self, rows: DataFrame, output: str) -> DataFrame:
+        sums = running_sums(self._steps(feature_array(rows, self.features)))
+        return rows.withColumn(output, F.transform(sums, lambda x: sigmoid(self.base_margin + x)))
+
+    def first_rounds(self, rounds: int) -> Self:
+        return replace(self, trees=self.trees[:rounds])
+
+    def importances(self) -> list[float]:
+        splits = Counter(node.feature for tree in self.trees for node in tree)
+        return [float(splits[index]) for index in range(len(self.features))]
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        content = {"base_margin": self.base_margin, "trees": self.trees}
+        files.write_text(spark, f"{folder}/trees.json", json.dumps(content))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, features: Sequence[str]) -> Self:
+        content = json.loads(files.read_text(spark, f"{folder}/trees.json"))
+        trees = tuple([Node(*node) for node in tree] for tree in content["trees"])
+        return cls(features, content["base_margin"], trees)
+
+    def _steps(self, values: Column) -> Column:
+        # Trees with thousands of leaves are too large to be compiled as CASE expressions.
+        return F.arrow_udf(leaf_values_function(self.trees), "array<double>")(values)
+
+    def _probability(self, values: Column) -> Column:
+        return sigmoid(self.base_margin + array_sum(self._steps(values)))
+
+    def _grow_next_tree(
+        self, training: TrainingSet, settings: TreeSettings, offered: list[int], depth: int
+    ) -> DecisionTreeRegressionModel:
+        """Weighted by curvature, a node's mean is its Newton step and variance gives the gain."""
+        rows = training.rows
+        if settings.bagging_fraction < 1:
+            draw = uniform(settings.seed, f"bag {len(self.trees)}", *KEYS)
+            rows = rows.where(draw < settings.bagging_fraction)
+        churn = F.col(SCORE)
+        curvature = F.greatest(churn * (1 - churn), F.lit(_MIN_CURVATURE))
+        examples = (
+            VectorSlicer(inputCol=VECTOR, outputCol="offered", indices=offered)
+            .transform(rows.withColumn(SCORE, self._probability(vector_to_array(F.col(VECTOR)))))
+            .select(
+                "offered",
+                ((F.col(TARGET) - churn) / curvature).alias("step"),
+                (F.col(WEIGHT) * curvature).alias(WEIGHT),
+            )
+            .persist()
+        )
+        learner = DecisionTreeRegressor(
+            featuresCol="offered",
+            labelCol="step",
+            weightCol=WEIGHT,
+            maxDepth=depth,
+            maxBins=settings.max_bins,
+            minInstancesPerNode=settings.leaf_rows(training.size),
+            seed=settings.seed,
+        )
+        try:
+            return learner.fit(examples)
+        finally:
+            examples.unpersist()
+
+
+def _cut_at_canaries(
+    grown: DecisionTreeRegressionModel,
+    offered: Sequence[int],
+    canaries: Sequence[int],
+    settings: TreeSettings,
+) -> list[Node]:
+    """The tree down to its first canary on each path, with bounded steps as values."""
+    nodes: list[Node] = []
+    bound = settings.gradient_bound
+
+    def copy(source) -> int:
+        index = len(nodes)
+        step = max(-bound, min(settings.learning_rate * source.prediction(), bound))
+        nodes.append(Node(step))
+        if source.getClass().getSimpleName() == "InternalNode":
+            split = source.split()
+            feature = offered[split.featureIndex()]
+            if feature not in canaries:
+                left, right = copy(source.leftChild()), copy(source.rightChild())
+                nodes[index] = Node(step, feature, split.threshold(), left, right)
+        return index
+
+    # The nodes are public in Spark ML, but PySpark has no wrapper for them.
+    copy(grown._call_java("rootNode"))
+    return nodes
+
+
+def _depth(tree: Sequence[Node], index: int = 0) -> int:
+    node = tree[index]
+    return 0 if node.feature == LEAF else 1 + max(_depth(tree, node.left), _depth(tree, node.right))
