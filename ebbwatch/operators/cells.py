@@ -9,11 +9,20 @@ from ebbwatch.functions.sql import array_of, literal_array
 
 COLUMN_INDEX = "column_index"
 VALUE = "value"
+VALUES = "values"
 
 
-def to_cells(table: DataFrame, kept: Sequence[str], expressions: Sequence[str]) -> DataFrame:
+def to_cells(
+    table: DataFrame, kept: Sequence[Column | str], expressions: Sequence[str]
+) -> DataFrame:
     """One row per input row and SQL expression: ``kept``, ``column_index`` and ``value``."""
-    return table.select(*kept, F.posexplode(array_of(expressions)).alias(COLUMN_INDEX, VALUE))
+    return explode_values(table.select(*kept, array_of(expressions).alias(VALUES)))
+
+
+def explode_values(rows: DataFrame) -> DataFrame:
+    """Replace the non-empty array ``values`` by one row per element."""
+    # The outer variant spares a check for emptiness, for which Spark would build the array twice.
+    return rows.select("*", F.posexplode_outer(VALUES).alias(COLUMN_INDEX, VALUE)).drop(VALUES)
 
 
 def column_name(names: Sequence[str]) -> Column:

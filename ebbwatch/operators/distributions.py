@@ -9,7 +9,7 @@ from ebbwatch.functions.sql import array_of, literal, literal_array, quoted
 from ebbwatch.operators.cells import VALUE
 from ebbwatch.operators.ranking import GROUP_ROWS, Order, Ranking, Slicer
 from ebbwatch.schema import CUSTOMER, MONTH, POSITION
-from ebbwatch.session import broadcast_if_small, checkpointed
+from ebbwatch.session import as_join_side, broadcast_if_small, checkpointed
 
 SERIES = "serie"
 QUARTILES = {"q1": 0.25, "mediana": 0.5, "q3": 0.75}
@@ -39,7 +39,7 @@ def histogram(rows: DataFrame, groups: Sequence[str], value: str, bins: int) ->
     low, span = F.col("low"), F.col("high") - F.col("low")
     index = F.least(F.floor(bins * (F.col(value) - low) / span), F.lit(bins - 1))
     counts = (
-        rows.join(broadcast_if_small(ranges), list(groups))
+        rows.join(as_join_side(ranges), list(groups))
         .groupBy(*groups, index.cast("int").alias("bin"))
         .agg(F.count("*").alias("n"))
     )

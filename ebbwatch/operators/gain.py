@@ -21,6 +21,7 @@ from ebbwatch.operators.ranking import (
     GROUP_ROWS,
     ROWS_BEFORE,
     RUNNING_TOTAL,
+    SLICE,
     SLICE_ROWS,
     SLICE_TOTAL,
     TOTAL_BEFORE,
@@ -108,56 +109,43 @@ def gain_of_top(
 
 
 def gain_curves(scored: DataFrame, groups: Sequence[str], payoff: Payoff = PAYOFF) -> DataFrame:
-    """Every customer with their position, their own gain and the gain through their row."""
-    return (
-        _ranking(scored, groups)
-        .all_rows()
-        .select(
-            *groups,
-            CUSTOMER,
-            SCORE,
-            POSITION,
-            payoff.gain(F.col(HIT), F.lit(1)).alias(GAIN),
-            _running_gain(payoff).alias(RUNNING_GAIN),
-        )
-    )
+    """Every customer with ``posicion``, their own ``ganancia`` and ``ganancia_acumulada``."""
+    gains = {GAIN: payoff.gain(F.col(HIT), F.lit(1)), RUNNING_GAIN: _running_gain(payoff)}
+    return _ranking(scored, groups).all_rows().withColumns(gains)
 
 
 def gain_statistics(
     scored: DataFrame, groups: Sequence[str], payoff: Payoff = PAYOFF, slicer: Slicer | None = None
 ) -> DataFrame:
-    """One row per group that describes the first peak of its gain curve.
+    """The exact ``curve_statistics``, sorting only the stretch of each curve that can hold them.
+
+    With a ``slicer`` the rows are not stored first, which suits many rows made from few.
+    """
+    ranking = _ranking(scored, groups, slicer)
+    stretches = ranking.rows_in(_slices_near_peak(ranking.slices(), groups, payoff))
+    return curve_statistics(stretches, groups, payoff)
+
+
+def curve_statistics(curves: DataFrame, groups: Sequence[str], payoff: Payoff = PAYOFF) -> DataFrame:
+    """One row per curve of ``gain_curves`` that describes its first peak.
 
     ``ganancia_max`` is the gain there, ``cliente`` the 0-based position, ``umbral_optimo`` the
     score and ``aciertos`` the hits so far. ``ganancia_media_meseta``, the plateau, is the curve's
     mean around the peak, which depends less on luck. ``n_clientes`` is the curve's length.
-
-    The figures are exact, but only the stretch of the curve that can hold them is sorted. With a
-    ``slicer`` the rows are not stored first, which suits rows that are multiplied out of few.
     """
-    ranking = _ranking(scored, groups, slicer)
-    stretch = ranking.rows_in(_slices_near_peak(ranking.slices(), groups, payoff))
-    # The curve rises only at hits, so they and its start determine all of it.
-    corners = checkpointed(stretch.where((F.col(HIT) == 1) | (F.col(POSITION) == 0)))
-    lowest_loss_first = F.struct(
-        (-_running_gain(payoff)).alias("loss"), POSITION, SCORE, RUNNING_TOTAL, GROUP_ROWS
-    )
     peak = F.col("peak")
-    peaks = (
-        corners.groupBy(*groups)
-        .agg(F.min(lowest_loss_first).alias("peak"))
-        .select(
-            *groups,
-            peak[GROUP_ROWS].alias(CUSTOMERS),
-            peak[SCORE].alias(THRESHOLD),
-            peak[POSITION].alias(BEST_CUT),
-            peak[RUNNING_TOTAL].alias(HITS),
-            (-peak["loss"]).alias(PEAK),
-        )
-    )
+    figures = {
+        CUSTOMERS: F.col(GROUP_ROWS),
+        THRESHOLD: peak[SCORE],
+        BEST_CUT: peak[POSITION],
+        HITS: peak[RUNNING_TOTAL],
+        PEAK: -peak["loss"],
+    }
     return (
-        corners.join(peaks, list(groups), "left")
-        .groupBy(*peaks.columns)
+        _deciding_rows(curves, groups, payoff)
+        .withColumn("peak", _first_peak(payoff).over(Window.partitionBy(*groups)))
+        .withColumns(figures)
+        .groupBy(*groups, *figures)
         .agg(_plateau(payoff).alias(PLATEAU))
     )
 
@@ -225,6 +213,28 @@ def _slices_near_peak(slices: DataFrame, groups: Sequence[str], payoff: Payoff)
     )
 
 
+def _first_peak(payoff: Payoff) -> Column:
+    """An aggregate for the first row with the highest running gain."""
+    return F.min(F.struct((-_running_gain(payoff)).alias("loss"), POSITION, SCORE, RUNNING_TOTAL))
+
+
+def _deciding_rows(curves: DataFrame, groups: Sequence[str], payoff: Payoff) -> DataFrame:
+    """The rows that can bear on peak and plateau: per slice, at most four times a plateau's reach.
+
+    The curve rises only at hits, so they and its start determine it. A slice's row lies on the
+    plateau only if it is near that slice's own peak or, with the peak elsewhere, near an end.
+    """
+    position, start = F.col(POSITION), F.col(ROWS_BEFORE)
+    own_peak = _first_peak(payoff).over(Window.partitionBy(*groups, SLICE))
+    landmarks = (F.col("own_peak")[POSITION], start, start + F.col(SLICE_ROWS))
+    distance = F.least(*(F.abs(position - landmark) for landmark in landmarks))
+    return (
+        curves.where((F.col(HIT) == 1) | (position == 0))
+        .withColumn("own_peak", own_peak)
+        .where(distance <= payoff.plateau_reach)
+    )
+
+
 def _plateau(payoff: Payoff) -> Column:
     """An aggregate over a curve's hits: its mean over the existing positions around the peak.
 

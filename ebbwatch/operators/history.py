@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,16 +79,19 @@ def history_features(
 def with_history(
     snapshots: DataFrame,
     features: Sequence[HistoryFeature],
+    only: Column | None = None,
     max_window_expressions: int = MAX_WINDOW_EXPRESSIONS,
 ) -> DataFrame:
-    """Add those of the features that the table lacks, with one shuffle by customer."""
+    """Add those of the features that the table lacks, with one shuffle by customer.
+
+    Rows that do not satisfy ``only`` serve as history and are then left out.
+    """
+    only = F.lit(True) if only is None else only
     by_name = {feature.name: feature for feature in features}
     wanted = [by_name[name] for name in missing_from(snapshots, by_name)]
-    if not wanted:
-        return snapshots
-    if len(wanted) <= max_window_expressions:
-        return _with_windows(snapshots, wanted)
-    return _with_batches(snapshots, wanted)
+    if len(wanted) > max_window_expressions:
+        return _with_batches(snapshots, wanted, only)
+    return (_with_windows(snapshots, wanted) if wanted else snapshots).where(only)
 
 
 def with_lifetime_extremes(snapshots: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -124,7 +127,9 @@ def _with_windows(snapshots: DataFrame, features: Sequence[HistoryFeature]) -> D
     return rows.selectExpr("*", *map(expression, features)).drop(*aliases.values())
 
 
-def _with_batches(snapshots: DataFrame, features: Sequence[HistoryFeature]) -> DataFrame:
+def _with_batches(
+    snapshots: DataFrame, features: Sequence[HistoryFeature], only: Column
+) -> DataFrame:
     text_columns = {name for name, kind in snapshots.dtypes if kind == "string"}
     rows, aliases = _with_numbers(
         snapshots, (feature.column for feature in features if feature.column in text_columns)
@@ -136,10 +141,12 @@ def _with_batches(snapshots: DataFrame, features: Sequence[HistoryFeature]) -> D
         kept=snapshots.columns,
         entity=CUSTOMER,
         axis=TENURE,
+        wanted="_wanted",
     )
     added = [T.StructField(feature.name, T.DoubleType()) for feature in features]
     return (
-        rows.repartition(parallelism(snapshots.sparkSession), CUSTOMER)
+        rows.withColumn("_wanted", only.eqNullSafe(True))
+        .repartition(parallelism(snapshots.sparkSession), CUSTOMER)
         .sortWithinPartitions(*KEYS)
         .mapInArrow(extend, T.StructType([*snapshots.schema.fields, *added]))
     )

@@ -24,9 +24,11 @@ def append_history(
     kept: Sequence[str],
     entity: str,
     axis: str,
+    wanted: str,
 ) -> Iterator[pa.RecordBatch]:
     """Append ``(column, kind, reach)`` features to rows that are sorted by entity and time.
 
+    The output has the ``kept`` columns of the ``wanted`` rows, and the features under ``names``.
     Only the last few rows are carried from batch to batch, so memory does not grow with the input.
     """
     families = defaultdict(list)
@@ -40,13 +42,14 @@ def append_history(
             fresh = batch.slice(start, step)
             rows = pa.concat_batches([*carried, fresh])
             block = _Block(rows, entity)
+            emitted = np.flatnonzero(fresh[wanted]) + (rows.num_rows - fresh.num_rows)
             arrays = {}
             for (kind, reach), columns in families.items():
-                values = block.feature(kind, reach, tuple(columns), axis)[:, -fresh.num_rows :]
+                values = block.feature(kind, reach, tuple(columns), axis).take(emitted, axis=1)
                 for column, line in zip(columns, values, strict=True):
                     arrays[column, kind, reach] = pa.array(line, from_pandas=True)
-            added = [arrays[feature] for feature in features]
-            yield pa.record_batch([*fresh.select(kept).columns, *added], names=[*kept, *names])
+            given = rows.select(kept).take(emitted).columns
+            yield pa.record_batch([*given, *map(arrays.get, features)], names=[*kept, *names])
             carried = [rows.slice(max(rows.num_rows - longest_reach, 0))]
 
 

@@ -6,20 +6,23 @@ Values ascend and nulls come last. No month is ever sorted in one task.
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.arrays import count_at_most
 from ebbwatch.functions.numbers import numbers_sql
 from ebbwatch.functions.sql import array_of, literal, literal_array, quoted
-from ebbwatch.operators.cells import COLUMN_INDEX, VALUE, to_cells
+from ebbwatch.operators import percentile_batches
+from ebbwatch.operators.cells import COLUMN_INDEX, VALUE, VALUES, explode_values, to_cells
 from ebbwatch.operators.columns import PERCENTILE, missing_from
-from ebbwatch.operators.ranking import GROUP_ROWS, Order, Ranking, Slicer
+from ebbwatch.operators.ranking import GROUP_ROWS, Order, Ranking, Slicer, slice_count
 from ebbwatch.schema import CUSTOMER, KEYS, MONTH, POSITION
-from ebbwatch.session import broadcast_if_small, checkpointed
+from ebbwatch.session import checkpointed
 
 BINS = 20
 
+# Only slices that hold the start of a bin are sorted: with this many, about a seventh of the values.
+_SLICES_PER_BIN = 10
+
 
 def with_percentile_bins(
     snapshots: DataFrame, columns: Sequence[str], bins: int = BINS
@@ -33,19 +36,14 @@ def with_percentile_bins(
     if not names:
         return snapshots
     keys = _sort_keys(snapshots, [name.removesuffix(PERCENTILE) for name in names])
-    rows = checkpointed(snapshots.withColumn("_keys", array_of(keys)))
-    edges = _bin_edges(rows, len(names), bins)
-
-    def find_bin(key: Column, starts: Column) -> Column:
-        return count_at_most(starts, F.struct(key.alias(VALUE), CUSTOMER), bins)
-
-    return (
-        rows.join(broadcast_if_small(edges, values_per_row=2 * len(names) * bins), MONTH)
-        .withColumn("_bins", F.zip_with("_keys", "_edges", find_bin))
-        .selectExpr(
-            *map(quoted, snapshots.columns),
-            *(f"_bins[{index}] AS {quoted(name)}" for index, name in enumerate(names)),
-        )
+    rows = checkpointed(snapshots.withColumn(VALUES, array_of(keys)))
+    # One row per month, column and bin, however many customers there are.
+    starts = _bin_starts(rows.select(*KEYS, VALUES), len(names), bins).toArrow()
+    # A search in SQL arrays runs interpreted, which for many columns is a hundred times slower.
+    find_bins = F.arrow_udf(percentile_batches.bins_function(starts, len(names)), "array<int>")
+    return rows.withColumn("_bins", find_bins(MONTH, CUSTOMER, VALUES)).selectExpr(
+        *map(quoted, snapshots.columns),
+        *(f"_bins[{index}] AS {quoted(name)}" for index, name in enumerate(names)),
     )
 
 
@@ -67,21 +65,14 @@ def _sort_keys(snapshots: DataFrame, columns: Sequence[str]) -> list[str]:
     return [f"coalesce({number}, {after_all})" for number in numbers_sql(snapshots, columns)]
 
 
-def _bin_edges(rows: DataFrame, column_count: int, bins: int) -> DataFrame:
-    """Per month, ``_edges``: for each column, the (key, customer) at which each bin starts."""
-    cells = rows.select(*KEYS, F.posexplode("_keys").alias(COLUMN_INDEX, VALUE))
-    one_cell = F.col("_keys")[F.pmod(F.hash(*KEYS), F.lit(column_count))]
-    slicer = Slicer.fit(rows.select(CUSTOMER, one_cell.alias(VALUE)), Order(VALUE))
+def _bin_starts(rows: DataFrame, column_count: int, bins: int) -> DataFrame:
+    """The value and customer at which each bin of each month and column starts."""
+    one_cell = F.col(VALUES)[F.pmod(F.xxhash64(*KEYS), F.lit(column_count))]
+    slices = max(slice_count(rows.sparkSession, column_count), _SLICES_PER_BIN * bins)
+    slicer = Slicer.fit(rows.select(CUSTOMER, one_cell.alias(VALUE)), Order(VALUE), slices)
     size, larger_bins = F.expr(f"{GROUP_ROWS} div {bins}"), F.col(GROUP_ROWS) % bins
-    starts = F.transform(
+    positions = F.transform(
         literal_array(range(bins)), lambda before: before * size + F.least(before, larger_bins)
     )
-    return (
-        Ranking(cells, [MONTH, COLUMN_INDEX], slicer)
-        .at(starts)
-        .groupBy(MONTH, COLUMN_INDEX)
-        .agg(F.sort_array(F.collect_list(F.struct(VALUE, CUSTOMER))).alias("starts"))
-        .groupBy(MONTH)
-        .agg(F.sort_array(F.collect_list(F.struct(COLUMN_INDEX, "starts"))).alias("columns"))
-        .select(MONTH, F.col("columns.starts").alias("_edges"))
-    )
+    starts = Ranking(explode_values(rows), [MONTH, COLUMN_INDEX], slicer).at(positions)
+    return starts.select(MONTH, COLUMN_INDEX, VALUE, CUSTOMER)

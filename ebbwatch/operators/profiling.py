@@ -1,6 +1,8 @@
 """Statistics of many columns at once, and the coverage of months and customers."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +11,14 @@ from pyspark.sql import types as T
 from ebbwatch.functions.months import month_index
 from ebbwatch.functions.numbers import flag
 from ebbwatch.functions.sql import array_of, literal_array, quoted
-from ebbwatch.operators.cells import COLUMN_INDEX, VALUE, column_name, to_cells
+from ebbwatch.operators.cells import (
+    COLUMN_INDEX,
+    VALUE,
+    VALUES,
+    column_name,
+    explode_values,
+    to_cells,
+)
 from ebbwatch.operators.columns import family
 from ebbwatch.schema import CUSTOMER, FEATURE, KEYS, MONTH
 from ebbwatch.session import checkpointed, small_table
@@ -22,6 +31,8 @@ _EXACT = "exact"
 _ZERO_TOLERANCE = 1e-9
 # 2**14 buckets give a standard error of 0.8%.
 _SKETCH_BITS = 14
+# Rows of more columns overflow the processor's cache, and take over twice as long per value.
+_COLUMNS_PER_SCAN = 500
 
 
 def column_statistics(table: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -142,9 +153,14 @@ def fill_summary(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         f"double({quoted(name)})" if name in numeric else f"nvl2({quoted(name)}, 0D, NULL)"
         for name in columns
     ]
+    width = math.ceil(len(values) / math.ceil(len(values) / _COLUMNS_PER_SCAN))
+    scans = (
+        table.select(F.lit(first).alias("first"), array_of(values[first:][:width]).alias(VALUES))
+        for first in range(0, len(values), width)
+    )
     sums = (
-        to_cells(table, [], values)
-        .groupBy(COLUMN_INDEX)
+        explode_values(reduce(DataFrame.union, scans))
+        .groupBy((F.col("first") + F.col(COLUMN_INDEX)).alias(COLUMN_INDEX))
         .agg(F.count(VALUE).alias("filled"), F.sum(F.abs(VALUE)).alias("abs_sum"))
     )
     names = table.sparkSession.tvf.posexplode(literal_array(columns)).toDF(COLUMN_INDEX, FEATURE)
@@ -193,10 +209,12 @@ def _typed_cells(table: DataFrame, kept: Sequence[str], columns: Sequence[str])
     """Cells of mixed types: ``value`` for numbers, and ``exact`` where a double would not do."""
     fields = [table.schema[name] for name in columns]
     numbers = [f"double({quoted(field.name) if _is_numeric(field) else 'NULL'})" for field in fields]
-    texts = [
-        f"if({COLUMN_INDEX} = {index}, string({quoted(field.name)}), NULL)"
+    texts = {
+        index: F.expr(quoted(field.name)).cast("string").alias(f"_text_{index}")
         for index, field in enumerate(fields)
         if not isinstance(field.dataType, T.IntegerType | T.DoubleType)
-    ]
-    exact = F.expr(f"coalesce({', '.join([*texts, 'string(NULL)'])})").alias(_EXACT)
-    return to_cells(table, ["*"], numbers).select(*kept, COLUMN_INDEX, VALUE, exact)
+    }
+    choices = (F.when(F.col(COLUMN_INDEX) == index, F.col(f"_text_{index}")) for index in texts)
+    exact = F.coalesce(*choices, F.lit(None).cast("string")).alias(_EXACT)
+    cells = to_cells(table, [*kept, *texts.values()], numbers)
+    return cells.select(*kept, COLUMN_INDEX, VALUE, exact)

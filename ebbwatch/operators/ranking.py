@@ -34,7 +34,7 @@ RUNNING_TOTAL = "running_total"
 _MIN_SLICES = 64
 _MAX_SLICES = 4096
 # A slice's number is its band of values times this, plus its part of a long run of ties.
-_BAND_STEP = 2 * _MAX_SLICES
+_BAND_STEP = 2**20
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,15 @@ class Order:
 BEST_FIRST = Order(SCORE, descending=True)
 
 
+def slice_count(spark: SparkSession, copies: int = 1) -> int:
+    """Enough slices to give every task several, even if there is only one group.
+
+    Where each row goes into ``copies`` groups, the groups do part of that. More slices would then
+    only make the totals larger.
+    """
+    return min(max(4 * parallelism(spark) // copies, _MIN_SLICES), _MAX_SLICES)
+
+
 @dataclass(frozen=True)
 class Slicer:
     """Cut points that divide a sort order into slices.
@@ -71,9 +80,9 @@ class Slicer:
     tie_cuts: Sequence[float] = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, order: Order) -> Self:
+    def fit(cls, rows: DataFrame, order: Order, slices: int | None = None) -> Self:
         """Take the cut points from a quantile sketch of the rows, or of a fair sample of them."""
-        slices = _slice_count(rows.sparkSession)
+        slices = slices or slice_count(rows.sparkSession)
         steps = literal_array(step / slices for step in range(1, slices))
         cuts, tie_cuts = rows.select(
             F.percentile_approx(order.key(), steps, 4 * slices),
@@ -83,9 +92,8 @@ class Slicer:
         return cls(order, cuts or (), crowded, tie_cuts or ())
 
     @classmethod
-    def uniform(cls, spark: SparkSession, draw: str) -> Self:
+    def uniform(cls, draw: str, slices: int) -> Self:
         """Even cuts for a column of random numbers in [0, 1), which needs no look at the data."""
-        slices = _slice_count(spark)
         return cls(Order(draw), [step / slices for step in range(1, slices)])
 
     def assign(self, rows: DataFrame) -> DataFrame:
@@ -98,7 +106,7 @@ class Slicer:
             rows = _bucketize(rows, self.order.tie_break, "_part", self.tie_cuts)
             number += F.when(F.col("_key").isin(*self.crowded), F.col("_part")).otherwise(0)
         # Spark would compute a nullable join key twice, the second time to filter out nulls.
-        number = F.coalesce(number.cast("int"), F.lit(0))
+        number = F.coalesce(number.cast("long"), F.lit(0))
         return rows.withColumn(SLICE, number).drop("_key", "_band", "_part")
 
 
@@ -117,7 +125,6 @@ class Ranking:
     def __init__(
         self, rows: DataFrame, groups: Sequence[str], slicer: Slicer, running: str | None = None
     ) -> None:
-        self._columns = rows.columns
         self._groups = list(groups)
         self._slice_keys = [*groups, SLICE]
         self._order = slicer.order
@@ -151,12 +158,12 @@ class Ranking:
         return self._sliced.groupBy(*self._slice_keys).agg(*sizes).withColumns(offsets)
 
     def all_rows(self) -> DataFrame:
-        """Every row with ``posicion``, ``group_rows`` and, if asked for, ``running_total``."""
-        return self._result(self._number(self._with_offsets(self.slices())))
+        """Every row with ``posicion``, its slice's figures and, if asked for, ``running_total``."""
+        return self._number(self._with_offsets(self.slices()))
 
     def rows_in(self, slices: DataFrame) -> DataFrame:
-        """Like ``all_rows`` for a selection from ``slices()``. No other rows are shuffled."""
-        return self._result(self._open(slices))
+        """Like ``all_rows``, for a selection from ``slices()``. No other rows are shuffled."""
+        return self._number(self._sliced.join(broadcast_if_small(slices), self._slice_keys))
 
     def head(self, count: int) -> DataFrame:
         """The first ``count`` rows of each group."""
@@ -168,7 +175,7 @@ class Ranking:
         first, size = F.col(ROWS_BEFORE), F.col(SLICE_ROWS)
         wanted = F.filter(positions, lambda position: position.between(first, first + size - 1))
         slices = self.slices().withColumn("_wanted", wanted).where(F.size("_wanted") > 0)
-        return self._result(self._open(slices).where(F.array_contains("_wanted", F.col(POSITION))))
+        return self.rows_in(slices).where(F.array_contains("_wanted", F.col(POSITION)))
 
     def tied_positions(self) -> DataFrame:
         """Like ``all_rows``, but rows of equal value share the position of the first of them."""
@@ -176,17 +183,12 @@ class Ranking:
         slices = self.slices().withColumn(ROWS_BEFORE, F.min(ROWS_BEFORE).over(band))
         by_value = Window.partitionBy(*self._slice_keys).orderBy(self._order.by_value())
         position = F.col(ROWS_BEFORE) + F.rank().over(by_value) - 1
-        return self._with_offsets(slices).select(
-            *self._columns, position.alias(POSITION), GROUP_ROWS
-        )
+        return self._with_offsets(slices).withColumn(POSITION, position)
 
     def _with_offsets(self, slices: DataFrame) -> DataFrame:
         # Every row has its slice; the join is outer so that the rows are never the broadcast side.
         return self._sliced.join(slices, self._slice_keys, "left")
 
-    def _open(self, slices: DataFrame) -> DataFrame:
-        return self._number(self._sliced.join(broadcast_if_small(slices), self._slice_keys))
-
     def _number(self, rows: DataFrame) -> DataFrame:
         through = (
             Window.partitionBy(*self._slice_keys)
@@ -198,14 +200,6 @@ class Ranking:
             numbers[RUNNING_TOTAL] = F.col(TOTAL_BEFORE) + F.sum(self._running).over(through)
         return rows.withColumns(numbers)
 
-    def _result(self, numbered: DataFrame) -> DataFrame:
-        running = [RUNNING_TOTAL] if self._running else []
-        return numbered.select(*self._columns, POSITION, GROUP_ROWS, *running)
-
-
-def _slice_count(spark: SparkSession) -> int:
-    return min(max(4 * parallelism(spark), _MIN_SLICES), _MAX_SLICES)
-
 
 def _bucketize(rows: DataFrame, source: str, target: str, cuts: Iterable[float]) -> DataFrame:
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})

@@ -15,7 +15,7 @@ from ebbwatch.functions.numbers import share_of
 from ebbwatch.functions.sql import literal_array
 from ebbwatch.operators.cleaning import snapshots_of
 from ebbwatch.operators.labels import is_leaver, label_keys
-from ebbwatch.operators.ranking import GROUP_ROWS, Ranking, Slicer
+from ebbwatch.operators.ranking import GROUP_ROWS, Ranking, Slicer, slice_count
 from ebbwatch.schema import CUSTOMER, KEYS, LABEL, STAYS
 from ebbwatch.session import broadcast_if_small, checkpointed, spread_out
 
@@ -101,7 +101,7 @@ def stratified_splits(
         .withColumn(_DRAW, uniform(seed, "split", SPLIT, CUSTOMER))
     )
     groups = [*strata, SPLIT]
-    limits = broadcast_if_small(_last_drawn(copies, groups, public_share, F.round))
+    limits = broadcast_if_small(_last_drawn(copies, groups, public_share, F.round, splits))
     side = F.when(F.struct(_DRAW, CUSTOMER) <= F.col(_LAST_DRAWN), PUBLIC).otherwise(PRIVATE)
     return copies.join(limits, groups, "left").select(SPLIT, *customers.columns, side.alias(SIDE))
 
@@ -128,12 +128,16 @@ def _among_drawn_stayers(
 
 
 def _last_drawn(
-    rows: DataFrame, groups: Sequence[str], share: float, rounding: Callable[[Column], Column]
+    rows: DataFrame,
+    groups: Sequence[str],
+    share: float,
+    rounding: Callable[[Column], Column],
+    copies: int = 1,
 ) -> DataFrame:
     """Per group, the highest (draw, customer) within its share; no row if that share is empty."""
     last_position = rounding(share_of(F.col(GROUP_ROWS), share)).cast("long") - 1
     return (
-        Ranking(rows, groups, Slicer.uniform(rows.sparkSession, _DRAW))
+        Ranking(rows, groups, Slicer.uniform(_DRAW, slice_count(rows.sparkSession, copies)))
         .at(F.array(last_position))
         .select(*groups, F.struct(_DRAW, CUSTOMER).alias(_LAST_DRAWN))
     )

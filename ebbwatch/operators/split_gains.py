@@ -20,7 +20,14 @@ from ebbwatch.operators.gain import (
     gain_statistics,
 )
 from ebbwatch.operators.labels import LATER_MONTHS
-from ebbwatch.operators.ranking import BEST_FIRST, GROUP_ROWS, RUNNING_TOTAL, Ranking, Slicer
+from ebbwatch.operators.ranking import (
+    BEST_FIRST,
+    GROUP_ROWS,
+    RUNNING_TOTAL,
+    Ranking,
+    Slicer,
+    slice_count,
+)
 from ebbwatch.operators.sampling import (
     PRIVATE,
     PUBLIC,
@@ -55,8 +62,8 @@ def split_gains(
     shares = {PUBLIC: public_share, PRIVATE: round(1 - public_share, 12)}
     stratum = F.least(F.col(LATER_MONTHS), F.lit(2)).alias("stratum")
     scored = checkpointed(scored.select(*groups, CUSTOMER, SCORE, HIT, stratum))
-    slicer = Slicer.fit(scored, BEST_FIRST)
-    cuts = gain_statistics(scored, groups, payoff, slicer).select(*groups, BEST_CUT, THRESHOLD)
+    slicer = Slicer.fit(scored, BEST_FIRST, slice_count(scored.sparkSession, splits))
+    cuts = gain_statistics(scored, groups, payoff).select(*groups, BEST_CUT, THRESHOLD)
     customers = scored.join(broadcast_if_small(cuts), list(groups))
     sides = stratified_splits(customers, [*groups, "stratum"], splits, public_share, seed)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ebbwatch.operators.cleaning import coerce_text_numbers
 from ebbwatch.operators.labels import label_keys, labelled_rows
 from ebbwatch.operators.sampling import survives_thinning
-from ebbwatch.schema import KEYS, MONTH
+from ebbwatch.schema import MONTH
 from ebbwatch.session import broadcast_if_small, checkpointed
 from ebbwatch.sources.tables import SNAPSHOTS, read_table
 
@@ -30,7 +30,6 @@ def train_and_test_rows(
     return rows.where(~is_test), rows.where(is_test)
 
 
-def label_features(features: DataFrame, data_dir: str, keep: Column) -> DataFrame:
-    """Store the rows of a feature table whose keys and label satisfy ``keep``, with that label."""
-    keys = label_keys(read_table(features.sparkSession, data_dir, SNAPSHOTS)).where(keep)
-    return checkpointed(features.join(broadcast_if_small(keys), list(KEYS)))
+def chosen_keys(spark: SparkSession, data_dir: str, keep: Column) -> DataFrame:
+    """The keys and labels that satisfy ``keep``, ready to be joined to a table of features."""
+    return broadcast_if_small(label_keys(read_table(spark, data_dir, SNAPSHOTS)).where(keep))

@@ -11,7 +11,7 @@ from ebbwatch.operators.distributions import histogram
 from ebbwatch.operators.ensembles import SEED_MEAN, with_seed_mean
 from ebbwatch.operators.sampling import SIDE
 from ebbwatch.operators.split_gains import MODE, gains_in_long_form, split_gains
-from ebbwatch.schema import EXPERIMENT, MONTH, POSITION, SEED
+from ebbwatch.schema import CUSTOMER, EXPERIMENT, MONTH, POSITION, SCORE, SEED
 from ebbwatch.session import checkpointed
 from ebbwatch.sources.store import Store
 from ebbwatch.sources.tables import SEED_SCORES, SNAPSHOTS, TEST_SCORES, read_scores, read_table
@@ -37,8 +37,12 @@ def gain_at_top_n(
 
 def gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's whole profit curve. ``en_tramo`` marks the stretch of realistic campaigns."""
-    curves = gain.gain_curves(_scored(spark, data_dir), _BACKTEST)
-    return curves.withColumn("en_tramo", F.col(POSITION).between(*CHARTED_POSITIONS))
+    return _charted_curves(_scored(spark, data_dir), _BACKTEST)
+
+
+def seed_gain_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole profit curve of every seed and of the seeds' mean, to see how far they spread."""
+    return _charted_curves(_scored_by_seed(spark, data_dir), [*_BACKTEST, SEED])
 
 
 def gain_cutoff_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +58,7 @@ def gain_stats_by_seed(
     ``destacada`` marks the mean and the six best plateaus. One JSON document is stored per
     experiment and month.
     """
-    scores = read_scores(spark, data_dir, SEED_SCORES).where(F.col(MONTH).isin(*TEST_MONTHS))
-    snapshots = read_table(spark, data_dir, SNAPSHOTS)
-    scored = gain.with_outcomes(with_seed_mean(scores, _BACKTEST), snapshots, TEST_MONTHS)
+    scored = _scored_by_seed(spark, data_dir)
     place = F.rank().over(Window.partitionBy(*_BACKTEST).orderBy(F.desc(gain.PLATEAU)))
     statistics = checkpointed(
         gain.gain_statistics(scored, [*_BACKTEST, SEED]).select(
@@ -102,6 +104,18 @@ def public_private_histogram(spark: SparkSession, data_dir: str, bins: int = 20)
     return counts.withColumnRenamed("n", "n_splits")
 
 
+def _charted_curves(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    charted = F.col(POSITION).between(*CHARTED_POSITIONS).alias("en_tramo")
+    return gain.gain_curves(scored, groups).select(
+        *groups, CUSTOMER, SCORE, POSITION, gain.GAIN, gain.RUNNING_GAIN, charted
+    )
+
+
+def _scored_by_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores = with_seed_mean(read_scores(spark, data_dir, SEED_SCORES), _BACKTEST)
+    return gain.with_outcomes(scores, read_table(spark, data_dir, SNAPSHOTS), TEST_MONTHS)
+
+
 def _scored(
     spark: SparkSession, data_dir: str, table: str = TEST_SCORES, months: Sequence[int] = TEST_MONTHS
 ) -> DataFrame:

@@ -8,7 +8,6 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +23,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles longer methods, and stages with many columns would exceed this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every column expression slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -61,12 +62,16 @@ def fits_broadcast(stored: DataFrame, values_per_row: int | None = None) -> bool
     return stored.count() * (values_per_row or len(stored.columns)) <= BROADCAST_VALUE_LIMIT
 
 
-def broadcast_if_small(rows: DataFrame, values_per_row: int | None = None) -> DataFrame:
-    """Prepare a join side: broadcast if it is counted to be small, otherwise shuffled."""
-    stored = checkpointed(rows)
+def as_join_side(stored: DataFrame, values_per_row: int | None = None) -> DataFrame:
+    """Mark stored rows for a join: broadcast if they are counted to be few, otherwise shuffled."""
     return stored.hint("broadcast" if fits_broadcast(stored, values_per_row) else "merge")
 
 
+def broadcast_if_small(rows: DataFrame, values_per_row: int | None = None) -> DataFrame:
+    """Store the rows and mark them like ``as_join_side``."""
+    return as_join_side(checkpointed(rows), values_per_row)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks to use for work that is much heavier than its input is large."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -18,6 +18,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ebbwatch.schema import KEYS
 from ebbwatch.session import shared_folder
 from ebbwatch.sources import files
 
@@ -29,6 +30,7 @@ _VERSION_NAME = re.compile(r"v([0-9]+)")
 # With these options CSV keeps padding, and keeps null apart from the empty string.
 _CSV_OPTIONS = {
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -40,6 +42,8 @@ _WIDE_TABLE_OPTIONS = {
     "parquet.compression.codec.zstd.level": "1",
     "parquet.enable.dictionary": "false",
     "parquet.size.statistics.enabled": "false",
+    "parquet.column.statistics.enabled": "false",
+    **{f"parquet.column.statistics.enabled#{key}": "true" for key in KEYS},
 }
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.sql import quoted
-from ebbwatch.operators.cells import COLUMN_INDEX, VALUE, column_name, to_cells
+from ebbwatch.functions.sql import array_of, quoted
+from ebbwatch.operators.cells import COLUMN_INDEX, VALUE, VALUES, column_name, explode_values
 from ebbwatch.operators.cleaning import drop_copies
 from ebbwatch.operators.columns import money_columns
 from ebbwatch.operators.profiling import COLUMN
@@ -42,7 +42,8 @@ def stream_month_monitor(
         merge_batch(figures, batch_id, _tally(fresh, amounts), _add_tallies)
         counted.upsert(fresh.select(*KEYS), batch_id)
 
-    consume(snapshots.select(*KEYS, *amounts), store, figures.name, apply_batch)
+    values = array_of(map(quoted, amounts)).alias(VALUES)
+    consume(snapshots.select(*KEYS, values), store, figures.name, apply_batch)
     return figures.read().drop("suma")
 
 
@@ -50,7 +51,7 @@ def _tally(snapshots: DataFrame, amounts: list[str]) -> DataFrame:
     value = F.col(VALUE)
     tallies = (F.count("*"), F.count_if(value.isNull()), F.count_if(value == 0), F.sum(value))
     return (
-        to_cells(snapshots, [MONTH], [quoted(name) for name in amounts])
+        explode_values(snapshots)
         .groupBy(MONTH, COLUMN_INDEX)
         .agg(*(tally.alias(name) for name, tally in zip(_TALLIES, tallies, strict=True)))
         .select(MONTH, column_name(amounts).alias(COLUMN), *_TALLIES)
