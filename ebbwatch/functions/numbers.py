@@ -28,7 +28,9 @@ def numbers_sql(table: DataFrame, columns: Iterable[str]) -> list[str]:
     """SQL that reads each column as a double; text that is no number becomes null."""
     text_columns = {name.lower() for name, kind in table.dtypes if kind == "string"}
     return [
-        parse_number_sql(quoted(name)) if name.lower() in text_columns else f"double({quoted(name)})"
+        parse_number_sql(quoted(name))
+        if name.lower() in text_columns
+        else f"double({quoted(name)})"
         for name in columns
     ]
 

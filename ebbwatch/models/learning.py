@@ -41,7 +41,8 @@ def importance_table(spark: SparkSession, model: Model) -> DataFrame:
             (name, name.startswith(NOISE_PREFIX), importance, 100 * importance / total, position)
             for position, (name, importance) in enumerate(ranked)
         ),
-        "feature string, es_canarito boolean, importance double, importance_pct double, posicion int",
+        "feature string, es_canarito boolean, importance double, importance_pct double,"
+        " posicion int",
     )
 
 

@@ -29,7 +29,9 @@ def drop_copies(snapshots: DataFrame) -> DataFrame:
     return first_per_key(snapshots, KEYS, [MONTH])
 
 
-def snapshots_of(keys: DataFrame, extract: DataFrame, months: Sequence[int] | None = None) -> DataFrame:
+def snapshots_of(
+    keys: DataFrame, extract: DataFrame, months: Sequence[int] | None = None
+) -> DataFrame:
     """Complete some distinct customer-months with their snapshots. ``months`` narrows the scan.
 
     Few keys filter the extract before its shuffle. Many are joined after it, on the same shuffle.

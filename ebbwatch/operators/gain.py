@@ -126,7 +126,9 @@ def gain_statistics(
     return curve_statistics(stretches, groups, payoff)
 
 
-def curve_statistics(curves: DataFrame, groups: Sequence[str], payoff: Payoff = PAYOFF) -> DataFrame:
+def curve_statistics(
+    curves: DataFrame, groups: Sequence[str], payoff: Payoff = PAYOFF
+) -> DataFrame:
     """One row per curve of ``gain_curves`` that describes its first peak.
 
     ``ganancia_max`` is the gain there, ``cliente`` the 0-based position, ``umbral_optimo`` the

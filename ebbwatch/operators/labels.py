@@ -91,7 +91,9 @@ def with_label(snapshots: DataFrame, last_month: int = PREDICTION_MONTH) -> Data
     return snapshots.withColumn(LABEL, churn_label(later_months, last_month))
 
 
-def labelled_rows(extract: DataFrame, months: Sequence[int], keep: Column | None = None) -> DataFrame:
+def labelled_rows(
+    extract: DataFrame, months: Sequence[int], keep: Column | None = None
+) -> DataFrame:
     """The labelled snapshots of some months without copies, as far as they satisfy ``keep``.
 
     ``keep`` may use the keys and the label. It is applied before any other column is read.
@@ -209,7 +211,8 @@ def changes_from_update(
 
 def _class_counts() -> list[Column]:
     classes = {**_CLASSES, "sin_clase": None}
-    return [F.count_if(F.col(LABEL).eqNullSafe(label)).alias(name) for name, label in classes.items()]
+    label = F.col(LABEL)
+    return [F.count_if(label.eqNullSafe(value)).alias(name) for name, value in classes.items()]
 
 
 def _later_month(rows: int) -> Column:

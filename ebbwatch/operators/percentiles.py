@@ -20,7 +20,7 @@ from ebbwatch.session import checkpointed
 
 BINS = 20
 
-# Only slices that hold the start of a bin are sorted: with this many, about a seventh of the values.
+# Only slices that hold the start of a bin are sorted, which with this many is a small minority.
 _SLICES_PER_BIN = 10
 
 

@@ -208,7 +208,10 @@ def _is_numeric(field: T.StructField) -> bool:
 def _typed_cells(table: DataFrame, kept: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Cells of mixed types: ``value`` for numbers, and ``exact`` where a double would not do."""
     fields = [table.schema[name] for name in columns]
-    numbers = [f"double({quoted(field.name) if _is_numeric(field) else 'NULL'})" for field in fields]
+    numbers = [
+        f"double({quoted(field.name)})" if _is_numeric(field) else "double(NULL)"
+        for field in fields
+    ]
     texts = {
         index: F.expr(quoted(field.name)).cast("string").alias(f"_text_{index}")
         for index, field in enumerate(fields)

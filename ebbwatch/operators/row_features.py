@@ -110,7 +110,8 @@ def with_amount_ratios(snapshots: DataFrame) -> DataFrame:
     ratios = {}
     for pair in amount_count_pairs(snapshots.columns):
         amount, count = numbers_sql(snapshots, pair)
-        ratios["_".join(pair) + RATIO] = F.expr(f"if({count} = 0, 0, try_divide({amount}, {count}))")
+        ratio = f"if({count} = 0, 0, try_divide({amount}, {count}))"
+        ratios["_".join(pair) + RATIO] = F.expr(ratio)
     return add_missing(snapshots, ratios)
 
 

@@ -61,7 +61,10 @@ def survives_exact_thinning(
 
 
 def undersample_customers(
-    extract: DataFrame, months: Sequence[int], share: float = STAYER_SHARE, seed: int = SAMPLING_SEED
+    extract: DataFrame,
+    months: Sequence[int],
+    share: float = STAYER_SHARE,
+    seed: int = SAMPLING_SEED,
 ) -> DataFrame:
     """The months' labelled rows of all customers who leave, and of that share of those who stay.
 

@@ -11,7 +11,13 @@ from ebbwatch.sources.store import Store
 from ebbwatch.sources.tables import read_snapshots
 
 # The variables whose history is watched most closely.
-WATCHED = ("mrentabilidad", "mcuentas_saldo", "ctrx_quarter", "visa_mconsumototal", "cmobile_app_trx")
+WATCHED = (
+    "mrentabilidad",
+    "mcuentas_saldo",
+    "ctrx_quarter",
+    "visa_mconsumototal",
+    "cmobile_app_trx",
+)
 RANKED = ("mcuentas_saldo", "mrentabilidad", "visa_mconsumototal")
 
 # The months in which a column is known to have been delivered wrongly.
@@ -124,7 +130,9 @@ def _history(
     return _added_by(lambda snapshots: history.with_history(snapshots, features), spark, data_dir)
 
 
-def _added_by(step: Callable[[DataFrame], DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
+def _added_by(
+    step: Callable[[DataFrame], DataFrame], spark: SparkSession, data_dir: str
+) -> DataFrame:
     """The keys and the columns that the step adds to the snapshots."""
     snapshots = read_snapshots(spark, data_dir)
     return step(snapshots).drop(*(name for name in snapshots.columns if name not in KEYS))

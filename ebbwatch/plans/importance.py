@@ -37,7 +37,7 @@ def importance_pruning(
 ) -> DataFrame:
     """List the features that each model hardly used, and store the snapshots without some.
 
-    ``chosen_list`` is the experiment and seed whose weak features are dropped: by default the first.
+    ``chosen_list`` names the experiment and seed whose weak features go; by default the first.
     """
     lists = _lists(spark, data_dir)
     weak = checkpointed(importance.weak_features(lists))

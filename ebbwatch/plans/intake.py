@@ -56,7 +56,8 @@ def score_files_ingest(
     is_ok = F.col(STATUS) == OK
     store.write_csv("rejected_files", score_files.rejected_files(headers))
     store.write_table("scores", checked.where(is_ok).select(EXPERIMENT, *KEYS, SCORE, FILE))
-    store.write_table("score_quarantine", checked.where(~is_ok).select(FILE, LINE_NUMBER, STATUS, TEXT))
+    rejected = checked.where(~is_ok).select(FILE, LINE_NUMBER, STATUS, TEXT)
+    store.write_table("score_quarantine", rejected)
     return checked.select(FILE, LINE_NUMBER, EXPERIMENT, STATUS, CUSTOMER, SCORE)
 
 

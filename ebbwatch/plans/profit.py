@@ -71,7 +71,8 @@ def gain_stats_by_seed(
     )
     by_seed = F.sort_array(F.collect_list(F.struct(SEED, F.struct(*gain.STATISTICS))))
     documents = statistics.groupBy(*_BACKTEST).agg(F.map_from_entries(by_seed).alias("semillas"))
-    Store.open(spark, output_dir, "seed_statistics").write_json("seed_statistics", documents, _BACKTEST)
+    store = Store.open(spark, output_dir, "seed_statistics")
+    store.write_json("seed_statistics", documents, partition_by=_BACKTEST)
     return statistics
 
 
@@ -100,7 +101,8 @@ def public_private_histogram(spark: SparkSession, data_dir: str, bins: int = 20)
     """Per seed, way of cutting and side: a histogram of the gains over fifty stratified splits."""
     scorings = [EXPERIMENT, SEED]
     gains = split_gains(_scored(spark, data_dir, SEED_SCORES, [LAST_TEST_MONTH]), scorings)
-    counts = histogram(gains_in_long_form(gains, scorings), [*scorings, MODE, SIDE], gain.GAIN, bins)
+    by_side = gains_in_long_form(gains, scorings)
+    counts = histogram(by_side, [*scorings, MODE, SIDE], gain.GAIN, bins)
     return counts.withColumnRenamed("n", "n_splits")
 
 
@@ -117,7 +119,10 @@ def _scored_by_seed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored(
-    spark: SparkSession, data_dir: str, table: str = TEST_SCORES, months: Sequence[int] = TEST_MONTHS
+    spark: SparkSession,
+    data_dir: str,
+    table: str = TEST_SCORES,
+    months: Sequence[int] = TEST_MONTHS,
 ) -> DataFrame:
     scores = read_scores(spark, data_dir, table)
     return gain.with_outcomes(scores, read_table(spark, data_dir, SNAPSHOTS), months)

@@ -34,7 +34,9 @@ def training_sets_build(
         "predict": (campaign.PREDICTION_MONTH,),
     }
     all_months = [month for some in months.values() for month in some]
-    which_set = F.coalesce(*(F.when(F.col(MONTH).isin(*some), name) for name, some in months.items()))
+    which_set = F.coalesce(
+        *(F.when(F.col(MONTH).isin(*some), name) for name, some in months.items())
+    )
     keys = labels.label_keys(read_table(spark, data_dir, SNAPSHOTS), all_months)
     keys = keys.withColumn(SET, which_set)
     is_train = F.col(SET) == "train"

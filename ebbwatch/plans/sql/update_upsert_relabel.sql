@@ -2,7 +2,8 @@
 WITH merged AS (
     SELECT * FROM customer_months_update
     UNION
-    SELECT * FROM customer_months ANTI JOIN customer_months_update USING (numero_de_cliente, foto_mes)
+    SELECT * FROM customer_months
+    ANTI JOIN customer_months_update USING (numero_de_cliente, foto_mes)
 ),
 restated AS (SELECT * FROM customer_months_update EXCEPT SELECT * FROM customer_months),
 later AS (

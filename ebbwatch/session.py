@@ -29,7 +29,9 @@ _SETTINGS = {
 }
 
 
-def build_session(name: str = "ebbwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "ebbwatch", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session with the recommended settings. The jobs also run in any other session."""
     options = {**_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()

@@ -100,7 +100,8 @@ def accepted_rows(checked: DataFrame) -> DataFrame:
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The lines to quarantine, with the reason. Headers and blank lines are no faults."""
-    return checked.where(~F.col(STATUS).isin(OK, *_HARMLESS)).select(FILE, LINE_NUMBER, STATUS, TEXT)
+    faulty = checked.where(~F.col(STATUS).isin(OK, *_HARMLESS))
+    return faulty.select(FILE, LINE_NUMBER, STATUS, TEXT)
 
 
 def _field_pattern(field: T.StructField) -> str:

@@ -53,7 +53,8 @@ class MissingOutputError(FileNotFoundError):
 
 def fingerprint(*inputs: object) -> str:
     """A short digest of what an output is made from, to tell later whether it is up to date."""
-    return hashlib.sha256(json.dumps(inputs, default=vars, sort_keys=True).encode()).hexdigest()[:16]
+    description = json.dumps(inputs, default=vars, sort_keys=True)
+    return hashlib.sha256(description.encode()).hexdigest()[:16]
 
 
 @dataclass(frozen=True)

@@ -53,7 +53,7 @@ def merge_batch(
     combine: Callable[[DataFrame], DataFrame],
     reopen: Callable[[DataFrame], DataFrame] = lambda stored: stored,
 ) -> None:
-    """Upsert what ``combine`` makes of the arrived rows together with the stored ones of their keys.
+    """Upsert what ``combine`` makes of the arrived rows and the stored ones of the same keys.
 
     ``reopen`` turns stored rows back into rows like the arrived ones. A repeated batch is ignored.
     """

@@ -18,7 +18,7 @@ def stream_label_maturation(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep every customer-month's label as it would be if all that has arrived were labelled now."""
+    """Keep each label as it would be if everything that has arrived were labelled now."""
     store = Store.open(spark, output_dir, "current_labels")
     labels = KeyedTable(store, "current_labels", KEYS)
 

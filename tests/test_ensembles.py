@@ -51,7 +51,8 @@ def test_subsets_are_numbered_by_size_and_then_by_name():
 def test_a_pool_can_hold_more_models_than_an_int_has_bits(spark):
     models = [f"m{number:02d}" for number in range(40)]
     rows = [(model, 1, number / 100) for number, model in enumerate(models)]
-    scores = small_table(spark, rows, "experimento string, numero_de_cliente long, predicted double")
+    schema = "experimento string, numero_de_cliente long, predicted double"
+    scores = small_table(spark, rows, schema)
     pool = ModelPool(models)
     side_by_side = pool.side_by_side(scores, ["numero_de_cliente"])
     for members, mean in ((["m01", "m03"], 0.02), (["m01", "m39"], 0.2)):
@@ -82,7 +83,8 @@ def test_submission_files_hold_the_decisions(spark, sample_data, store):
 def test_there_is_no_campaign_without_a_back_test_of_the_last_month(spark, tmp_path):
     key = {"numero_de_cliente": 1, "foto_mes": np.int32(202106)}
     write_rows(tmp_path / "customer_months.parquet", [key])
-    write_rows(tmp_path / "test_scores.parquet", [key | {"experimento": "exp_02", "predicted": 0.5}])
+    score = key | {"experimento": "exp_02", "predicted": 0.5}
+    write_rows(tmp_path / "test_scores.parquet", [score])
     assert ensembles.best_ensemble_campaign(spark, str(tmp_path)).isEmpty()
 
 
@@ -121,7 +123,8 @@ def test_split_histograms_equal_numpy(spark, bank):
 
     assert len(histograms) == 2 * 2 * 2
     for (seed, mode, side), bins in histograms.items():
-        values = np.array([g[f"ganancia_{side}"] for g in gains if (g.semilla, g.modo) == (seed, mode)])
+        splits = [row for row in gains if (row.semilla, row.modo) == (seed, mode)]
+        values = np.array([row[f"ganancia_{side}"] for row in splits])
         places = np.minimum(np.floor(7 * (values - values.min()) / np.ptp(values)), 6)
         assert [row.n_splits for row in bins] == [Counter(places)[n] for n in range(7)]
         edges = np.histogram_bin_edges(values, 7)
@@ -141,5 +144,8 @@ def test_pruning_drops_features_on_the_limit_but_never_keys(spark, store, tmp_pa
 
     found = importance_pruning(spark, str(tmp_path), store.root, ("e", 1))
 
-    assert sorted(found.collect()) == [("e", 1, "gone", 0.0, False), ("e", 1, "mpayroll", 0.02, True)]
+    assert sorted(found.collect()) == [
+        ("e", 1, "gone", 0.0, False),
+        ("e", 1, "mpayroll", 0.02, True),
+    ]
     assert set(FULL_SCHEMA.names) - set(store.read("pruned_snapshots").columns) == {"mpayroll"}

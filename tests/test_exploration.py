@@ -64,7 +64,8 @@ def test_approximate_quartiles(spark, extract):
 
 
 def test_the_report_leaves_out_derived_columns(spark, store):
-    table = small_table(spark, [(202101, 2.0, 1.0)], "foto_mes int, msaldo double, msaldo_lag_1 double")
+    schema = "foto_mes int, msaldo double, msaldo_lag_1 double"
+    table = small_table(spark, [(202101, 2.0, 1.0)], schema)
     assert exploration.monthly_report(table, store).collect() == [(202101, "msaldo", 2.0, 1)]
     assert store.read("monthly_means").collect() == [(202101, "msaldo", 2.0)]
     assert store.read("monthly_distinct").collect() == [(202101, "msaldo", 1)]

@@ -78,7 +78,8 @@ def test_percentile_bins_equal_ntile(panel, bins):
 def test_text_is_a_number_only_if_finite_and_plainly_written(spark):
     numbers = {" 3,5 ": 3.5, "\t-.5e1\n": -5.0, "+2.": 2.0, "\u00a07": 7.0}
     others = [None, "", "1.003,0", "s/d", "NaN", "Infinity", "1e999", "1d", "0x10", "1 2", "٣"]
-    table = small_table(spark, ((text, text) for text in [*numbers, *others]), "text string, x string")
+    rows = [(text, text) for text in [*numbers, *others]]
+    table = small_table(spark, rows, "text string, x string")
     found = cleaning.coerce_text_numbers(table, ["x", "absent"])
     assert dict(found.collect()) == numbers | dict.fromkeys(others, 0.0)
 

@@ -208,5 +208,6 @@ def test_plans_train_only_on_their_past(spark, bank, store, tmp_path):
 
     assert bank.auc(by_plan["sound"], 202107) > GOOD_AUC
     assert bank.auc(by_plan["strict"], 202106) > GOOD_AUC
-    assert bank.auc(by_plan["only future"], 202106) == bank.auc(by_plan["no stayers"], 202107) == 0.5
+    assert bank.auc(by_plan["only future"], 202106) == 0.5
+    assert bank.auc(by_plan["no stayers"], 202107) == 0.5
     assert not by_plan["no labels yet"] and store.read("plan_statistics").count() == 4

@@ -28,7 +28,7 @@ LINES = [
     (csv_line() + ",", "field_count"),
     (csv_line() * 400, "field_count"),
     (csv_line(cmobile_app_trx='"never closed'), "field_count"),
-    *((csv_line(mcuentas_saldo=bad), "bad_number") for bad in ("NaN", "1e999", '"1,5"', "1d", " 1")),
+    *((csv_line(mcuentas_saldo=x), "bad_number") for x in ("NaN", "1e999", '"1,5"', "1d", " 1")),
     *((csv_line(cliente_edad=bad), "bad_number") for bad in ("41.5", "1e2", 2**31, "-")),
     (csv_line(customer=2**63, month=""), "bad_number"),
     (csv_line(customer=""), "bad_key"),
@@ -122,7 +122,8 @@ def test_only_complete_json_objects_are_reports(spark):
     )
     broken = [None, "", "null", "[]", f"[{good}]", good[:-1], good + "x", good + good]
     broken += [f"{good},{good}", good + "]", good + "}"]
-    stored = small_table(spark, enumerate([good, "{}", *broken]), "informe_id long, documento string")
+    documents = enumerate([good, "{}", *broken])
+    stored = small_table(spark, documents, "informe_id long, documento string")
 
     assert sorted(reports.report_entries(stored, [202106, 202107]).collect()) == [
         (0, "07", 5.0, ["b", "a"], None, None),

@@ -16,7 +16,8 @@ from tests.builders import output_lines
 
 def test_a_failed_write_leaves_the_earlier_table(spark, store):
     store.write_table("numbers", spark.range(3))
-    failing = store.read("numbers").select(F.raise_error("stopped on purpose").cast("long").alias("id"))
+    stop = F.raise_error("stopped on purpose").cast("long")
+    failing = store.read("numbers").withColumn("id", stop)
     with pytest.raises(PySparkException, match="stopped on purpose"):
         store.write_table("numbers", failing)
     assert store.read("numbers").count() == 3
