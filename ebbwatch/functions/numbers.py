@@ -1,7 +1,7 @@
 """Reading numbers from text, and arithmetic that tolerates nulls and zero divisors."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from decimal import Decimal
 from functools import reduce
 
@@ -46,13 +46,13 @@ def add_up(terms: Iterable[Column]) -> Column:
 
 
 def or_zero(value: Column | str) -> Column:
-    """The value with null read as 0. Integers widen to bigint, so that sums cannot overflow."""
-    return F.coalesce(value, F.expr("0L"))
+    """The value with null read as 0."""
+    return F.coalesce(value, F.lit(0))
 
 
-def total(*values: Column | str) -> Column:
-    """The left-to-right sum with nulls read as 0."""
-    return add_up(map(or_zero, values))
+def mean_of(columns: Collection[str]) -> Column:
+    """The mean of some columns of a row; null if one of them is."""
+    return add_up(map(F.col, columns)) / len(columns)
 
 
 def flag(condition: Column) -> Column:

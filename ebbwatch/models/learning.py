@@ -4,13 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.execution import small_table
 from ebbwatch.models.base import ConstantModel, Model
 from ebbwatch.models.canary import CanaryModel
 from ebbwatch.models.gradient import GradientModel
 from ebbwatch.models.settings import STANDARD_TREES, TreeSettings
 from ebbwatch.models.training_set import TrainingSet
 from ebbwatch.operators.sampling import NOISE_PREFIX
-from ebbwatch.session import small_table
 from ebbwatch.sources.store import Store
 
 _KINDS = {model.kind: model for model in (ConstantModel, GradientModel, CanaryModel)}

@@ -9,12 +9,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.execution import checkpointed
 from ebbwatch.functions.numbers import numbers_sql
 from ebbwatch.functions.sql import array_of, literal
 from ebbwatch.operators.columns import WITHOUT_PERSONAL_LOANS, DropRule
 from ebbwatch.operators.labels import is_leaver, with_targets
 from ebbwatch.schema import KEYS, LABEL, LABEL_COLUMNS, WEIGHT
-from ebbwatch.session import checkpointed, parallelism
+from ebbwatch.session import parallelism
 
 VECTOR = "features"
 TARGET = "label"

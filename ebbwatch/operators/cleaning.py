@@ -2,26 +2,15 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.execution import checkpointed, fits_broadcast
 from ebbwatch.functions.numbers import as_number, parse_number_sql
 from ebbwatch.functions.sql import quoted
-from ebbwatch.functions.windows import customer_timeline
+from ebbwatch.functions.windows import customer_timeline, first_per_key
 from ebbwatch.operators.columns import CORRECTED, add_missing
 from ebbwatch.schema import KEYS, MONTH, TEXT_NUMBER_COLUMNS
-from ebbwatch.session import checkpointed, fits_broadcast
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key in the given order.
-
-    Spark applies the limit before the shuffle as well, so a key with very many rows reaches its
-    reducer once per input task. On wide rows this is about three times as fast as
-    ``dropDuplicates``, which runs one aggregate per column.
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def drop_copies(snapshots: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.execution import as_join_side, broadcast_if_small, checkpointed
 from ebbwatch.functions.sql import array_of, literal, literal_array, quoted
 from ebbwatch.operators.cells import VALUE
 from ebbwatch.operators.ranking import GROUP_ROWS, Order, Ranking, Slicer
 from ebbwatch.schema import CUSTOMER, MONTH, POSITION
-from ebbwatch.session import as_join_side, broadcast_if_small, checkpointed
 
 SERIES = "serie"
 QUARTILES = {"q1": 0.25, "mediana": 0.5, "q3": 0.75}

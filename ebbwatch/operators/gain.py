@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.execution import broadcast_if_small, checkpointed
 from ebbwatch.functions.arrays import count_at_most
 from ebbwatch.functions.numbers import flag
 from ebbwatch.functions.sql import literal_array
-from ebbwatch.operators.cleaning import first_per_key
+from ebbwatch.functions.windows import first_per_key
 from ebbwatch.operators.labels import LATER_MONTHS, count_later_months, is_leaver
 from ebbwatch.operators.ranking import (
     GROUP_ROWS,
@@ -29,7 +30,6 @@ from ebbwatch.operators.ranking import (
     Slicer,
 )
 from ebbwatch.schema import CUSTOMER, KEYS, MONTH, POSITION, SCORE
-from ebbwatch.session import broadcast_if_small, checkpointed
 
 HIT = "hit"
 CUSTOMERS = "n_clientes"

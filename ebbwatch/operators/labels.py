@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.campaign import PREDICTION_MONTH
+from ebbwatch.execution import broadcast_if_small
 from ebbwatch.functions.months import month_index, shift_month
 from ebbwatch.functions.numbers import flag
 from ebbwatch.functions.sql import quoted
@@ -28,7 +29,6 @@ from ebbwatch.schema import (
     TARGET_IN_TWO,
     WEIGHT,
 )
-from ebbwatch.session import broadcast_if_small
 
 LATER_MONTHS = "later_months"
 CHANGE = "cambio"

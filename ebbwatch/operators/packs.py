@@ -8,7 +8,8 @@ from graphlib import TopologicalSorter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.numbers import as_number, total
+from ebbwatch.functions.numbers import parse_number_sql
+from ebbwatch.functions.sql import quoted
 from ebbwatch.operators.columns import add_missing, missing_from
 from ebbwatch.schema import KEYS
 
@@ -30,13 +31,17 @@ class Inputs:
 
     def column(self, name: str) -> Column:
         """A column with its nulls. Text is read as a number."""
-        if name not in self._types:
-            self.missing.add(name)
-        return as_number(self.table, name) if self._types.get(name) == "string" else F.col(name)
+        return F.expr(self._sql(name))
 
     def total(self, *names: str) -> Column:
-        """The sum of one or more columns, with nulls read as 0."""
-        return total(*map(self.column, names))
+        """The left-to-right sum of columns, with nulls read as 0 and integers widened to bigint."""
+        return F.expr(" + ".join(f"coalesce({self._sql(name)}, 0L)" for name in names))
+
+    def _sql(self, name: str) -> str:
+        kind = self._types.get(name.lower())
+        if kind is None:
+            self.missing.add(name)
+        return parse_number_sql(quoted(name)) if kind == "string" else quoted(name)
 
 
 @dataclass(frozen=True)

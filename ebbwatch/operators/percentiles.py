@@ -6,17 +6,25 @@ Values ascend and nulls come last. No month is ever sorted in one task.
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.execution import checkpointed
 from ebbwatch.functions.numbers import numbers_sql
-from ebbwatch.functions.sql import array_of, literal, literal_array, quoted
+from ebbwatch.functions.sql import array_of, literal, quoted
 from ebbwatch.operators import percentile_batches
 from ebbwatch.operators.cells import COLUMN_INDEX, VALUE, VALUES, explode_values, to_cells
 from ebbwatch.operators.columns import PERCENTILE, missing_from
-from ebbwatch.operators.ranking import GROUP_ROWS, Order, Ranking, Slicer, slice_count
+from ebbwatch.operators.ranking import (
+    GROUP_ROWS,
+    ROWS_BEFORE,
+    SLICE_ROWS,
+    Order,
+    Ranking,
+    Slicer,
+    slice_count,
+)
 from ebbwatch.schema import CUSTOMER, KEYS, MONTH, POSITION
-from ebbwatch.session import checkpointed
 
 BINS = 20
 
@@ -70,9 +78,18 @@ def _bin_starts(rows: DataFrame, column_count: int, bins: int) -> DataFrame:
     one_cell = F.col(VALUES)[F.pmod(F.xxhash64(*KEYS), F.lit(column_count))]
     slices = max(slice_count(rows.sparkSession, column_count), _SLICES_PER_BIN * bins)
     slicer = Slicer.fit(rows.select(CUSTOMER, one_cell.alias(VALUE)), Order(VALUE), slices)
-    size, larger_bins = F.expr(f"{GROUP_ROWS} div {bins}"), F.col(GROUP_ROWS) % bins
-    positions = F.transform(
-        literal_array(range(bins)), lambda before: before * size + F.least(before, larger_bins)
-    )
-    starts = Ranking(explode_values(rows), [MONTH, COLUMN_INDEX], slicer).at(positions)
+    ranking = Ranking(explode_values(rows), [MONTH, COLUMN_INDEX], slicer)
+
+    def holds_a_start(first: Column, last: Column) -> Column:
+        return _bin_at(first - 1, bins) < _bin_at(last, bins)
+
+    first, position = F.col(ROWS_BEFORE), F.col(POSITION)
+    with_starts = ranking.slices().where(holds_a_start(first, first + F.col(SLICE_ROWS) - 1))
+    starts = ranking.rows_in(with_starts).where(holds_a_start(position, position))
     return starts.select(MONTH, COLUMN_INDEX, VALUE, CUSTOMER)
+
+
+def _bin_at(position: Column, bins: int) -> Column:
+    """The 0-based bin of a position. Where the rows do not divide evenly, early bins are larger."""
+    size, larger_bins = F.floor(F.col(GROUP_ROWS) / bins), F.col(GROUP_ROWS) % bins
+    return F.floor(F.greatest(position / (size + 1), F.try_divide(position - larger_bins, size)))

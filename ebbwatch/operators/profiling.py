@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ebbwatch.execution import checkpointed, small_table
 from ebbwatch.functions.months import month_index
 from ebbwatch.functions.numbers import flag
 from ebbwatch.functions.sql import array_of, literal_array, quoted
@@ -21,7 +22,6 @@ from ebbwatch.operators.cells import (
 )
 from ebbwatch.operators.columns import family
 from ebbwatch.schema import CUSTOMER, FEATURE, KEYS, MONTH
-from ebbwatch.session import checkpointed, small_table
 
 COLUMN = "columna"
 MAX_BINARY_VALUES = 2

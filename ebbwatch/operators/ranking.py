@@ -19,9 +19,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.execution import broadcast_if_small, checkpointed
 from ebbwatch.functions.sql import literal_array
 from ebbwatch.schema import CUSTOMER, POSITION, SCORE
-from ebbwatch.session import broadcast_if_small, checkpointed, parallelism
+from ebbwatch.session import parallelism
 
 SLICE = "slice"
 SLICE_ROWS = "slice_rows"

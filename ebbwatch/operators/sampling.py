@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.campaign import NOISE_COLUMN_COUNT, SAMPLING_SEED, STAYER_SHARE
+from ebbwatch.execution import broadcast_if_small, checkpointed, spread_out
 from ebbwatch.functions.draws import uniform
 from ebbwatch.functions.numbers import share_of
 from ebbwatch.functions.sql import literal_array
@@ -17,7 +18,6 @@ from ebbwatch.operators.cleaning import snapshots_of
 from ebbwatch.operators.labels import is_leaver, label_keys
 from ebbwatch.operators.ranking import GROUP_ROWS, Ranking, Slicer, slice_count
 from ebbwatch.schema import CUSTOMER, KEYS, LABEL, STAYS
-from ebbwatch.session import broadcast_if_small, checkpointed, spread_out
 
 NOISE_PREFIX = "canarito"
 DRAWN = "sorteado"

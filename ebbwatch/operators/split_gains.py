@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.campaign import SAMPLING_SEED
+from ebbwatch.execution import broadcast_if_small, checkpointed
 from ebbwatch.functions.numbers import or_zero, share_of
 from ebbwatch.operators.gain import (
     BEST_CUT,
@@ -38,7 +39,6 @@ from ebbwatch.operators.sampling import (
     stratified_splits,
 )
 from ebbwatch.schema import CUSTOMER, POSITION, SCORE
-from ebbwatch.session import broadcast_if_small, checkpointed
 
 MODE = "modo"
 BY_THRESHOLD = "prob"

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.execution import checkpointed
 from ebbwatch.functions.sql import literal_array
 from ebbwatch.operators import importance
 from ebbwatch.operators.importance import IMPORTANCE, SEED_COUNT
 from ebbwatch.schema import EXPERIMENT, FEATURE, POSITION, SEED
-from ebbwatch.session import checkpointed
 from ebbwatch.sources.store import Store
 from ebbwatch.sources.tables import IMPORTANCES, read_snapshots, read_table
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.campaign import FAULTY_MONTHS
+from ebbwatch.execution import checkpointed
 from ebbwatch.functions.numbers import or_zero
 from ebbwatch.functions.sql import count_nulls, quoted
 from ebbwatch.schema import CUSTOMER, EXPERIMENT, KEYS, MONTH, SCORE, SNAPSHOT_SCHEMA
-from ebbwatch.session import checkpointed
 from ebbwatch.sources import catalog, deliveries, score_files, tables
 from ebbwatch.sources.deliveries import FILE, LINE_NUMBER, OK, SNAPSHOT, STATUS, TEXT
 from ebbwatch.sources.store import Store

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.execution import broadcast_if_small, checkpointed
 from ebbwatch.operators.cleaning import coerce_text_numbers
 from ebbwatch.operators.labels import label_keys, labelled_rows
 from ebbwatch.operators.sampling import survives_thinning
 from ebbwatch.schema import MONTH
-from ebbwatch.session import broadcast_if_small, checkpointed
 from ebbwatch.sources.tables import SNAPSHOTS, read_table
 
 

@@ -4,11 +4,11 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.execution import small_table
 from ebbwatch.operators import banking_packs
 from ebbwatch.operators.packs import pack_features, run_packs
 from ebbwatch.operators.profiling import fill_summary
 from ebbwatch.schema import FEATURE, MONTH
-from ebbwatch.session import small_table
 from ebbwatch.sources.store import Store
 from ebbwatch.sources.tables import read_snapshots
 

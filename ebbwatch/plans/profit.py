@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.campaign import LAST_TEST_MONTH, TEST_MONTHS
+from ebbwatch.execution import checkpointed
 from ebbwatch.operators import gain
 from ebbwatch.operators.distributions import histogram
 from ebbwatch.operators.ensembles import SEED_MEAN, with_seed_mean
 from ebbwatch.operators.sampling import SIDE
 from ebbwatch.operators.split_gains import MODE, gains_in_long_form, split_gains
 from ebbwatch.schema import CUSTOMER, EXPERIMENT, MONTH, POSITION, SCORE, SEED
-from ebbwatch.session import checkpointed
 from ebbwatch.sources.store import Store
 from ebbwatch.sources.tables import SEED_SCORES, SNAPSHOTS, TEST_SCORES, read_scores, read_table
 

@@ -1,22 +1,9 @@
-"""The Spark session, and intermediate results that outlive the loss of an executor."""
+"""The Spark session, and what the jobs need to know about its cluster."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-# At eight bytes a value, about 32 MB.
-BROADCAST_VALUE_LIMIT = 4_000_000
-MAX_CONCURRENT_JOBS = 8
+from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -53,27 +40,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def fits_broadcast(stored: DataFrame, values_per_row: int | None = None) -> bool:
-    """Count whether stored rows are few enough. Give ``values_per_row`` if they hold arrays."""
-    return stored.count() * (values_per_row or len(stored.columns)) <= BROADCAST_VALUE_LIMIT
-
-
-def as_join_side(stored: DataFrame, values_per_row: int | None = None) -> DataFrame:
-    """Mark stored rows for a join: broadcast if they are counted to be few, otherwise shuffled."""
-    return stored.hint("broadcast" if fits_broadcast(stored, values_per_row) else "merge")
-
-
-def broadcast_if_small(rows: DataFrame, values_per_row: int | None = None) -> DataFrame:
-    """Store the rows and mark them like ``as_join_side``."""
-    return as_join_side(checkpointed(rows), values_per_row)
-
-
 def parallelism(spark: SparkSession) -> int:
     """How many tasks to use for work that is much heavier than its input is large."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -83,26 +49,5 @@ def parallelism(spark: SparkSession) -> int:
     return max(cores, shuffle_partitions)
 
 
-def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Store rows in enough partitions for a step that multiplies them."""
-    return checkpointed(rows.repartition(parallelism(rows.sparkSession), *keys))
-
-
-def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A few result rows as a DataFrame. Sent as Arrow, they need no Python task to be read."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
-
-
-def run_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit the Spark jobs of independent actions side by side, to keep the cluster busy."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
-
-
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"

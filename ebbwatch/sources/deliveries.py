@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ebbwatch.execution import broadcast_if_small, checkpointed
 from ebbwatch.functions.months import is_valid_month
 from ebbwatch.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from ebbwatch.functions.sql import array_of, quoted
 from ebbwatch.schema import CUSTOMER, MONTH, SNAPSHOT_SCHEMA
-from ebbwatch.session import broadcast_if_small, checkpointed
 from ebbwatch.sources import files
 
 FILE = "archivo"

@@ -3,7 +3,7 @@
 Each write goes to a new folder ``<name>/v000001``, ``<name>/v000002``, ... and counts once its
 ``_COMMITTED`` marker exists. Readers take the newest committed version. So a table can be replaced
 by a query over itself, and nothing is ever overwritten or deleted. An output has one writer at a
-time; expiring old versions is left to the storage's retention rules.
+time. Superseded versions stay until someone removes them.
 """
 
 import hashlib
@@ -35,8 +35,9 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Per-column dictionaries and statistics cost more than they save in very wide tables.
-_WIDE_TABLE_COLUMNS = 400
+# Per-column dictionaries and statistics double the time to write a wide table, and with Zstandard
+# its files are as small without them. Only the keys, by which readers filter, keep statistics.
+_WIDE_TABLE_COLUMNS = 100
 _WIDE_TABLE_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",

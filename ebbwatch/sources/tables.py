@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.operators.cleaning import drop_copies
-from ebbwatch.schema import MONTH, SCORE
+from ebbwatch.schema import MONTH, SCORE, SNAPSHOT_SCHEMA
+from ebbwatch.sources import files
 
 SNAPSHOTS = "customer_months"
 SNAPSHOT_UPDATE = "customer_months_update"
@@ -21,14 +22,25 @@ ENSEMBLE_REPORTS = "ensemble_reports"
 TRAINING_PLANS = "training_plans"
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies: a Parquet file, or a folder of them."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(data_dir: str, name: str, extension: str = "parquet") -> str:
+    """Where an input table lies: one file, or a folder of files."""
+    return f"{data_dir.rstrip('/')}/{name}.{extension}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as it is, repeated rows included."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """An input table as it is, repeated rows included.
+
+    The two extracts may also be clean CSV with a header, plain or gzipped.
+    """
+    path = _locate(spark, data_dir, name)
+    if path.endswith(".parquet"):
+        return spark.read.parquet(path)
+    return spark.read.csv(path, SNAPSHOT_SCHEMA, header=True, escape='"', mode="FAILFAST")
+
+
+def table_signature(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes when the table is replaced or added to."""
+    return files.signature(spark, _locate(spark, data_dir, name))
 
 
 def read_snapshots(
@@ -44,3 +56,12 @@ def read_snapshots(
 def read_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A score table without null scores and repeated rows."""
     return read_table(spark, data_dir, name).where(F.col(SCORE).isNotNull()).distinct()
+
+
+def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
+    as_csv = ("csv", "csv.gz") if name in (SNAPSHOTS, SNAPSHOT_UPDATE) else ()
+    for extension in ("parquet", *as_csv):
+        path = table_path(data_dir, name, extension)
+        if files.exists(spark, path):
+            return path
+    raise FileNotFoundError(f"There is no table {name} in {data_dir}.")

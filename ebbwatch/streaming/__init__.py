@@ -4,6 +4,6 @@ No row is ever too late for these jobs, so a watermark could never expire their
 therefore lives in the stored tables, not in the executors: each micro-batch reads the rows of the
 keys that it touches and upserts their new values.
 
-A job processes all files that have arrived and then returns the table. Run again on the same output
-folder, it goes on after the last file that it has seen.
+By default a job processes all files that have arrived and then returns the table. Run again on the
+same output folder, it goes on with the files that it has not seen.
 """

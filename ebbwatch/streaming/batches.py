@@ -2,39 +2,53 @@
 
 import re
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ebbwatch.session import broadcast_if_small
+from ebbwatch.execution import broadcast_if_small
 from ebbwatch.sources.keyed_table import KeyedTable
-from ebbwatch.sources.store import Store
 from ebbwatch.sources.tables import table_path
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes in its input.
+
+    Attributes:
+        files_per_batch: The most files in one micro-batch, which limits what a stop can undo.
+        poll_every: An interval such as ``'10 minutes'`` keeps the job running until its query is
+            stopped. Without one, the job ends when it has applied all files that are there.
+    """
+
+    files_per_batch: int = 1000
+    poll_every: str | None = None
+
+
+CATCH_UP = Pace()
+
+
 def stream_table(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    schema: StructType | str,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | str, pace: Pace
 ) -> DataFrame:
     """An input table as a stream of its Parquet files."""
     path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", table_path(data_dir, name))
     # A stream needs a folder or a pattern. This pattern matches the table as a file or as a folder.
     pattern = f"{path[:-1]}[{path[-1]}]"
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(pattern)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
+    return reader.parquet(pattern)
 
 
 def consume(
-    stream: DataFrame, store: Store, name: str, apply_batch: Callable[[DataFrame, int], None]
+    stream: DataFrame, table: KeyedTable, apply_batch: Callable[[DataFrame, int], None], pace: Pace
 ) -> None:
-    """Apply all input that is not applied yet. After a stop, the last batch may come again."""
+    """Apply the input that the table has not seen. After a stop, the last batch may come again."""
+    trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{store.root}/progress/{name}")
-        .trigger(availableNow=True)
+        .option("checkpointLocation", f"{table.store.root}/progress/{table.name}")
+        .trigger(**trigger)
         .start()
     )
     query.awaitTermination()

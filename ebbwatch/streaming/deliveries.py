@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.execution import checkpointed
 from ebbwatch.schema import KEYS
-from ebbwatch.session import checkpointed
 from ebbwatch.sources import deliveries
 from ebbwatch.sources.deliveries import FILE, LINE_NUMBER, RECEIVED, TEXT
 from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.store import Store
 from ebbwatch.sources.tables import DELIVERY_LINES
-from ebbwatch.streaming.batches import consume, merge_batch, stream_table
+from ebbwatch.streaming.batches import CATCH_UP, Pace, consume, merge_batch, stream_table
 
 VERSIONS = "versiones"
 
@@ -21,7 +21,7 @@ def stream_extract_upsert(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the latest valid line of every customer-month, and quarantine the invalid lines.
 
@@ -38,8 +38,8 @@ def stream_extract_upsert(
         arrived = deliveries.accepted_rows(checked).withColumn(VERSIONS, F.lit(1).cast("long"))
         merge_batch(snapshots, batch_id, arrived, _latest_version)
 
-    lines = stream_table(spark, data_dir, DELIVERY_LINES, _LINE_SCHEMA, files_per_batch)
-    consume(lines, store, snapshots.name, apply_batch)
+    lines = stream_table(spark, data_dir, DELIVERY_LINES, _LINE_SCHEMA, pace)
+    consume(lines, snapshots, apply_batch, pace)
     return snapshots.read().select(
         *KEYS, FILE, LINE_NUMBER, "mrentabilidad", "mcuentas_saldo", VERSIONS
     )

@@ -10,7 +10,7 @@ from ebbwatch.schema import CUSTOMER, KEYS, MONTH, SNAPSHOT_SCHEMA
 from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.store import Store
 from ebbwatch.sources.tables import SNAPSHOTS
-from ebbwatch.streaming.batches import consume, merge_batch, stream_table
+from ebbwatch.streaming.batches import CATCH_UP, Pace, consume, merge_batch, stream_table
 
 VARIABLES = ("mrentabilidad", "mcuentas_saldo", "ctrx_quarter")
 FEATURES = history_features(VARIABLES, lags=[1], deltas=[1], rolling=["max", "min", "mean"])
@@ -22,7 +22,7 @@ def stream_latest_features(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep one row per customer with the history features of their greatest month.
 
@@ -34,8 +34,8 @@ def stream_latest_features(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         merge_batch(latest, batch_id, batch, _newest_features, _recent_snapshots)
 
-    snapshots = stream_table(spark, data_dir, SNAPSHOTS, SNAPSHOT_SCHEMA, files_per_batch)
-    consume(snapshots.select(*KEYS, *VARIABLES), store, latest.name, apply_batch)
+    snapshots = stream_table(spark, data_dir, SNAPSHOTS, SNAPSHOT_SCHEMA, pace)
+    consume(snapshots.select(*KEYS, *VARIABLES), latest, apply_batch, pace)
     return latest.read().drop(_RECENT)
 
 

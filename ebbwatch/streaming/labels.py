@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.execution import checkpointed
 from ebbwatch.operators.labels import label_keys, last_month_of
 from ebbwatch.schema import CUSTOMER, KEYS, LABEL, SNAPSHOT_SCHEMA
-from ebbwatch.session import checkpointed
 from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.store import Store
 from ebbwatch.sources.tables import SNAPSHOTS
-from ebbwatch.streaming.batches import consume, stored_rows_of, stream_table
+from ebbwatch.streaming.batches import CATCH_UP, Pace, consume, stored_rows_of, stream_table
 
 
 def stream_label_maturation(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep each label as it would be if everything that has arrived were labelled now."""
     store = Store.open(spark, output_dir, "current_labels")
@@ -26,8 +26,8 @@ def stream_label_maturation(
         if not labels.has_batch(batch_id):
             labels.upsert(_new_and_revised(labels, keys), batch_id)
 
-    snapshots = stream_table(spark, data_dir, SNAPSHOTS, SNAPSHOT_SCHEMA, files_per_batch)
-    consume(snapshots.select(*KEYS), store, labels.name, apply_batch)
+    snapshots = stream_table(spark, data_dir, SNAPSHOTS, SNAPSHOT_SCHEMA, pace)
+    consume(snapshots.select(*KEYS), labels, apply_batch, pace)
     return labels.read()
 
 

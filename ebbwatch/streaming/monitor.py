@@ -3,17 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.execution import checkpointed
 from ebbwatch.functions.sql import array_of, quoted
 from ebbwatch.operators.cells import COLUMN_INDEX, VALUE, VALUES, column_name, explode_values
 from ebbwatch.operators.cleaning import drop_copies
 from ebbwatch.operators.columns import money_columns
 from ebbwatch.operators.profiling import COLUMN
 from ebbwatch.schema import KEYS, MONTH, SNAPSHOT_SCHEMA
-from ebbwatch.session import checkpointed
 from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.store import Store
 from ebbwatch.sources.tables import SNAPSHOTS
-from ebbwatch.streaming.batches import consume, merge_batch, stream_table
+from ebbwatch.streaming.batches import (
+    CATCH_UP,
+    Pace,
+    consume,
+    merge_batch,
+    stored_rows_of,
+    stream_table,
+)
 
 _TALLIES = ("n_clientes", "n_nulos", "n_ceros", "suma")
 
@@ -22,13 +29,13 @@ def stream_month_monitor(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep each money column's nulls, zeros and mean per month, with ``alarma`` if that is all."""
     store = Store.open(spark, output_dir, "month_figures")
     figures = KeyedTable(store, "month_figures", (MONTH, COLUMN))
     counted = KeyedTable(store, "counted_snapshots", KEYS)
-    snapshots = stream_table(spark, data_dir, SNAPSHOTS, SNAPSHOT_SCHEMA, files_per_batch)
+    snapshots = stream_table(spark, data_dir, SNAPSHOTS, SNAPSHOT_SCHEMA, pace)
     amounts = money_columns(snapshots)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -36,14 +43,14 @@ def stream_month_monitor(
             return
         fresh = drop_copies(batch)
         if counted.exists():
-            fresh = fresh.join(counted.read(), list(KEYS), "left_anti")
+            fresh = fresh.join(stored_rows_of(counted, batch, [MONTH]), list(KEYS), "left_anti")
         fresh = checkpointed(fresh)
         # The keys are marked last: after a stop in between, the same rows are found fresh again.
         merge_batch(figures, batch_id, _tally(fresh, amounts), _add_tallies)
         counted.upsert(fresh.select(*KEYS), batch_id)
 
     values = array_of(map(quoted, amounts)).alias(VALUES)
-    consume(snapshots.select(*KEYS, values), store, figures.name, apply_batch)
+    consume(snapshots.select(*KEYS, values), figures, apply_batch, pace)
     return figures.read().drop("suma")
 
 

@@ -11,7 +11,7 @@ from ebbwatch.schema import CUSTOMER, EXPERIMENT, KEYS, MONTH, SCORE
 from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.store import Store
 from ebbwatch.sources.tables import TEST_SCORES
-from ebbwatch.streaming.batches import consume, merge_batch, stream_table
+from ebbwatch.streaming.batches import CATCH_UP, Pace, consume, merge_batch, stream_table
 
 _SCORE_SCHEMA = f"{EXPERIMENT} string, {MONTH} int, {CUSTOMER} bigint, {SCORE} double"
 
@@ -20,7 +20,7 @@ def stream_score_ensemble(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = CATCH_UP,
     models: Sequence[str] = FINALISTS,
 ) -> DataFrame:
     """Keep how many members have scored each customer-month and, once all have, their mean."""
@@ -43,9 +43,9 @@ def stream_score_ensemble(
         merge_batch(ensemble, batch_id, batch, combine)
 
     arriving = (
-        stream_table(spark, data_dir, TEST_SCORES, _SCORE_SCHEMA, files_per_batch)
+        stream_table(spark, data_dir, TEST_SCORES, _SCORE_SCHEMA, pace)
         .where(F.col(EXPERIMENT).isin(*models) & F.col(SCORE).isNotNull())
         .withColumns(member_scores)
     )
-    consume(arriving.select(*KEYS, *member_scores), store, ensemble.name, apply_batch)
+    consume(arriving.select(*KEYS, *member_scores), ensemble, apply_batch, pace)
     return ensemble.read().drop(*member_scores)

@@ -7,13 +7,13 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from ebbwatch.execution import small_table
 from ebbwatch.operators.ensembles import ModelPool
 from ebbwatch.operators.gain import with_outcomes
 from ebbwatch.operators.sampling import stratified_splits
 from ebbwatch.operators.split_gains import split_gains
 from ebbwatch.plans import ensembles, profit
 from ebbwatch.plans.importance import importance_pruning
-from ebbwatch.session import small_table
 from ebbwatch.sources.tables import read_scores, read_table
 from tests.builders import FULL_SCHEMA, output_lines, peak_of, write_rows
 

@@ -8,10 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ebbwatch.execution import small_table
 from ebbwatch.operators import distributions
 from ebbwatch.operators.correlation import pairwise_correlations
 from ebbwatch.plans import exploration
-from ebbwatch.session import small_table
 from tests.builders import write_rows
 
 

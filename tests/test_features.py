@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ebbwatch.execution import small_table
 from ebbwatch.operators import banking_packs, cleaning, history, history_batches, row_features
 from ebbwatch.operators.columns import DropRule
 from ebbwatch.operators.packs import Pack, pack_features, run_packs
@@ -17,7 +18,6 @@ from ebbwatch.operators.recipes import FeatureRecipe
 from ebbwatch.plans import feature_tables
 from ebbwatch.plans.features import broken_month_repair, lags_deltas
 from ebbwatch.schema import CUSTOMER, MONTH
-from ebbwatch.session import small_table
 from ebbwatch.sources import catalog
 from ebbwatch.sources.store import Store
 from tests.builders import MONTHS, output_folder

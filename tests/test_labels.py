@@ -3,12 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch import session
+from ebbwatch import execution
+from ebbwatch.execution import small_table
 from ebbwatch.operators import labels
 from ebbwatch.operators.cleaning import unite_extracts
 from ebbwatch.plans.labelling import labelled_table, target_table_build, update_upsert_relabel
 from ebbwatch.schema import KEYS, LABEL
-from ebbwatch.session import small_table
 from tests.builders import FULL_SCHEMA, write_rows
 
 KEY_SCHEMA = "numero_de_cliente long, foto_mes int"
@@ -45,9 +45,9 @@ def test_calendar_labels_count_a_skipped_month_as_leaving(keys):
     assert sorted(found.collect()) == [(*row[:2], row[3]) for row in HISTORIES]
 
 
-@pytest.mark.parametrize("broadcast_limit", [session.BROADCAST_VALUE_LIMIT, 0])
+@pytest.mark.parametrize("broadcast_limit", [execution.BROADCAST_VALUE_LIMIT, 0])
 def test_chosen_months_are_labelled_by_all_months(keys, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(session, "BROADCAST_VALUE_LIMIT", broadcast_limit)
+    monkeypatch.setattr(execution, "BROADCAST_VALUE_LIMIT", broadcast_limit)
     found = labels.labelled_rows(keys.union(keys), [202005, 202012], F.col(LABEL) == "Continua")
     assert sorted(found.collect()) == [(1, 202012, "Continua"), (3, 202005, "Continua")]
 

@@ -8,10 +8,10 @@ from math import ceil
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch import session
+from ebbwatch import execution
+from ebbwatch.execution import small_table
 from ebbwatch.operators import gain
 from ebbwatch.operators.ranking import BEST_FIRST, SLICE_ROWS, Ranking, Slicer
-from ebbwatch.session import small_table
 from tests.builders import peak_of
 
 SCHEMA = "shape string, numero_de_cliente bigint, predicted double, hit int"
@@ -56,7 +56,7 @@ def by_shape(rows):
 @pytest.fixture(scope="module")
 def scored(spark):
     rows = [(shape, *row) for shape, curve in CURVES.items() for row in curve]
-    return session.checkpointed(small_table(spark, rows, SCHEMA).repartition(5))
+    return execution.checkpointed(small_table(spark, rows, SCHEMA).repartition(5))
 
 
 def test_positions_and_running_totals(scored):
@@ -81,9 +81,9 @@ def test_tied_rows_share_a_position_across_slices(scored):
         assert [row.posicion for row in rows] == [first[score] for score in scores]
 
 
-@pytest.mark.parametrize("broadcast_limit", [session.BROADCAST_VALUE_LIMIT, 0])
+@pytest.mark.parametrize("broadcast_limit", [execution.BROADCAST_VALUE_LIMIT, 0])
 def test_selected_positions_with_and_without_broadcast(scored, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(session, "BROADCAST_VALUE_LIMIT", broadcast_limit)
+    monkeypatch.setattr(execution, "BROADCAST_VALUE_LIMIT", broadcast_limit)
     ranking = Ranking.of(scored, ["shape"])
     heads = by_shape(ranking.head(150))
     lasts = by_shape(ranking.at(F.array(F.col("group_rows") - 1, F.lit(-1))))

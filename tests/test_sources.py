@@ -5,10 +5,11 @@ import json
 
 import pytest
 
+from ebbwatch.execution import small_table
 from ebbwatch.plans.intake import ingest_csv_folder, ingest_lines, score_files_ingest
 from ebbwatch.schema import SNAPSHOT_SCHEMA
-from ebbwatch.session import small_table
 from ebbwatch.sources import reports
+from ebbwatch.sources.tables import read_snapshots
 from tests.builders import csv_line, write_rows
 
 HEADER = ",".join(SNAPSHOT_SCHEMA.names)
@@ -132,3 +133,13 @@ def test_only_complete_json_objects_are_reports(spark):
     ]
     unreadable = {row.informe_id for row in reports.unreadable_reports(stored).collect()}
     assert unreadable == set(range(2, 2 + len(broken)))
+
+
+def test_an_extract_can_be_gzipped_csv(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="customer_months"):
+        read_snapshots(spark, str(tmp_path))
+    line = csv_line(mcuentas_saldo=2.5, cmobile_app_trx='"1,5"')
+    text = "\n".join([HEADER.title(), line, line])
+    (tmp_path / "customer_months.csv.gz").write_bytes(gzip.compress(text.encode()))
+    (row,) = read_snapshots(spark, str(tmp_path)).collect()
+    assert (row.foto_mes, row.mcuentas_saldo, row.cmobile_app_trx) == (202101, 2.5, "1,5")

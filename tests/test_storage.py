@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ebbwatch.session import shared_folder, small_table
+from ebbwatch.execution import small_table
+from ebbwatch.session import shared_folder
 from ebbwatch.sources import catalog
 from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.score_files import write_contact_lists
