@@ -137,7 +137,7 @@ class CanaryModel(Model):
             weightCol=WEIGHT,
             maxDepth=depth,
             maxBins=settings.max_bins,
-            minInstancesPerNode=settings.leaf_rows(training.size),
+            minInstancesPerNode=settings.min_data_in_leaf,
             seed=settings.seed,
         )
         try:

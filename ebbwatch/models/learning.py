@@ -20,7 +20,7 @@ def fit_model(training: TrainingSet, settings: TreeSettings = STANDARD_TREES) ->
     """Fit the learner that the settings name, or a constant if the rows lack a class."""
     if not training.has_both_classes:
         return ConstantModel(training.features, training.positive_rate)
-    return _KINDS[settings.learner].fit(training, settings)
+    return _KINDS[settings.learner].fit(training, settings.for_rows(training.size))
 
 
 def with_scores(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
@@ -43,12 +43,12 @@ def importance_table(spark: SparkSession, model: Model) -> DataFrame:
         ),
         "feature string, es_canarito boolean, importance double, importance_pct double,"
         " posicion int",
-    )
+    ).coalesce(1)
 
 
 def save_model(store: Store, name: str, model: Model, made_from: str | None = None) -> None:
     """Store the model with its list of features under ``models``, and its ``importances``."""
-    importances = importance_table(store.spark, model).coalesce(1)
+    importances = importance_table(store.spark, model)
     store.child("importances").write_csv(name, importances)
     metadata = {"kind": model.kind, "features": list(model.features), "made_from": made_from}
     with store.child("models").new_version(name, **metadata) as folder:

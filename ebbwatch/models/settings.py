@@ -1,6 +1,8 @@
 """Settings of the boosted-tree learners."""
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
+from typing import Self
 
 from ebbwatch.campaign import SAMPLING_SEED
 
@@ -8,6 +10,7 @@ GRADIENT = "gradient"
 CANARY = "canary"
 
 _LARGEST_DEFAULT_LEAF = 500
+_DEEPEST_DEFAULT_TREE = 8
 _SPARK_MAX_DEPTH = 30
 
 
@@ -21,6 +24,7 @@ class TreeSettings:
         rounds: The number of trees.
         learning_rate: The factor on each tree's output.
         num_leaves: The most leaves of a tree. Spark grows whole levels, so this limits the depth.
+            By default it doubles for every fourfold of rows, from 4 at 4,000 rows up to 256.
         min_data_in_leaf: The fewest rows of a leaf; by default 1% of the rows, but at most 500.
         feature_fraction: The share of the features that a split may choose from.
         bagging_fraction: The share of the rows that each tree sees.
@@ -32,7 +36,7 @@ class TreeSettings:
     learner: str = GRADIENT
     rounds: int = 33
     learning_rate: float = 0.1
-    num_leaves: int = 8
+    num_leaves: int | None = None
     min_data_in_leaf: int | None = None
     feature_fraction: float = 0.5
     bagging_fraction: float = 1.0
@@ -45,7 +49,7 @@ class TreeSettings:
             "learner": self.learner in (GRADIENT, CANARY),
             "rounds": self.rounds >= 1,
             "learning_rate": 0 < self.learning_rate <= 1,
-            "num_leaves": self.num_leaves >= 2,
+            "num_leaves": self.num_leaves is None or self.num_leaves >= 2,
             "min_data_in_leaf": self.min_data_in_leaf is None or self.min_data_in_leaf >= 1,
             "feature_fraction": 0 < self.feature_fraction <= 1,
             "bagging_fraction": 0 < self.bagging_fraction <= 1,
@@ -60,9 +64,15 @@ class TreeSettings:
         """The depth of the largest full tree within ``num_leaves``."""
         return min(self.num_leaves.bit_length() - 1, _SPARK_MAX_DEPTH)
 
-    def leaf_rows(self, training_rows: int) -> int:
-        """The fewest rows of a leaf, for a training set of this size."""
-        return self.min_data_in_leaf or max(1, min(training_rows // 100, _LARGEST_DEFAULT_LEAF))
+    def for_rows(self, rows: int) -> Self:
+        """The settings with the sizes of trees and leaves filled in, for so many training rows."""
+        depth = min(int(math.log(max(rows, 4000) / 250, 4)), _DEEPEST_DEFAULT_TREE)
+        leaf_rows = max(1, min(rows // 100, _LARGEST_DEFAULT_LEAF))
+        return replace(
+            self,
+            num_leaves=self.num_leaves or 2**depth,
+            min_data_in_leaf=self.min_data_in_leaf or leaf_rows,
+        )
 
 
 STANDARD_TREES = TreeSettings()

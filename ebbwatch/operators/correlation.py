@@ -1,12 +1,13 @@
 """Pearson correlations between all of many columns that have nulls."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.execution import small_table
 from ebbwatch.functions.numbers import numbers_sql
-from ebbwatch.functions.sql import literal_array
 from ebbwatch.operators import correlation_batches
 
 
@@ -37,14 +38,17 @@ def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame
 
     products = F.sum(F.col("products") + rows * F.col("offset_a") * F.col("offset_b"))
     coefficient = F.try_divide(products, F.sqrt(squares("a")) * F.sqrt(squares("b")))
-    return (
+    observed = (
         moments.withColumns({"offset_a": offset("a"), "offset_b": offset("b")})
         .groupBy("a", "b")
-        .agg(F.sum(rows).alias("n"), F.when(varies("a") & varies("b"), coefficient).alias("r"))
-        .select(
-            literal_array(names)[F.col("a")].alias("columna_a"),
-            literal_array(names)[F.col("b")].alias("columna_b"),
-            "n",
-            F.col("r").alias("correlacion"),
+        .agg(
+            F.sum(rows).alias("n"),
+            F.when(varies("a") & varies("b"), coefficient).alias("correlacion"),
         )
     )
+    all_pairs = small_table(
+        table.sparkSession,
+        ((*first, *second) for first, second in combinations(enumerate(names), 2)),
+        "a bigint, columna_a string, b bigint, columna_b string",
+    )
+    return all_pairs.join(observed, ["a", "b"], "left").fillna({"n": 0}).drop("a", "b")

@@ -38,15 +38,16 @@ def with_percentile_bins(
     """Add the missing ``<column>_percentil``: the exact ``ntile`` in the month, ties by customer.
 
     The first row of each bin is looked up once, and every snapshot is then compared with those
-    edges. So the table is neither sorted per column nor joined with itself.
+    edges. So the table is neither sorted per column nor joined with itself, but the binned columns
+    are computed twice.
     """
     names = missing_from(snapshots, (name + PERCENTILE for name in columns))
     if not names:
         return snapshots
     keys = _sort_keys(snapshots, [name.removesuffix(PERCENTILE) for name in names])
-    rows = checkpointed(snapshots.withColumn(VALUES, array_of(keys)))
+    rows = snapshots.withColumn(VALUES, array_of(keys))
     # One row per month, column and bin, however many customers there are.
-    starts = _bin_starts(rows.select(*KEYS, VALUES), len(names), bins).toArrow()
+    starts = _bin_starts(checkpointed(rows.select(*KEYS, VALUES)), len(names), bins).toArrow()
     # A search in SQL arrays runs interpreted, which for many columns is a hundred times slower.
     find_bins = F.arrow_udf(percentile_batches.bins_function(starts, len(names)), "array<int>")
     return rows.withColumn("_bins", find_bins(MONTH, CUSTOMER, VALUES)).selectExpr(

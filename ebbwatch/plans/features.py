@@ -5,6 +5,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.execution import checkpointed
 from ebbwatch.operators import cleaning, columns, history, percentiles, row_features
 from ebbwatch.schema import KEYS, MONTH, TEXT_NUMBER_COLUMNS
 from ebbwatch.sources.store import Store
@@ -90,7 +91,8 @@ def percentile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def add(snapshots: DataFrame) -> DataFrame:
         amounts = columns.money_columns(snapshots)
-        return percentiles.with_percentile_bins(snapshots.select(*KEYS, *amounts), amounts)
+        stored = checkpointed(snapshots.select(*KEYS, *amounts))
+        return percentiles.with_percentile_bins(stored, amounts)
 
     return _added_by(add, spark, data_dir)
 

@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # The JVM never compiles longer methods, and stages with many columns would exceed this.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A stage over more columns becomes one method that the JVM compiles very slowly, or never.
+    "spark.sql.codegen.maxFields": "40",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -89,7 +89,11 @@ def test_rows_that_lack_a_class_give_a_constant(rows, store, label, probability)
 def test_settings_are_checked_and_leaves_grow_with_the_data():
     with pytest.raises(ValueError, match="learning_rate=0"):
         TreeSettings(learning_rate=0)
-    assert [TreeSettings().leaf_rows(size) for size in (5, 50_000, 10**9)] == [1, 500, 500]
+    sized = [TreeSettings().for_rows(size) for size in (5, 50_000, 10**9)]
+    assert [settings.min_data_in_leaf for settings in sized] == [1, 500, 500]
+    assert [settings.max_depth for settings in sized] == [2, 3, 8]
+    with pytest.raises(ValueError, match="cannot learn from 202107"):
+        Experiment(train_months=[202107]).training_months(202107)
     assert len(set(campaign.model_seeds(50))) == 50
 
 
