@@ -8,6 +8,7 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.models.training_set import VECTOR, feature_vector
 from ebbwatch.schema import SCORE
 from ebbwatch.sources import files
 
@@ -19,13 +20,18 @@ class Model(ABC):
     kind: ClassVar[str]
     features: Sequence[str]
 
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the churn probability, ``predicted``. It is never null, and needs no shuffle."""
+        vectors = rows.withColumn(VECTOR, feature_vector(rows, self.features))
+        return self.predict(vectors, SCORE).drop(VECTOR)
+
     @abstractmethod
-    def score(self, rows: DataFrame, output: str = SCORE) -> DataFrame:
-        """Add the churn probability. It is never null, and no shuffle is needed."""
+    def predict(self, vectors: DataFrame, output: str) -> DataFrame:
+        """Add the churn probability to rows that have the ``features`` vector."""
 
     @abstractmethod
-    def score_by_round(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add an array of the churn probabilities after each boosting round."""
+    def predict_by_round(self, vectors: DataFrame, output: str) -> DataFrame:
+        """Like ``predict``, with an array of the probabilities after each boosting round."""
 
     @abstractmethod
     def first_rounds(self, rounds: int) -> Self:
@@ -52,11 +58,11 @@ class ConstantModel(Model):
     kind: ClassVar[str] = "constant"
     probability: float
 
-    def score(self, rows: DataFrame, output: str = SCORE) -> DataFrame:
-        return rows.withColumn(output, F.lit(self.probability))
+    def predict(self, vectors: DataFrame, output: str) -> DataFrame:
+        return vectors.withColumn(output, F.lit(self.probability))
 
-    def score_by_round(self, rows: DataFrame, output: str) -> DataFrame:
-        return rows.withColumn(output, F.array(F.lit(self.probability)))
+    def predict_by_round(self, vectors: DataFrame, output: str) -> DataFrame:
+        return vectors.withColumn(output, F.array(F.lit(self.probability)))
 
     def first_rounds(self, rounds: int) -> Self:
         return self

@@ -25,7 +25,7 @@ from ebbwatch.functions.draws import uniform
 from ebbwatch.functions.numbers import sigmoid
 from ebbwatch.models.base import Model
 from ebbwatch.models.settings import CANARY, TreeSettings
-from ebbwatch.models.training_set import TARGET, VECTOR, TrainingSet, feature_array
+from ebbwatch.models.training_set import TARGET, VECTOR, TrainingSet
 from ebbwatch.models.tree_batches import LEAF, leaf_values_function
 from ebbwatch.operators.sampling import NOISE_PREFIX
 from ebbwatch.schema import KEYS, SCORE, WEIGHT
@@ -80,12 +80,12 @@ class CanaryModel(Model):
             depths.append(_depth(tree))
         return model
 
-    def score(self, rows: DataFrame, output: str = SCORE) -> DataFrame:
-        return rows.withColumn(output, self._probability(feature_array(rows, self.features)))
+    def predict(self, vectors: DataFrame, output: str) -> DataFrame:
+        return vectors.withColumn(output, self._probability(array_sum(self._steps())))
 
-    def score_by_round(self, rows: DataFrame, output: str) -> DataFrame:
-        sums = running_sums(self._steps(feature_array(rows, self.features)))
-        return rows.withColumn(output, F.transform(sums, lambda x: sigmoid(self.base_margin + x)))
+    def predict_by_round(self, vectors: DataFrame, output: str) -> DataFrame:
+        by_round = F.transform(running_sums(self._steps()), self._probability)
+        return vectors.withColumn(output, by_round)
 
     def first_rounds(self, rounds: int) -> Self:
         return replace(self, trees=self.trees[:rounds])
@@ -104,12 +104,13 @@ class CanaryModel(Model):
         trees = tuple([Node(*node) for node in tree] for tree in content["trees"])
         return cls(features, content["base_margin"], trees)
 
-    def _steps(self, values: Column) -> Column:
+    def _steps(self) -> Column:
         # Trees with thousands of leaves are too large to be compiled as CASE expressions.
-        return F.arrow_udf(leaf_values_function(self.trees), "array<double>")(values)
+        leaf_values = F.arrow_udf(leaf_values_function(self.trees), "array<double>")
+        return leaf_values(vector_to_array(F.col(VECTOR)))
 
-    def _probability(self, values: Column) -> Column:
-        return sigmoid(self.base_margin + array_sum(self._steps(values)))
+    def _probability(self, summed_steps: Column) -> Column:
+        return sigmoid(self.base_margin + summed_steps)
 
     def _grow_next_tree(
         self, training: TrainingSet, settings: TreeSettings, offered: list[int], depth: int
@@ -123,7 +124,7 @@ class CanaryModel(Model):
         curvature = F.greatest(churn * (1 - churn), F.lit(_MIN_CURVATURE))
         examples = (
             VectorSlicer(inputCol=VECTOR, outputCol="offered", indices=offered)
-            .transform(rows.withColumn(SCORE, self._probability(vector_to_array(F.col(VECTOR)))))
+            .transform(self.predict(rows, SCORE))
             .select(
                 "offered",
                 ((F.col(TARGET) - churn) / curvature).alias("step"),

@@ -1,15 +1,16 @@
 """Fitting, storing and applying models of any kind."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbwatch.execution import small_table
 from ebbwatch.models.base import ConstantModel, Model
 from ebbwatch.models.canary import CanaryModel
 from ebbwatch.models.gradient import GradientModel
 from ebbwatch.models.settings import STANDARD_TREES, TreeSettings
-from ebbwatch.models.training_set import TrainingSet
+from ebbwatch.models.training_set import VECTOR, TrainingSet, feature_vector
 from ebbwatch.operators.sampling import NOISE_PREFIX
 from ebbwatch.sources.store import Store
 
@@ -23,11 +24,20 @@ def fit_model(training: TrainingSet, settings: TreeSettings = STANDARD_TREES) ->
     return _KINDS[settings.learner].fit(training, settings.for_rows(training.size))
 
 
-def with_scores(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """Add one column of churn probabilities per named model, all in one pass."""
+def score_with(
+    rows: DataFrame, models: Mapping[str, Model], kept: Sequence[str], by_round: bool = False
+) -> DataFrame:
+    """The ``kept`` columns and one column of churn probabilities per named model, in one pass.
+
+    Models with the same features, such as an experiment's seeds, share one vector per row.
+    """
+    lists = dict.fromkeys(tuple(model.features) for model in models.values())
+    vectors = {features: f"_vector_{index}" for index, features in enumerate(lists)}
+    rows = rows.select(*kept, *(feature_vector(rows, some).alias(vectors[some]) for some in lists))
     for name, model in models.items():
-        rows = model.score(rows, name)
-    return rows
+        predict = model.predict_by_round if by_round else model.predict
+        rows = predict(rows.withColumn(VECTOR, F.col(vectors[tuple(model.features)])), name)
+    return rows.select(*kept, *models)
 
 
 def importance_table(spark: SparkSession, model: Model) -> DataFrame:

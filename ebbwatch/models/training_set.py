@@ -33,10 +33,10 @@ def model_features(table: DataFrame, rule: DropRule = WITHOUT_PERSONAL_LOANS) ->
     return [name for name in rule.kept(table.columns) if name not in (*KEYS, *LABEL_COLUMNS)]
 
 
-def feature_array(table: DataFrame, features: Sequence[str]) -> Column:
-    """The features as one array of doubles without nulls."""
-    missing = literal(MISSING)
-    return array_of(f"coalesce({number}, {missing})" for number in numbers_sql(table, features))
+def feature_vector(table: DataFrame, features: Sequence[str]) -> Column:
+    """The features as one Spark ML vector."""
+    values = (f"coalesce({number}, {literal(MISSING)})" for number in numbers_sql(table, features))
+    return array_to_vector(array_of(values))
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ class TrainingSet:
         rows = checkpointed(
             with_targets(labelled.where(F.col(LABEL).isNotNull())).select(
                 *KEYS,
-                array_to_vector(feature_array(labelled, features)).alias(VECTOR),
+                feature_vector(labelled, features).alias(VECTOR),
                 is_leaver(include_next_month).cast("double").alias(TARGET),
                 WEIGHT,
             )

@@ -15,15 +15,7 @@ from ebbwatch.functions.sql import array_of, literal, quoted
 from ebbwatch.operators import percentile_batches
 from ebbwatch.operators.cells import COLUMN_INDEX, VALUE, VALUES, explode_values, to_cells
 from ebbwatch.operators.columns import PERCENTILE, missing_from
-from ebbwatch.operators.ranking import (
-    GROUP_ROWS,
-    ROWS_BEFORE,
-    SLICE_ROWS,
-    Order,
-    Ranking,
-    Slicer,
-    slice_count,
-)
+from ebbwatch.operators.ranking import GROUP_ROWS, ROWS_BEFORE, SLICE_ROWS, Order, Ranking, Slicer
 from ebbwatch.schema import CUSTOMER, KEYS, MONTH, POSITION
 
 BINS = 20
@@ -77,8 +69,8 @@ def _sort_keys(snapshots: DataFrame, columns: Sequence[str]) -> list[str]:
 def _bin_starts(rows: DataFrame, column_count: int, bins: int) -> DataFrame:
     """The value and customer at which each bin of each month and column starts."""
     one_cell = F.col(VALUES)[F.pmod(F.xxhash64(*KEYS), F.lit(column_count))]
-    slices = max(slice_count(rows.sparkSession, column_count), _SLICES_PER_BIN * bins)
-    slicer = Slicer.fit(rows.select(CUSTOMER, one_cell.alias(VALUE)), Order(VALUE), slices)
+    typical_cells = rows.select(CUSTOMER, one_cell.alias(VALUE))
+    slicer = Slicer.fit(typical_cells, Order(VALUE), at_least=_SLICES_PER_BIN * bins)
     ranking = Ranking(explode_values(rows), [MONTH, COLUMN_INDEX], slicer)
 
     def holds_a_start(first: Column, last: Column) -> Column:

@@ -193,7 +193,7 @@ def month_sizes(extract: DataFrame) -> DataFrame:
 def customer_spans(extract: DataFrame) -> DataFrame:
     """Per customer: the number of months, the first and the last, and those missing in between."""
     spans = extract.groupBy(CUSTOMER).agg(
-        F.count_distinct(MONTH).alias("n_meses"),
+        F.size(F.collect_set(MONTH)).cast("long").alias("n_meses"),
         F.min(MONTH).alias("primer_mes"),
         F.max(MONTH).alias("ultimo_mes"),
     )

@@ -34,6 +34,8 @@ RUNNING_TOTAL = "running_total"
 
 _MIN_SLICES = 64
 _MAX_SLICES = 4096
+_TASK_ROWS_PER_SLICE = 256
+_PROBES_PER_SLICE = 100
 # A slice's number is its band of values times this, plus its part of a long run of ties.
 _BAND_STEP = 2**20
 
@@ -58,15 +60,6 @@ class Order:
 BEST_FIRST = Order(SCORE, descending=True)
 
 
-def slice_count(spark: SparkSession, copies: int = 1) -> int:
-    """Enough slices to give every task several, even if there is only one group.
-
-    Where each row goes into ``copies`` groups, the groups do part of that. More slices would then
-    only make the totals larger.
-    """
-    return min(max(4 * parallelism(spark) // copies, _MIN_SLICES), _MAX_SLICES)
-
-
 @dataclass(frozen=True)
 class Slicer:
     """Cut points that divide a sort order into slices.
@@ -81,11 +74,13 @@ class Slicer:
     tie_cuts: Sequence[float] = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, order: Order, slices: int | None = None) -> Self:
-        """Take the cut points from a quantile sketch of the rows, or of a fair sample of them."""
-        slices = slices or slice_count(rows.sparkSession)
+    def fit(cls, rows: DataFrame, order: Order, at_least: int = _MIN_SLICES) -> Self:
+        """Estimate cut points from stored rows that are distributed like those to be ranked."""
+        size = rows.count()
+        slices = _slice_count(rows.sparkSession, size, at_least)
+        probe = rows.sample(min(_PROBES_PER_SLICE * slices / max(size, 1), 1.0), seed=0)
         steps = literal_array(step / slices for step in range(1, slices))
-        cuts, tie_cuts = rows.select(
+        cuts, tie_cuts = probe.select(
             F.percentile_approx(order.key(), steps, 4 * slices),
             F.percentile_approx(F.col(order.tie_break).cast("double"), steps, 4 * slices),
         ).first()
@@ -93,8 +88,9 @@ class Slicer:
         return cls(order, cuts or (), crowded, tie_cuts or ())
 
     @classmethod
-    def uniform(cls, draw: str, slices: int) -> Self:
-        """Even cuts for a column of random numbers in [0, 1), which needs no look at the data."""
+    def uniform(cls, customers: DataFrame, draw: str) -> Self:
+        """Even cuts for random numbers in [0, 1), drawn once or more for each stored customer."""
+        slices = _slice_count(customers.sparkSession, customers.count(), _MIN_SLICES)
         return cls(Order(draw), [step / slices for step in range(1, slices)])
 
     def assign(self, rows: DataFrame) -> DataFrame:
@@ -202,6 +198,11 @@ class Ranking:
         return rows.withColumns(numbers)
 
 
+def _slice_count(spark: SparkSession, rows: int, at_least: int) -> int:
+    """Finer slices leave less to sort, as long as a task's totals stay far fewer than its rows."""
+    return max(min(rows // (parallelism(spark) * _TASK_ROWS_PER_SLICE), _MAX_SLICES), at_least)
+
+
 def _bucketize(rows: DataFrame, source: str, target: str, cuts: Iterable[float]) -> DataFrame:
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
     return Bucketizer(splits=splits, inputCol=source, outputCol=target).transform(rows)

@@ -16,7 +16,7 @@ from ebbwatch.functions.numbers import share_of
 from ebbwatch.functions.sql import literal_array
 from ebbwatch.operators.cleaning import snapshots_of
 from ebbwatch.operators.labels import is_leaver, label_keys
-from ebbwatch.operators.ranking import GROUP_ROWS, Ranking, Slicer, slice_count
+from ebbwatch.operators.ranking import GROUP_ROWS, Ranking, Slicer
 from ebbwatch.schema import CUSTOMER, KEYS, LABEL, STAYS
 
 NOISE_PREFIX = "canarito"
@@ -98,15 +98,15 @@ def stratified_splits(
     In every split, the public side gets the rounded share of each stratum. A stratum holds a
     customer once.
     """
-    copies = (
-        spread_out(customers, CUSTOMER)
-        .withColumn(SPLIT, F.explode(literal_array(range(splits))))
-        .withColumn(_DRAW, uniform(seed, "split", SPLIT, CUSTOMER))
-    )
+    customers = spread_out(customers, CUSTOMER)
+    copies = customers.withColumn(SPLIT, F.explode(literal_array(range(splits))))
+    copies = copies.withColumn(_DRAW, uniform(seed, "split", SPLIT, CUSTOMER))
     groups = [*strata, SPLIT]
-    limits = broadcast_if_small(_last_drawn(copies, groups, public_share, F.round, splits))
+    by_draw = Ranking(copies, groups, Slicer.uniform(customers, _DRAW))
+    limits = _last_drawn(by_draw, public_share, F.round).select(*groups, _LAST_DRAWN)
     side = F.when(F.struct(_DRAW, CUSTOMER) <= F.col(_LAST_DRAWN), PUBLIC).otherwise(PRIVATE)
-    return copies.join(limits, groups, "left").select(SPLIT, *customers.columns, side.alias(SIDE))
+    with_limits = copies.join(broadcast_if_small(limits), groups, "left")
+    return with_limits.select(SPLIT, *customers.columns, side.alias(SIDE))
 
 
 def _stays() -> Column:
@@ -123,24 +123,15 @@ def _among_drawn_stayers(
     """Whether a staying customer is one of the drawn."""
     stayers = checkpointed(labelled.where(_stays()).select(LABEL, CUSTOMER).distinct())
     draw = _customer_draw(seed)
-    limit = _last_drawn(stayers.withColumn(_DRAW, draw), [LABEL], share, rounding).first()
+    by_draw = Ranking(stayers.withColumn(_DRAW, draw), [LABEL], Slicer.uniform(stayers, _DRAW))
+    limit = _last_drawn(by_draw, share, rounding).first()
     if limit is None:
         return F.lit(False)
     last_draw, last_customer = limit[_LAST_DRAWN]
     return (draw < last_draw) | ((draw == last_draw) & (F.col(CUSTOMER) <= last_customer))
 
 
-def _last_drawn(
-    rows: DataFrame,
-    groups: Sequence[str],
-    share: float,
-    rounding: Callable[[Column], Column],
-    copies: int = 1,
-) -> DataFrame:
+def _last_drawn(by_draw: Ranking, share: float, rounding: Callable[[Column], Column]) -> DataFrame:
     """Per group, the highest (draw, customer) within its share; no row if that share is empty."""
     last_position = rounding(share_of(F.col(GROUP_ROWS), share)).cast("long") - 1
-    return (
-        Ranking(rows, groups, Slicer.uniform(_DRAW, slice_count(rows.sparkSession, copies)))
-        .at(F.array(last_position))
-        .select(*groups, F.struct(_DRAW, CUSTOMER).alias(_LAST_DRAWN))
-    )
+    return by_draw.at(F.array(last_position)).withColumn(_LAST_DRAWN, F.struct(_DRAW, CUSTOMER))

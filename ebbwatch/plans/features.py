@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.execution import checkpointed
 from ebbwatch.operators import cleaning, columns, history, percentiles, row_features
-from ebbwatch.schema import KEYS, MONTH, TEXT_NUMBER_COLUMNS
+from ebbwatch.schema import KEYS, TEXT_NUMBER_COLUMNS
 from ebbwatch.sources.store import Store
 from ebbwatch.sources.tables import read_snapshots
 
@@ -121,7 +121,7 @@ def broken_month_repair(
     """
     store = Store.open(spark, output_dir, "repaired")
     repaired = cleaning.repair_months(read_snapshots(spark, data_dir), FAULTY_COLUMN_MONTHS)
-    store.write_table("repaired", _REPAIR_CHOICES[keep].apply(repaired).sortWithinPartitions(MONTH))
+    store.write_snapshots("repaired", _REPAIR_CHOICES[keep].apply(repaired))
     source = store.read("repaired") if keep == "corrected" else repaired
     return source.select(*KEYS, *(name + columns.CORRECTED for name in FAULTY_COLUMN_MONTHS))
 

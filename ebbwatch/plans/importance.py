@@ -47,7 +47,7 @@ def importance_pruning(
         experiment, seed = chosen
         dropped = weak.where((F.col(EXPERIMENT) == experiment) & (F.col(SEED) == seed))
         store = Store.open(spark, output_dir, "pruned")
-        store.write_table("pruned_snapshots", importance.without_features(snapshots, dropped))
+        store.write_snapshots("pruned_snapshots", importance.without_features(snapshots, dropped))
     is_column = F.array_contains(literal_array(snapshots.columns), F.col(FEATURE))
     return weak.withColumn("en_tabla", is_column)
 

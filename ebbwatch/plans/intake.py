@@ -64,7 +64,7 @@ def score_files_ingest(
 def store_working_snapshots(snapshots: DataFrame, store: Store) -> None:
     """Keep the snapshots of the sound months as a named table and, apart from it, as files."""
     working = snapshots.where(~F.col(MONTH).isin(*FAULTY_MONTHS))
-    store.write_table(WORKING_TABLE, working.sortWithinPartitions(MONTH))
+    store.write_snapshots(WORKING_TABLE, working)
     store.write_table(WORKING_EXPORT, catalog.publish(store, WORKING_TABLE, WORKING_TABLE))
 
 

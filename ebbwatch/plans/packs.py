@@ -8,7 +8,7 @@ from ebbwatch.execution import small_table
 from ebbwatch.operators import banking_packs
 from ebbwatch.operators.packs import pack_features, run_packs
 from ebbwatch.operators.profiling import fill_summary
-from ebbwatch.schema import FEATURE, MONTH
+from ebbwatch.schema import FEATURE
 from ebbwatch.sources.store import Store
 from ebbwatch.sources.tables import read_snapshots
 
@@ -22,7 +22,7 @@ def domain_packs_run(
     """
     store = Store.open(spark, output_dir, "enriched")
     enriched, outcomes = run_packs(read_snapshots(spark, data_dir), banking_packs.ALL_PACKS)
-    store.write_table("enriched", enriched.sortWithinPartitions(MONTH))
+    store.write_snapshots("enriched", enriched)
     store.write_document("pack_report", {"packs": [asdict(outcome) for outcome in outcomes]})
     pack_of = {name: outcome.pack for outcome in outcomes for name in outcome.added}
     packs = small_table(spark, pack_of.items(), f"{FEATURE} string, pack string")

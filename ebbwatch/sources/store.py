@@ -18,7 +18,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ebbwatch.schema import KEYS
+from ebbwatch.schema import KEYS, MONTH
 from ebbwatch.session import shared_folder
 from ebbwatch.sources import files
 
@@ -137,6 +137,13 @@ class Store:
         options = _WIDE_TABLE_OPTIONS if len(rows.columns) > _WIDE_TABLE_COLUMNS else {}
         self._write(name, rows, "parquet", partition_by, options, {}, **metadata)
 
+    def write_snapshots(self, name: str, rows: DataFrame, **metadata: Any) -> None:
+        """Store customer-months with each file in month order, so that readers can skip months.
+
+        Unlike a folder per month, that takes neither a shuffle nor a file per task and month.
+        """
+        self.write_table(name, rows.sortWithinPartitions(MONTH), **metadata)
+
     def write_csv(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), header: bool = True
     ) -> None:

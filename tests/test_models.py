@@ -49,8 +49,9 @@ def test_a_model_can_be_saved_and_cut_back(rows, training, bank, store, settings
         "cut": learning.load_model(store, "cut"),
         "shorter": learning.fit_model(training, replace(settings, rounds=2)),
     }
-    scored = model.score_by_round(learning.with_scores(rows[1], models), "rounds")
-    found = scored.select("numero_de_cliente", "rounds", *models).collect()
+    kept = ["numero_de_cliente"]
+    by_round = learning.score_with(rows[1], {"rounds": model}, kept, by_round=True)
+    found = learning.score_with(rows[1], models, kept).join(by_round, kept).collect()
 
     assert bank.auc(found, 202107) > GOOD_AUC
     for row in found:
