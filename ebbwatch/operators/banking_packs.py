@@ -61,7 +61,7 @@ def event_pack(events: Mapping[str, int]) -> Pack:
     def define(inputs: Inputs) -> dict[str, Column]:
         return {name: flag(inputs.column(MONTH) >= month) for name, month in months.items()}
 
-    return Pack("event_dummies", define)
+    return Pack("event_dummies", define, row_wise=True)
 
 
 def _identifier(name: str) -> str:
@@ -265,12 +265,12 @@ def _abandonment_signals(inputs: Inputs) -> dict[str, Column]:
     }
 
 
-DIGITAL_FX_SHARES = Pack("digital_fx_shares", _digital_fx_shares)
+DIGITAL_FX_SHARES = Pack("digital_fx_shares", _digital_fx_shares, row_wise=True)
 ROLLING_VOLATILITY = volatility_pack(
     ("mpasivos_margen", "mcaja_ahorro", "mcuentas_saldo", "ctarjeta_debito")
 )
 EVENT_DUMMIES = event_pack(ECONOMIC_EVENTS)
-CARD_ACTIVITY_COUNTS = Pack("card_activity_counts", _card_activity_counts)
+CARD_ACTIVITY_COUNTS = Pack("card_activity_counts", _card_activity_counts, row_wise=True)
 PROFITABILITY_TREND = Pack("profitability_trend", _profitability_trend)
 ENGAGEMENT_ACTIVITY = Pack("engagement_activity", _engagement_activity)
 PRODUCT_PORTFOLIO = Pack("product_portfolio", _product_portfolio)

@@ -10,7 +10,7 @@ from ebbwatch.functions.numbers import as_number, parse_number_sql
 from ebbwatch.functions.sql import quoted
 from ebbwatch.functions.windows import customer_timeline, first_per_key
 from ebbwatch.operators.columns import CORRECTED, add_missing
-from ebbwatch.schema import KEYS, MONTH, TEXT_NUMBER_COLUMNS
+from ebbwatch.schema import CUSTOMER, KEYS, MONTH, TEXT_NUMBER_COLUMNS
 
 
 def drop_copies(snapshots: DataFrame) -> DataFrame:
@@ -18,6 +18,16 @@ def drop_copies(snapshots: DataFrame) -> DataFrame:
     return first_per_key(snapshots, KEYS, [MONTH])
 
 
+def customer_histories(extract: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Like ``drop_copies`` for a few columns, but ready for customer windows without a new shuffle.
+
+    Copies merge before the shuffle, and a customer's set holds one row per month at most.
+    """
+    fields = [MONTH, *(name for name in columns if name not in KEYS)]
+    rows = F.expr(f"collect_set(struct({', '.join(map(quoted, fields))}))")
+    return extract.groupBy(CUSTOMER).agg(rows.alias("rows")).select(CUSTOMER, F.inline("rows"))
+
+
 def snapshots_of(
     keys: DataFrame, extract: DataFrame, months: Sequence[int] | None = None
 ) -> DataFrame:

@@ -76,6 +76,12 @@ def history_features(
     return [HistoryFeature(column, kind, reach) for column in columns for kind, reach in kinds]
 
 
+def inputs_of(features: Sequence[HistoryFeature]) -> list[str]:
+    """The columns that the features read, besides the keys."""
+    axis = [TENURE] if any(feature.kind == "slope" for feature in features) else []
+    return list(dict.fromkeys([*axis, *(feature.column for feature in features)]))
+
+
 def with_history(
     snapshots: DataFrame,
     features: Sequence[HistoryFeature],

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import parse_number_sql
 from ebbwatch.functions.sql import quoted
+from ebbwatch.operators.cleaning import customer_histories, drop_copies
 from ebbwatch.operators.columns import add_missing, missing_from
 from ebbwatch.schema import KEYS
 
@@ -22,11 +24,11 @@ FAILED = "failed"
 
 
 class Inputs:
-    """Hands a pack the columns that it asks for, and notes which of them the table lacks."""
+    """Hands a pack the columns that it asks for, and notes their names."""
 
     def __init__(self, table: DataFrame) -> None:
         self.table = table
-        self.missing: set[str] = set()
+        self.used: set[str] = set()
         self._types = {name.lower(): kind for name, kind in table.dtypes}
 
     def column(self, name: str) -> Column:
@@ -38,19 +40,22 @@ class Inputs:
         return F.expr(" + ".join(f"coalesce({self._sql(name)}, 0L)" for name in names))
 
     def _sql(self, name: str) -> str:
-        kind = self._types.get(name.lower())
-        if kind is None:
-            self.missing.add(name)
-        return parse_number_sql(quoted(name)) if kind == "string" else quoted(name)
+        self.used.add(name)
+        is_text = self._types.get(name.lower()) == "string"
+        return parse_number_sql(quoted(name)) if is_text else quoted(name)
 
 
 @dataclass(frozen=True)
 class Pack:
-    """Features by name, defined on the table and on the features of the packs in ``needs``."""
+    """Features by name, defined on the table and on the features of the packs in ``needs``.
+
+    ``row_wise`` says that neither it nor those packs use a customer's other rows.
+    """
 
     name: str
     define: Callable[[Inputs], dict[str, Column]]
     needs: tuple["Pack", ...] = ()
+    row_wise: bool = False
 
 
 @dataclass(frozen=True)
@@ -60,6 +65,7 @@ class PackOutcome:
     pack: str
     status: str
     added: Sequence[str] = ()
+    inputs: Sequence[str] = ()
     problem: str | None = None
 
 
@@ -70,28 +76,48 @@ def run_packs(table: DataFrame, packs: Iterable[Pack]) -> tuple[DataFrame, list[
     compiled is reported, and stops only the packs that use its features. Independent packs go into
     one projection, so that they share a single pass over each customer's rows.
     """
+    projections, outcomes = _compile_in_order(table, packs)
+    return reduce(add_missing, projections, table), outcomes
+
+
+def pack_features(extract: DataFrame, pack: Pack) -> DataFrame:
+    """The keys and one pack's features, once per customer-month and with a single shuffle.
+
+    Raises ``ValueError`` if the pack cannot run.
+    """
+    projections, outcomes = _compile_in_order(extract, [pack])
+    if problems := [f"{each.pack}: {each.problem}" for each in outcomes if each.problem]:
+        raise ValueError("; ".join(problems))
+
+    def features_of(rows: DataFrame) -> DataFrame:
+        return reduce(add_missing, projections, rows).select(*KEYS, *outcomes[-1].added)
+
+    if pack.row_wise:
+        return drop_copies(features_of(extract))
+    used = {name.lower() for outcome in outcomes for name in outcome.inputs}
+    inputs = (name for name in extract.columns if name.lower() in used)
+    return features_of(customer_histories(extract, inputs))
+
+
+def _compile_in_order(
+    table: DataFrame, packs: Iterable[Pack]
+) -> tuple[list[dict[str, Column]], list[PackOutcome]]:
+    """The columns to add, one set per level of dependency, and what became of each pack."""
     order = TopologicalSorter(_with_needed(packs))
     order.prepare()
-    outcomes = []
+    projections, outcomes = [], []
     while ready := order.get_ready():
-        columns = {}
+        if projections:
+            table = add_missing(table, projections[-1])
+        projections.append({})
         for pack in ready:
             features, outcome = _compile(table, pack)
-            columns.update(features)
+            projections[-1].update(features)
             outcomes.append(outcome)
             if outcome.problem:
                 logger.warning("Pack %s %s: %s", pack.name, outcome.status, outcome.problem)
-        table = add_missing(table, columns)
         order.done(*ready)
-    return table, outcomes
-
-
-def pack_features(table: DataFrame, pack: Pack) -> DataFrame:
-    """The keys and the features that one pack adds. Raises ``ValueError`` if it cannot run."""
-    enriched, outcomes = run_packs(table, [pack])
-    if problems := [f"{each.pack}: {each.problem}" for each in outcomes if each.problem]:
-        raise ValueError("; ".join(problems))
-    return enriched.select(*KEYS, *outcomes[-1].added)
+    return projections, outcomes
 
 
 def _with_needed(packs: Iterable[Pack]) -> dict[Pack, tuple[Pack, ...]]:
@@ -108,11 +134,10 @@ def _compile(table: DataFrame, pack: Pack) -> tuple[dict[str, Column], PackOutco
         new = {name: features[name] for name in missing_from(table, features)}
         if not new:
             return {}, PackOutcome(pack.name, PRESENT)
-        if inputs.missing:
-            problem = f"lacks {', '.join(sorted(inputs.missing))}"
-            return {}, PackOutcome(pack.name, SKIPPED, problem=problem)
+        if missing := missing_from(table, sorted(inputs.used)):
+            return {}, PackOutcome(pack.name, SKIPPED, problem=f"lacks {', '.join(missing)}")
         # Asking for the columns has Spark analyse the expressions, without running them.
         added = table.select(*(column.alias(name) for name, column in new.items())).columns
     except Exception as error:
         return {}, PackOutcome(pack.name, FAILED, problem=f"{type(error).__name__}: {error}")
-    return new, PackOutcome(pack.name, ADDED, added)
+    return new, PackOutcome(pack.name, ADDED, added, sorted(inputs.used))

@@ -75,7 +75,10 @@ class Slicer:
 
     @classmethod
     def fit(cls, rows: DataFrame, order: Order, at_least: int = _MIN_SLICES) -> Self:
-        """Estimate cut points from stored rows that are distributed like those to be ranked."""
+        """Estimate cut points from stored rows that are distributed like those to be ranked.
+
+        As in Spark's range partitioning, a probe of them is enough: all rows get ranked either way.
+        """
         size = rows.count()
         slices = _slice_count(rows.sparkSession, size, at_least)
         probe = rows.sample(min(_PROBES_PER_SLICE * slices / max(size, 1), 1.0), seed=0)
@@ -183,8 +186,8 @@ class Ranking:
         return self._with_offsets(slices).withColumn(POSITION, position)
 
     def _with_offsets(self, slices: DataFrame) -> DataFrame:
-        # Every row has its slice; the join is outer so that the rows are never the broadcast side.
-        return self._sliced.join(slices, self._slice_keys, "left")
+        # The window that follows needs the same shuffle, and its own sort is the only one.
+        return self._sliced.join(slices.hint("shuffle_hash"), self._slice_keys)
 
     def _number(self, rows: DataFrame) -> DataFrame:
         through = (

@@ -9,7 +9,7 @@ from ebbwatch.execution import checkpointed
 from ebbwatch.operators import cleaning, columns, history, percentiles, row_features
 from ebbwatch.schema import KEYS, TEXT_NUMBER_COLUMNS
 from ebbwatch.sources.store import Store
-from ebbwatch.sources.tables import read_snapshots
+from ebbwatch.sources.tables import read_extract, read_snapshots
 
 # The variables whose history is watched most closely.
 WATCHED = (
@@ -36,22 +36,22 @@ _REPAIR_CHOICES = {
 
 def row_basics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar month, quarterly transactions corrected for short tenure, and salary per age."""
-    return _added_by(row_features.with_basics, spark, data_dir)
+    return _row_wise(row_features.with_basics, spark, data_dir)
 
 
 def product_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of products and services in use in each of eight groups."""
-    return _added_by(row_features.with_product_counts, spark, data_dir)
+    return _row_wise(row_features.with_product_counts, spark, data_dir)
 
 
 def income_expense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly income, expenses and their ratio."""
-    return _added_by(row_features.with_income_expense, spark, data_dir)
+    return _row_wise(row_features.with_income_expense, spark, data_dir)
 
 
 def amount_count_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean amount per transaction or product, for every amount that has a matching count."""
-    return _added_by(row_features.with_amount_ratios, spark, data_dir)
+    return _row_wise(row_features.with_amount_ratios, spark, data_dir)
 
 
 def per_age_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def per_age_features(spark: SparkSession, data_dir: str) -> DataFrame:
         amounts = [name for name in snapshots.columns if columns.family(name) == "m"]
         return row_features.with_per_age(snapshots, amounts)
 
-    return _added_by(add, spark, data_dir)
+    return _row_wise(add, spark, data_dir)
 
 
 def lags_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,18 +83,16 @@ def rolling_max_min_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lifetime_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest and lowest of the watched values in the customer's whole history."""
-    return _added_by(lambda rows: history.with_lifetime_extremes(rows, WATCHED), spark, data_dir)
+    rows = cleaning.customer_histories(read_extract(spark, data_dir), WATCHED)
+    return _keys_and_added(rows, history.with_lifetime_extremes(rows, WATCHED))
 
 
 def percentile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every amount as one of twenty equally filled bins of its month."""
-
-    def add(snapshots: DataFrame) -> DataFrame:
-        amounts = columns.money_columns(snapshots)
-        stored = checkpointed(snapshots.select(*KEYS, *amounts))
-        return percentiles.with_percentile_bins(stored, amounts)
-
-    return _added_by(add, spark, data_dir)
+    snapshots = read_snapshots(spark, data_dir)
+    amounts = columns.money_columns(snapshots)
+    rows = checkpointed(snapshots.select(*KEYS, *amounts))
+    return _keys_and_added(rows, percentiles.with_percentile_bins(rows, amounts))
 
 
 def percent_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,12 +127,17 @@ def broken_month_repair(
 def _history(
     spark: SparkSession, data_dir: str, features: Sequence[history.HistoryFeature]
 ) -> DataFrame:
-    return _added_by(lambda snapshots: history.with_history(snapshots, features), spark, data_dir)
+    rows = cleaning.customer_histories(read_extract(spark, data_dir), history.inputs_of(features))
+    return _keys_and_added(rows, history.with_history(rows, features))
 
 
-def _added_by(
+def _row_wise(
     step: Callable[[DataFrame], DataFrame], spark: SparkSession, data_dir: str
 ) -> DataFrame:
-    """The keys and the columns that the step adds to the snapshots."""
-    snapshots = read_snapshots(spark, data_dir)
-    return step(snapshots).drop(*(name for name in snapshots.columns if name not in KEYS))
+    """Apply the step before dropping copies, so that only its results are shuffled."""
+    extract = read_extract(spark, data_dir)
+    return cleaning.drop_copies(_keys_and_added(extract, step(extract)))
+
+
+def _keys_and_added(before: DataFrame, after: DataFrame) -> DataFrame:
+    return after.select(*KEYS, *columns.missing_from(before, after.columns))

@@ -10,14 +10,14 @@ from ebbwatch.operators.cleaning import coerce_text_numbers
 from ebbwatch.operators.labels import label_keys, labelled_rows
 from ebbwatch.operators.sampling import survives_thinning
 from ebbwatch.schema import MONTH
-from ebbwatch.sources.tables import SNAPSHOTS, read_table
+from ebbwatch.sources.tables import read_extract
 
 
 def model_rows(
     spark: SparkSession, data_dir: str, months: Sequence[int], keep: Column | None = None
 ) -> DataFrame:
     """Labelled snapshots of some months, with text turned into numbers."""
-    return coerce_text_numbers(labelled_rows(read_table(spark, data_dir, SNAPSHOTS), months, keep))
+    return coerce_text_numbers(labelled_rows(read_extract(spark, data_dir), months, keep))
 
 
 def train_and_test_rows(
@@ -32,4 +32,4 @@ def train_and_test_rows(
 
 def chosen_keys(spark: SparkSession, data_dir: str, keep: Column) -> DataFrame:
     """The keys and labels that satisfy ``keep``, ready to be joined to a table of features."""
-    return broadcast_if_small(label_keys(read_table(spark, data_dir, SNAPSHOTS)).where(keep))
+    return broadcast_if_small(label_keys(read_extract(spark, data_dir)).where(keep))

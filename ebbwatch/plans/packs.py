@@ -10,7 +10,7 @@ from ebbwatch.operators.packs import pack_features, run_packs
 from ebbwatch.operators.profiling import fill_summary
 from ebbwatch.schema import FEATURE
 from ebbwatch.sources.store import Store
-from ebbwatch.sources.tables import read_snapshots
+from ebbwatch.sources.tables import read_extract, read_snapshots
 
 
 def domain_packs_run(
@@ -31,59 +31,59 @@ def domain_packs_run(
 
 def digital_fx_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of digital transactions, and the share of savings held in dollars."""
-    return pack_features(read_snapshots(spark, data_dir), banking_packs.DIGITAL_FX_SHARES)
+    return pack_features(read_extract(spark, data_dir), banking_packs.DIGITAL_FX_SHARES)
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much balances moved over the last six snapshots."""
-    return pack_features(read_snapshots(spark, data_dir), banking_packs.ROLLING_VOLATILITY)
+    return pack_features(read_extract(spark, data_dir), banking_packs.ROLLING_VOLATILITY)
 
 
 def event_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of thirteen economic events, whether the snapshot is from its month or later."""
-    return pack_features(read_snapshots(spark, data_dir), banking_packs.EVENT_DUMMIES)
+    return pack_features(read_extract(spark, data_dir), banking_packs.EVENT_DUMMIES)
 
 
 def card_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many fields of each credit card brand are above 0."""
-    return pack_features(read_snapshots(spark, data_dir), banking_packs.CARD_ACTIVITY_COUNTS)
+    return pack_features(read_extract(spark, data_dir), banking_packs.CARD_ACTIVITY_COUNTS)
 
 
 def profitability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signs of falling profitability: change, ratio to the past, slope and recent falls."""
-    return pack_features(read_snapshots(spark, data_dir), banking_packs.PROFITABILITY_TREND)
+    return pack_features(read_extract(spark, data_dir), banking_packs.PROFITABILITY_TREND)
 
 
 def engagement_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Voluntary transactions, their digital share and their change over a month and a quarter."""
-    return pack_features(read_snapshots(spark, data_dir), banking_packs.ENGAGEMENT_ACTIVITY)
+    return pack_features(read_extract(spark, data_dir), banking_packs.ENGAGEMENT_ACTIVITY)
 
 
 def product_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of credit, savings and anchor products, and whether products are being shed."""
-    return pack_features(read_snapshots(spark, data_dir), banking_packs.PRODUCT_PORTFOLIO)
+    return pack_features(read_extract(spark, data_dir), banking_packs.PRODUCT_PORTFOLIO)
 
 
 def credit_card_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Limit, use, repayment, arrears and closing of the two credit cards together."""
-    return pack_features(read_snapshots(spark, data_dir), banking_packs.CREDIT_CARD_HEALTH)
+    return pack_features(read_extract(spark, data_dir), banking_packs.CREDIT_CARD_HEALTH)
 
 
 def fund_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signs of money leaving: balance, net transfers, withdrawals and runs of falling balance."""
-    return pack_features(read_snapshots(spark, data_dir), banking_packs.FUND_FLOWS)
+    return pack_features(read_extract(spark, data_dir), banking_packs.FUND_FLOWS)
 
 
 def vip_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes of VIP status, and fees against discounts and premium services."""
-    return pack_features(read_snapshots(spark, data_dir), banking_packs.VIP_SATISFACTION)
+    return pack_features(read_extract(spark, data_dir), banking_packs.VIP_SATISFACTION)
 
 
 def payroll_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary deposits and direct debits, the ties that keep a customer, and their loss."""
-    return pack_features(read_snapshots(spark, data_dir), banking_packs.PAYROLL_STABILITY)
+    return pack_features(read_extract(spark, data_dir), banking_packs.PAYROLL_STABILITY)
 
 
 def abandonment_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The other packs' warning signs as one weighted score and three alarms."""
-    return pack_features(read_snapshots(spark, data_dir), banking_packs.ABANDONMENT_SIGNALS)
+    return pack_features(read_extract(spark, data_dir), banking_packs.ABANDONMENT_SIGNALS)

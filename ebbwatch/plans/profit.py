@@ -14,7 +14,7 @@ from ebbwatch.operators.sampling import SIDE
 from ebbwatch.operators.split_gains import MODE, gains_in_long_form, split_gains
 from ebbwatch.schema import CUSTOMER, EXPERIMENT, MONTH, POSITION, SCORE, SEED
 from ebbwatch.sources.store import Store
-from ebbwatch.sources.tables import SEED_SCORES, SNAPSHOTS, TEST_SCORES, read_scores, read_table
+from ebbwatch.sources.tables import SEED_SCORES, TEST_SCORES, read_extract, read_scores
 
 CAMPAIGN_SIZES = (10, 100, 1000, 10000)
 CHARTED_POSITIONS = (4000, 19999)
@@ -115,7 +115,7 @@ def _charted_curves(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def _scored_by_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = with_seed_mean(read_scores(spark, data_dir, SEED_SCORES), _BACKTEST)
-    return gain.with_outcomes(scores, read_table(spark, data_dir, SNAPSHOTS), TEST_MONTHS)
+    return gain.with_outcomes(scores, read_extract(spark, data_dir), TEST_MONTHS)
 
 
 def _scored(
@@ -125,4 +125,4 @@ def _scored(
     months: Sequence[int] = TEST_MONTHS,
 ) -> DataFrame:
     scores = read_scores(spark, data_dir, table)
-    return gain.with_outcomes(scores, read_table(spark, data_dir, SNAPSHOTS), months)
+    return gain.with_outcomes(scores, read_extract(spark, data_dir), months)

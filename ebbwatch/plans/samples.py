@@ -11,7 +11,7 @@ from ebbwatch.operators.cleaning import coerce_text_numbers
 from ebbwatch.operators.columns import WITHOUT_PERSONAL_LOANS
 from ebbwatch.schema import KEYS, LABEL, MONTH, TEXT_NUMBER_COLUMNS
 from ebbwatch.sources.store import Store
-from ebbwatch.sources.tables import SNAPSHOTS, TRAINING_PLANS, read_snapshots, read_table
+from ebbwatch.sources.tables import TRAINING_PLANS, read_extract, read_snapshots, read_table
 
 SET = "conjunto"
 
@@ -37,7 +37,7 @@ def training_sets_build(
     which_set = F.coalesce(
         *(F.when(F.col(MONTH).isin(*some), name) for name, some in months.items())
     )
-    keys = labels.label_keys(read_table(spark, data_dir, SNAPSHOTS), all_months)
+    keys = labels.label_keys(read_extract(spark, data_dir), all_months)
     keys = keys.withColumn(SET, which_set)
     is_train = F.col(SET) == "train"
     kept = keys.where(~is_train | sampling.survives_exact_thinning(keys.where(is_train)))
@@ -64,7 +64,7 @@ def customer_undersample(
     """
     store = Store.open(spark, output_dir, "undersample")
     sample = sampling.undersample_customers(
-        read_table(spark, data_dir, SNAPSHOTS), campaign.TUNING_MONTHS
+        read_extract(spark, data_dir), campaign.TUNING_MONTHS
     )
     store.write_table("undersample", sampling.shuffled(sample))
     return store.read("undersample").select(*KEYS, LABEL, sampling.DRAWN)
@@ -72,19 +72,19 @@ def customer_undersample(
 
 def bernoulli_subsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every leaver's row, and the staying rows of customers drawn with a chance of a tenth."""
-    keys = labels.label_keys(read_table(spark, data_dir, SNAPSHOTS), campaign.TRAIN_MONTHS)
+    keys = labels.label_keys(read_extract(spark, data_dir), campaign.TRAIN_MONTHS)
     return keys.where(sampling.survives_thinning())
 
 
 def public_private_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty splits of the last test month into 30% public and 70% private, class by class."""
-    keys = labels.label_keys(read_table(spark, data_dir, SNAPSHOTS), [campaign.LAST_TEST_MONTH])
+    keys = labels.label_keys(read_extract(spark, data_dir), [campaign.LAST_TEST_MONTH])
     return sampling.stratified_splits(keys.drop(MONTH), [LABEL])
 
 
 def training_plan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each plan's training set, and ``fuga`` if it needs labels not known in time."""
-    keys = labels.label_keys(read_table(spark, data_dir, SNAPSHOTS))
+    keys = labels.label_keys(read_extract(spark, data_dir))
     plan_months = read_table(spark, data_dir, TRAINING_PLANS).withColumn(
         MONTH, F.explode_outer(F.array_distinct(F.array_compact("meses_train")))
     )

@@ -43,11 +43,16 @@ def table_signature(spark: SparkSession, data_dir: str, name: str) -> str:
     return files.signature(spark, _locate(spark, data_dir, name))
 
 
+def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main extract as it is, copies included."""
+    return read_table(spark, data_dir, SNAPSHOTS)
+
+
 def read_snapshots(
     spark: SparkSession, data_dir: str, months: Iterable[int] | None = None
 ) -> DataFrame:
     """The main extract with one row per customer and month, optionally of some months only."""
-    snapshots = read_table(spark, data_dir, SNAPSHOTS)
+    snapshots = read_extract(spark, data_dir)
     if months is not None:
         snapshots = snapshots.where(F.col(MONTH).isin(*months))
     return drop_copies(snapshots)

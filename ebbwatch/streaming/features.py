@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.windows import customer_timeline, last_rows
-from ebbwatch.operators.cleaning import drop_copies
+from ebbwatch.operators.cleaning import customer_histories
 from ebbwatch.operators.history import ROLLING_REACH, history_features, with_history
 from ebbwatch.schema import CUSTOMER, KEYS, MONTH, SNAPSHOT_SCHEMA
 from ebbwatch.sources.keyed_table import KeyedTable
@@ -48,7 +48,7 @@ def _newest_features(snapshots: DataFrame) -> DataFrame:
     is_newest = F.lead(MONTH).over(customer_timeline()).isNull()
     names = (feature.name for feature in FEATURES)
     return (
-        with_history(drop_copies(snapshots), FEATURES)
+        with_history(customer_histories(snapshots, VARIABLES), FEATURES)
         .withColumns({_RECENT: recent, "is_newest": is_newest})
         .where("is_newest")
         .select(*KEYS, F.size(_RECENT).alias("n_filas"), *names, _RECENT)

@@ -16,7 +16,8 @@ from ebbwatch.operators.packs import Pack, pack_features, run_packs
 from ebbwatch.operators.percentiles import with_percentile_bins
 from ebbwatch.operators.recipes import FeatureRecipe
 from ebbwatch.plans import feature_tables
-from ebbwatch.plans.features import broken_month_repair, lags_deltas
+from ebbwatch.plans.features import broken_month_repair, lags_deltas, product_group_counts
+from ebbwatch.plans.packs import abandonment_signals
 from ebbwatch.schema import CUSTOMER, MONTH
 from ebbwatch.sources import catalog
 from ebbwatch.sources.store import Store
@@ -101,11 +102,13 @@ def test_the_repaired_table_has_originals_or_corrections(spark, store, sample_da
     assert len(names) == 154 and [name for name in names if "ctrx_quarter" in name] == [column]
 
 
-def test_a_feature_job_reads_only_its_columns_and_sorts_each_history_once(spark, bank, capsys):
-    lags_deltas(spark, bank.path).explain("formatted")
+@pytest.mark.parametrize("job", [lags_deltas, abandonment_signals, product_group_counts])
+def test_a_feature_job_reads_only_its_columns_and_shuffles_once(spark, bank, capsys, job):
+    job(spark, bank.path).explain("formatted")
     plan = capsys.readouterr().out
-    assert "mpayroll" not in plan and "Python" not in plan
-    assert plan.count("hashpartitioning(") == 2 and "row_number(), 1, Partial" in plan
+    assert "mactivos_margen" not in plan and "Python" not in plan
+    assert plan.count("hashpartitioning(") == 1
+    assert "partial_collect_set" in plan or "row_number(), 1, Partial" in plan
 
 
 def test_packs_that_cannot_run_do_not_stop_the_others(panel):
