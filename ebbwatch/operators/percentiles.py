@@ -14,6 +14,7 @@ from ebbwatch.functions.numbers import numbers_sql
 from ebbwatch.functions.sql import array_of, literal, quoted
 from ebbwatch.operators import percentile_batches
 from ebbwatch.operators.cells import COLUMN_INDEX, VALUE, VALUES, explode_values, to_cells
+from ebbwatch.operators.cleaning import drop_copies
 from ebbwatch.operators.columns import PERCENTILE, missing_from
 from ebbwatch.operators.ranking import GROUP_ROWS, ROWS_BEFORE, SLICE_ROWS, Order, Ranking, Slicer
 from ebbwatch.schema import CUSTOMER, KEYS, MONTH, POSITION
@@ -36,16 +37,16 @@ def with_percentile_bins(
     names = missing_from(snapshots, (name + PERCENTILE for name in columns))
     if not names:
         return snapshots
-    keys = _sort_keys(snapshots, [name.removesuffix(PERCENTILE) for name in names])
-    rows = snapshots.withColumn(VALUES, array_of(keys))
-    # One row per month, column and bin, however many customers there are.
-    starts = _bin_starts(checkpointed(rows.select(*KEYS, VALUES)), len(names), bins).toArrow()
-    # A search in SQL arrays runs interpreted, which for many columns is a hundred times slower.
-    find_bins = F.arrow_udf(percentile_batches.bins_function(starts, len(names)), "array<int>")
-    return rows.withColumn("_bins", find_bins(MONTH, CUSTOMER, VALUES)).selectExpr(
-        *map(quoted, snapshots.columns),
-        *(f"_bins[{index}] AS {quoted(name)}" for index, name in enumerate(names)),
-    )
+    rows = _with_values(snapshots, [name.removesuffix(PERCENTILE) for name in names])
+    return _values_to_bins(rows, checkpointed(rows.select(*KEYS, VALUES)), names, bins)
+
+
+def monthly_percentile_bins(
+    extract: DataFrame, columns: Sequence[str], bins: int = BINS
+) -> DataFrame:
+    """Just the keys and the bins, from one pass over an extract that may hold copies."""
+    stored = checkpointed(drop_copies(_with_values(extract, columns).select(*KEYS, VALUES)))
+    return _values_to_bins(stored, stored, [name + PERCENTILE for name in columns], bins)
 
 
 def monthly_percent_ranks(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -66,6 +67,25 @@ def _sort_keys(snapshots: DataFrame, columns: Sequence[str]) -> list[str]:
     return [f"coalesce({number}, {after_all})" for number in numbers_sql(snapshots, columns)]
 
 
+def _with_values(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return snapshots.withColumn(VALUES, array_of(_sort_keys(snapshots, columns)))
+
+
+def _values_to_bins(
+    rows: DataFrame, stored: DataFrame, names: Sequence[str], bins: int
+) -> DataFrame:
+    """Replace the rows' ``values`` by one named bin each. ``stored`` holds the same values."""
+    # One row per month, column and bin, however many customers there are.
+    starts = _bin_starts(stored, len(names), bins).toArrow()
+    # A search in SQL arrays runs interpreted, and was the slowest step of all.
+    find_bins = F.arrow_udf(percentile_batches.bins_function(starts, len(names)), "array<int>")
+    return (
+        rows.withColumn(VALUES, find_bins(MONTH, CUSTOMER, VALUES))
+        .selectExpr("*", *(f"{quoted(VALUES)}[{i}] AS {quoted(n)}" for i, n in enumerate(names)))
+        .drop(VALUES)
+    )
+
+
 def _bin_starts(rows: DataFrame, column_count: int, bins: int) -> DataFrame:
     """The value and customer at which each bin of each month and column starts."""
     one_cell = F.col(VALUES)[F.pmod(F.xxhash64(*KEYS), F.lit(column_count))]

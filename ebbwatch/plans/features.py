@@ -5,7 +5,6 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.execution import checkpointed
 from ebbwatch.operators import cleaning, columns, history, percentiles, row_features
 from ebbwatch.schema import KEYS, TEXT_NUMBER_COLUMNS
 from ebbwatch.sources.store import Store
@@ -89,10 +88,8 @@ def lifetime_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def percentile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every amount as one of twenty equally filled bins of its month."""
-    snapshots = read_snapshots(spark, data_dir)
-    amounts = columns.money_columns(snapshots)
-    rows = checkpointed(snapshots.select(*KEYS, *amounts))
-    return _keys_and_added(rows, percentiles.with_percentile_bins(rows, amounts))
+    extract = read_extract(spark, data_dir)
+    return percentiles.monthly_percentile_bins(extract, columns.money_columns(extract))
 
 
 def percent_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
