@@ -20,7 +20,7 @@ MODEL_SEEDS = (259621, 282917, 413417, 773767, 290827)
 # Share of the staying customers that a training set keeps.
 STAYER_SHARE = 0.1
 NOISE_COLUMN_COUNT = 5
-CONTACTS = 11500
+CONTACT_BUDGET = 11500
 
 # The experiments with back-test scores, and those of them that also scored the prediction month.
 CANDIDATES = tuple(f"exp_{number:02d}" for number in range(1, 12))

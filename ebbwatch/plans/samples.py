@@ -7,11 +7,11 @@ from ebbwatch import campaign
 from ebbwatch.functions.months import month_index
 from ebbwatch.functions.numbers import or_zero
 from ebbwatch.operators import labels, sampling
-from ebbwatch.operators.cleaning import coerce_text_numbers
+from ebbwatch.operators.cleaning import coerce_text_numbers, snapshots_of
 from ebbwatch.operators.columns import WITHOUT_PERSONAL_LOANS
 from ebbwatch.schema import KEYS, LABEL, MONTH, TEXT_NUMBER_COLUMNS
 from ebbwatch.sources.store import Store
-from ebbwatch.sources.tables import TRAINING_PLANS, read_extract, read_snapshots, read_table
+from ebbwatch.sources.tables import TRAINING_PLANS, read_extract, read_table
 
 SET = "conjunto"
 
@@ -37,16 +37,16 @@ def training_sets_build(
     which_set = F.coalesce(
         *(F.when(F.col(MONTH).isin(*some), name) for name, some in months.items())
     )
-    keys = labels.label_keys(read_extract(spark, data_dir), all_months)
-    keys = keys.withColumn(SET, which_set)
+    extract = read_extract(spark, data_dir)
+    keys = labels.label_keys(extract, all_months).withColumn(SET, which_set)
     is_train = F.col(SET) == "train"
     kept = keys.where(~is_train | sampling.survives_exact_thinning(keys.where(is_train)))
     store.write_table("set_targets", labels.with_targets(kept), partition_by=[SET])
 
     targets = store.read("set_targets")
     store.write_csv("set_sizes", labels.class_sizes(targets, SET))
-    features = WITHOUT_PERSONAL_LOANS.apply(read_snapshots(spark, data_dir, all_months))
-    features = coerce_text_numbers(features.join(targets.select(*KEYS, SET), list(KEYS)))
+    chosen = snapshots_of(targets.select(*KEYS, SET), extract, all_months)
+    features = coerce_text_numbers(WITHOUT_PERSONAL_LOANS.apply(chosen))
     store.write_table("set_features", sampling.with_noise_columns(features), partition_by=[SET])
     return (
         store.read("set_features")

@@ -1,7 +1,6 @@
 """Configured runs and the command line."""
 
 import json
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -29,8 +28,7 @@ def test_a_stopped_run_goes_on_without_repeating_finished_work(spark, bank, sett
     def stop(*_):
         raise InterruptedError
 
-    config = RunConfig.from_dict(settings)
-    run = ChurnRun(spark, config)
+    run = ChurnRun(spark, RunConfig.from_dict(settings))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(experiment, "write_submission", stop)
         run.execute()
@@ -49,10 +47,22 @@ def test_a_stopped_run_goes_on_without_repeating_finished_work(spark, bank, sett
     registry = spark.read.json(f"{run.root.root}/registry/*").orderBy("started").collect()
     assert [entry.processes.final_prediction for entry in registry] == ["failed", "ran", "skipped"]
 
-    for process in ("exploration", "tuning"):
-        assert ChurnRun(spark, replace(config, process=process)).execute() == {process: "ran"}
-    tuned = replace(config, process="backtest", use_tuned_settings=True)
-    assert ChurnRun(spark, tuned).execute() == {"backtest": "ran"}
+
+def test_a_tuned_and_a_plain_experiment_are_combined(spark, settings):
+    def execute(**changes):
+        run = ChurnRun(spark, RunConfig.from_dict(settings | changes))
+        return run.execute(), run.outputs
+
+    execute(name="plain")
+    assert execute(process="exploration")[1].read("monthly_means").count() > 0
+    execute(name="tuned", process="tuning")
+    outcomes, _ = execute(name="tuned", use_tuned_settings=True)
+    assert list(outcomes.values()) == ["skipped", "skipped", "ran", "ran"]
+
+    _, outputs = execute(process="ensemble", members=["plain", "tuned"], contact_budget=25)
+    (choice,) = outputs.documents("campaign_choice")
+    assert choice["lista"] in ("plain", "tuned", "plain,tuned") and choice["ganancia_estimada"] > 0
+    assert len(set(output_lines(outputs, "campaign_contacts"))) == 25
 
 
 def test_a_process_fails_without_the_outputs_that_it_needs(spark, settings):

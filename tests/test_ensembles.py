@@ -80,11 +80,30 @@ def test_submission_files_hold_the_decisions(spark, sample_data, store):
     assert output_lines(store, "probabilities", folder)[0] == header
 
 
+def test_both_final_contact_lists_stop_at_the_budget(spark, sample_data, store):
+    data_dir = str(sample_data / "sf0.01")
+    rows = ensembles.ensemble_final_prediction(spark, data_dir, store.root, contacts=70).collect()
+    for criterion in ("proba", "voto"):
+        listed = [row for row in rows if row[f"en_lista_{criterion}"]]
+        places = {row[f"posicion_{criterion}"]: str(row.numero_de_cliente) for row in listed}
+        lines = output_lines(store, "ensemble_contacts", f"criterio={criterion}")
+        assert len(lines) == 70 and dict(enumerate(lines)) == places
+
+
+def test_seed_statistics_are_one_document_per_experiment_and_month(spark, bank, store):
+    rows = profit.gain_stats_by_seed(spark, bank.path, store.root).collect()
+    (line,) = output_lines(store, "seed_statistics", f"experimento=e/foto_mes={MONTH}")
+    cuts = {seed: figures["cliente"] for seed, figures in json.loads(line)["semillas"].items()}
+    assert len(cuts) == 3
+    assert cuts == {row.semilla: row.cliente for row in rows if row.foto_mes == MONTH}
+
+
 def test_there_is_no_campaign_without_a_back_test_of_the_last_month(spark, tmp_path):
     key = {"numero_de_cliente": 1, "foto_mes": np.int32(202106)}
     write_rows(tmp_path / "customer_months.parquet", [key])
     score = key | {"experimento": "exp_02", "predicted": 0.5}
     write_rows(tmp_path / "test_scores.parquet", [score])
+    write_rows(tmp_path / "final_scores.parquet", [score | {"tipo": "proba"}])
     assert ensembles.best_ensemble_campaign(spark, str(tmp_path)).isEmpty()
 
 

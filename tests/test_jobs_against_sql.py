@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from ebbwatch.jobs import all_jobs, check_sql
+from ebbwatch.operators.banking_packs import ALL_PACKS
+from ebbwatch.plans.packs import domain_packs_run
 from ebbwatch.schema import KEYS
 from tests.comparison import assert_same_rows, connect
 
@@ -39,3 +41,13 @@ def test_job_matches_its_sql(spark, rough_data, name):
     expected = connect(rough_data).sql(check_sql(JOBS[name])).to_arrow_table()
     assert expected.num_rows > 0
     assert_same_rows(JOBS[name](spark, rough_data).toArrow(), expected)
+
+
+def test_all_packs_together_match_the_sql_of_each(spark, rough_data):
+    database, expected = connect(rough_data), []
+    for pack in ALL_PACKS:
+        features = database.sql(check_sql(JOBS[pack.name])).df().drop(columns=list(KEYS))
+        for name, values in features.astype(float).items():
+            checksum = {"filled": values.count(), "abs_sum": values.abs().sum()}
+            expected.append({"feature": name, "pack": pack.name, **checksum})
+    assert_same_rows(domain_packs_run(spark, rough_data).toArrow(), pa.Table.from_pylist(expected))
