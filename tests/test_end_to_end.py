@@ -54,6 +54,8 @@ def test_a_tuned_and_a_plain_experiment_are_combined(spark, settings):
         return run.execute(), run.outputs
 
     execute(name="plain")
+    with pytest.raises(MissingOutputError, match="other features or settings"):
+        execute(name="plain", process="final_prediction", experiment={"seeds": 2})
     assert execute(process="exploration")[1].read("monthly_means").count() > 0
     execute(name="tuned", process="tuning")
     outcomes, _ = execute(name="tuned", use_tuned_settings=True)
