@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.sql import array_of, literal_array
+from ebbwatch.schema import MONTH
 
 COLUMN_INDEX = "column_index"
 VALUE = "value"
 VALUES = "values"
 
+_TASKS_PER_SKETCH = 128
+
 
 def to_cells(
     table: DataFrame, kept: Sequence[Column | str], expressions: Sequence[str]
@@ -25,6 +28,15 @@ def explode_values(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.posexplode_outer(VALUES).alias(COLUMN_INDEX, VALUE)).drop(VALUES)
 
 
+def monthly_sketches(table: DataFrame, aggregates: Sequence[str]) -> DataFrame:
+    """Cells of partial SQL aggregates, one per column, to be merged by month and ``column_index``.
+
+    Each covers a bounded number of input tasks, so no task has to merge all of a month's sketches.
+    """
+    bunches = table.withColumn("_bunch", F.floor(F.spark_partition_id() / _TASKS_PER_SKETCH))
+    return explode_values(bunches.groupBy(MONTH, "_bunch").agg(array_of(aggregates).alias(VALUES)))
+
+
 def column_name(names: Sequence[str]) -> Column:
     """The name that ``column_index`` stands for. Best looked up after aggregating."""
     return literal_array(names)[F.col(COLUMN_INDEX)]

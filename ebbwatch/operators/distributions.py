@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.execution import as_join_side, broadcast_if_small, checkpointed
-from ebbwatch.functions.sql import array_of, literal, literal_array, quoted
-from ebbwatch.operators.cells import VALUE
+from ebbwatch.functions.numbers import numbers_sql
+from ebbwatch.functions.sql import literal_array
+from ebbwatch.operators.cells import VALUE, column_name, monthly_sketches
 from ebbwatch.operators.ranking import GROUP_ROWS, Order, Ranking, Slicer
 from ebbwatch.schema import CUSTOMER, MONTH, POSITION
 
@@ -15,6 +16,8 @@ SERIES = "serie"
 QUARTILES = {"q1": 0.25, "mediana": 0.5, "q3": 0.75}
 
 _FENCE_FACTOR = 1.5
+# Keeps a quartile's rank within about 0.3% of the rows.
+_SKETCH_SIZE = 1000
 
 
 def stack_series(snapshots: DataFrame, series: Mapping[str, Column]) -> DataFrame:
@@ -83,28 +86,33 @@ def box_plot(series: DataFrame) -> DataFrame:
     )
 
 
-def approximate_quartiles(
-    table: DataFrame, columns: Sequence[str], accuracy: int = 500
-) -> DataFrame:
-    """Per month and ``columna``: exact count and extremes, and quartiles from a sketch.
+def approximate_quartiles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per month and ``columna``: exact count and extremes, and quartiles from a KLL sketch.
 
-    A quartile is a value of the column whose rank is off by at most one part in ``accuracy``.
+    A quartile is one of the column's values. ``percentile_approx`` would buffer up to 50,000 boxed
+    values for each month and column in every task.
     """
-    shares = ", ".join(map(literal, QUARTILES.values()))
+    summaries = [
+        f"struct(count({x}) AS n, min({x}) AS low, max({x}) AS high,"
+        f" kll_sketch_agg_double({x}, {_SKETCH_SIZE}) AS sketch)"
+        for x in numbers_sql(table, columns)
+    ]
+    part = F.col(VALUE)
 
-    def summary(name: str) -> str:
-        x = quoted(name)
-        return (
-            f"struct({literal(name)} AS columna, count({x}) AS n, min({x}) AS minimo,"
-            f" max({x}) AS maximo, percentile_approx({x}, array({shares}), {accuracy}) AS cuts)"
-        )
+    def quartile(name: str) -> Column:
+        estimate = F.kll_sketch_get_quantile_double("sketch", F.lit(QUARTILES[name]))
+        return F.when(F.col("n") > 0, estimate).alias(name)
 
-    quartiles = (F.col("cuts")[index].alias(name) for index, name in enumerate(QUARTILES))
     return (
-        table.groupBy(MONTH)
-        .agg(array_of(map(summary, columns)).alias("summaries"))
-        .select(MONTH, F.inline("summaries"))
-        .select(MONTH, "columna", "n", "minimo", *quartiles, "maximo")
+        monthly_sketches(table, summaries)
+        .groupBy(MONTH, column_name(columns).alias("columna"))
+        .agg(
+            F.sum(part["n"]).alias("n"),
+            F.min(part["low"]).alias("minimo"),
+            F.max(part["high"]).alias("maximo"),
+            F.kll_merge_agg_double(part["sketch"], _SKETCH_SIZE).alias("sketch"),
+        )
+        .select(MONTH, "columna", "n", "minimo", *map(quartile, QUARTILES), "maximo")
     )
 
 

@@ -18,6 +18,7 @@ from ebbwatch.operators.cells import (
     VALUES,
     column_name,
     explode_values,
+    monthly_sketches,
     to_cells,
 )
 from ebbwatch.operators.columns import family
@@ -111,14 +112,14 @@ def approximate_distinct_counts(table: DataFrame, columns: Sequence[str]) -> Dat
 
     The sketch holds small sets as lists of hashes, so empty and constant columns come out exactly.
     """
-    estimates = array_of(
-        f"hll_sketch_estimate(hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {_SKETCH_BITS}))"
+    sketches = [
+        f"hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {_SKETCH_BITS})"
         for name in map(quoted, columns)
-    )
+    ]
     return (
-        table.groupBy(MONTH)
-        .agg(estimates.alias("estimates"))
-        .select(MONTH, F.posexplode("estimates").alias(COLUMN_INDEX, "nunique"))
+        monthly_sketches(table, sketches)
+        .groupBy(MONTH, COLUMN_INDEX)
+        .agg(F.hll_sketch_estimate(F.hll_union_agg(VALUE)).alias("nunique"))
         .select(MONTH, column_name(columns).alias(COLUMN), "nunique")
     )
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.execution import small_table
-from ebbwatch.operators import distributions
+from ebbwatch.operators import cells, distributions
 from ebbwatch.operators.correlation import pairwise_correlations
 from ebbwatch.plans import exploration
 from tests.builders import write_rows
@@ -32,7 +32,8 @@ def extract(tmp_path_factory):
         for customer in range(size)
     ]
     folder = tmp_path_factory.mktemp("extract")
-    write_rows(folder / "customer_months.parquet", rows + rows[:1] * 10_000)
+    for part, some in enumerate([rows[::2], rows[1::2] + rows[:1] * 10_000]):
+        write_rows(folder / f"customer_months.parquet/{part}.parquet", some)
     values = defaultdict(list)
     for row in rows:
         for name, value in row.items():
@@ -40,7 +41,12 @@ def extract(tmp_path_factory):
     return str(folder), values
 
 
-def test_approximate_distinct_counts(spark, extract):
+@pytest.fixture(params=[1, 128])
+def merge_levels(request, monkeypatch):
+    monkeypatch.setattr(cells, "_TASKS_PER_SKETCH", request.param)
+
+
+def test_approximate_distinct_counts(spark, extract, merge_levels):
     folder, values = extract
     found = exploration.distinct_counts_approx(spark, folder).collect()
     assert len(found) == 2 * 5
@@ -49,7 +55,7 @@ def test_approximate_distinct_counts(spark, extract):
         assert row.nunique == (exact if exact < 10 else pytest.approx(exact, rel=0.05))
 
 
-def test_approximate_quartiles(spark, extract):
+def test_approximate_quartiles(spark, extract, merge_levels):
     folder, values = extract
     found = exploration.quartiles_approx(spark, folder).collect()
     assert len(found) == 2 * 3
