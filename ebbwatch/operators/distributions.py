@@ -89,8 +89,8 @@ def box_plot(series: DataFrame) -> DataFrame:
 def approximate_quartiles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per month and ``columna``: exact count and extremes, and quartiles from a KLL sketch.
 
-    A quartile is one of the column's values. ``percentile_approx`` would buffer up to 50,000 boxed
-    values for each month and column in every task.
+    A quartile is one of the column's values, and may differ between runs within the sketch's error.
+    ``percentile_approx`` would buffer up to 50,000 boxed values per month and column in every task.
     """
     summaries = [
         f"struct(count({x}) AS n, min({x}) AS low, max({x}) AS high,"

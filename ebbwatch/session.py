@@ -41,12 +41,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks to use for work that is much heavier than its input is large."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks to use where a small input causes much work, so that AQE would use too few."""
+    partitions = int(
+        spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        or spark.conf.get("spark.sql.shuffle.partitions")
+    )
     cores = spark.sparkContext.defaultParallelism
-    if _is_local(spark):
-        return max(cores, min(shuffle_partitions, 2 * cores))
-    return max(cores, shuffle_partitions)
+    # One machine gains nothing from Spark's default of 200 partitions.
+    return max(cores, min(partitions, 2 * cores) if _is_local(spark) else partitions)
 
 
 def _is_local(spark: SparkSession) -> bool:

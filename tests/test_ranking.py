@@ -119,3 +119,22 @@ def test_near_best_thresholds_lose_no_more_than_promised(scored, resolution):
         assert row.n_clientes == len(CURVES[row.shape])
         assert (row.ganancia, row.contactos) == (gain_at[row.umbral], contacts_at[row.umbral])
         assert max(gain_at.values()) - row.ganancia <= 20_000 * ceil(row.n_clientes / resolution)
+
+
+def test_random_short_curves_with_arbitrary_cuts(spark):
+    """Many curves at once, so that peaks fall on every side of every slice's edge."""
+    chance = random.Random(2)
+    curves = {
+        str(number): [
+            (customer, chance.randrange(12) / 12, int(chance.random() < 0.03))
+            for customer in range(chance.randrange(1, 150))
+        ]
+        for number in range(400)
+    }
+    rows = [(shape, *row) for shape, curve in curves.items() for row in curve]
+    slicer = Slicer(BEST_FIRST, [-0.8, -0.5, -0.45, -0.25], [-0.5, -0.25], [10.0, 11.0, 70.0])
+    payoff = gain.Payoff(plateau_reach=9)
+    found = gain.gain_statistics(small_table(spark, rows, SCHEMA), ["shape"], payoff, slicer)
+    assert {row.shape: row.asDict() for row in found.collect()} == {
+        shape: {"shape": shape, **peak_of(curve, 9)} for shape, curve in curves.items()
+    }
