@@ -26,6 +26,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_in_loop(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but without the optimiser's estimate of the size.
+
+    A checkpoint inherits that estimate, and a self-join squares it. Repeated, its digits double in
+    every step, until planning takes longer than the work.
+    """
+    spark, stored = rows.sparkSession, checkpointed(rows)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark)
+
+
 def fits_broadcast(stored: DataFrame, values_per_row: int | None = None) -> bool:
     """Count whether stored rows are few enough. Give ``values_per_row`` if they hold arrays."""
     return stored.count() * (values_per_row or len(stored.columns)) <= BROADCAST_VALUE_LIMIT

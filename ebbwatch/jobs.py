@@ -28,6 +28,8 @@ def all_jobs() -> dict[str, Job]:
 def check_sql(job: Job) -> str | None:
     """DuckDB SQL for the job's default result over views of the input tables, if there is any."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     path = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.is_file() else None
 
