@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import add_up, flag, or_zero, ratio_if_positive
 from ebbwatch.functions.windows import customer_timeline, earlier, last_rows
-from ebbwatch.operators.columns import DERIVED_FEATURES
+from ebbwatch.operators.columns import given_columns
 from ebbwatch.operators.packs import Inputs, Pack
 from ebbwatch.operators.row_features import count_positive
 from ebbwatch.schema import AGE, MONTH, TENURE
@@ -94,7 +94,7 @@ def _digital_fx_shares(inputs: Inputs) -> dict[str, Column]:
 
 
 def _card_activity_counts(inputs: Inputs) -> dict[str, Column]:
-    given = DERIVED_FEATURES.kept(inputs.table.columns)
+    given = given_columns(inputs.table)
     return {
         f"fe_count_prod_{brand}": count_positive(
             inputs.table, (name for name in given if brand in name.lower())

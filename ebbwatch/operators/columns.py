@@ -28,6 +28,8 @@ TOTAL_MARKS = ("suma_de_", "monto_ganancias", "monto_gastos", "ganancia_gasto_di
 # Personal loans jump in mid-2021, so what a model learns from them does not carry over.
 PERSONAL_LOANS = ("mprestamos_personales", "cprestamos_personales", "suma_de_prestamos_productos")
 
+_DERIVED = "derived"
+
 # Identifiers, labels and values that only follow the calendar: their history says nothing.
 _NOT_VARIABLES = frozenset(
     [*KEYS, *LABEL_COLUMNS, "mes", "active_quarter", AGE, TENURE]
@@ -90,9 +92,19 @@ def missing_from(table: DataFrame, names: Iterable[str]) -> list[str]:
     return [name for name in names if name.lower() not in present]
 
 
+def given_columns(table: DataFrame) -> list[str]:
+    """The columns that are neither marked as derived nor named like a derived feature."""
+    unmarked = [field.name for field in table.schema if not field.metadata.get(_DERIVED)]
+    return _DERIVED_NAMES.kept(unmarked)
+
+
 def add_missing(table: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Append the columns that the table lacks, and leave those that it has as they are."""
-    added = [columns[name].alias(name) for name in missing_from(table, columns)]
+    """Append the columns that the table lacks, and leave those that it has as they are.
+
+    The new ones are marked as derived in their metadata, which is stored with a table.
+    """
+    names = missing_from(table, columns)
+    added = [columns[name].alias(name, metadata={_DERIVED: True}) for name in names]
     return table.select("*", *added) if added else table
 
 
@@ -131,6 +143,6 @@ class DropRule:
 
 
 _OTHER_MARKS = (RATIO, PERCENTILE, PER_AGE, CORRECTED, "_normalizado", "fe_")
-DERIVED_FEATURES = DropRule(parts=(*HISTORY_MARKS, *TOTAL_MARKS, *_OTHER_MARKS))
+_DERIVED_NAMES = DropRule(parts=(*HISTORY_MARKS, *TOTAL_MARKS, *_OTHER_MARKS))
 WITHOUT_PERSONAL_LOANS = DropRule(parts=PERSONAL_LOANS)
 PERCENTILES_FOR_AMOUNTS = DropRule(parts=PERSONAL_LOANS, replaced_by=(PERCENTILE,))

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.campaign import PREDICTION_MONTH
-from ebbwatch.execution import broadcast_if_small
+from ebbwatch.execution import broadcast_if_small, checkpointed
 from ebbwatch.functions.months import month_index, shift_month
-from ebbwatch.functions.numbers import flag
+from ebbwatch.functions.numbers import add_up, flag
 from ebbwatch.functions.sql import quoted
 from ebbwatch.functions.windows import customer_timeline
 from ebbwatch.operators.cleaning import drop_copies, require_same_columns, snapshots_of
@@ -137,11 +137,11 @@ def count_labels(labelled: DataFrame) -> DataFrame:
         "binaria_2_1": F.col(TARGET_IN_TWO) == 1,
     }
     counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
-    shares = (
-        F.try_divide(F.count_if(F.col(LABEL) == label), F.count(LABEL)).alias(f"share_{name}")
-        for name, label in _CLASSES.items()
-    )
-    return labelled.rollup(MONTH).agg(*_class_counts(), *counts, *shares).fillna({MONTH: 0})
+    monthly = checkpointed(labelled.groupBy(MONTH).agg(*_class_counts(), *counts))
+    sums = (F.coalesce(F.sum(name), F.lit(0)) for name in monthly.columns[1:])
+    known = add_up(map(F.col, _CLASSES))
+    shares = {f"share_{name}": F.try_divide(name, known) for name in _CLASSES}
+    return monthly.union(monthly.select(F.lit(0), *sums)).withColumns(shares)
 
 
 def last_month_of(snapshots: DataFrame) -> int | None:

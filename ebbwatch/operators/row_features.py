@@ -1,19 +1,19 @@
 """Features that need nothing but their own row. Each function adds what the table lacks."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import numbers_sql
 from ebbwatch.operators.columns import (
-    DERIVED_FEATURES,
     PER_AGE,
     RATIO,
     add_missing,
     amount_count_pairs,
     family,
+    given_columns,
 )
 from ebbwatch.schema import AGE, CARD_BRANDS, MONTH, TENURE
 
@@ -64,9 +64,9 @@ def with_basics(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def product_groups(names: Sequence[str]) -> dict[str, list[str]]:
+def product_groups(table: DataFrame) -> dict[str, list[str]]:
     """The given columns of each of the eight product groups."""
-    given = DERIVED_FEATURES.kept(names)
+    given = given_columns(table)
     amounts = [name for name in given if family(name) == "m"]
     return {
         "master_visa": [f"{brand}_{field}" for brand in CARD_BRANDS for field in _CARD_AMOUNTS],
@@ -90,7 +90,7 @@ def with_product_counts(snapshots: DataFrame) -> DataFrame:
     """``suma_de_<group>_productos``: how many products of each group are in use."""
     counts = {
         f"suma_de_{group}_productos": count_positive(snapshots, members)
-        for group, members in product_groups(snapshots.columns).items()
+        for group, members in product_groups(snapshots).items()
     }
     return add_missing(snapshots, counts)
 

@@ -23,7 +23,8 @@ from ebbwatch.session import shared_folder
 from ebbwatch.sources import files
 
 _MARKER = "_COMMITTED"
-_METADATA = "_metadata.json"
+# Parquet readers take a name that starts with "_metadata" for one of their own files.
+_METADATA, _OLD_METADATA = "_version.json", "_metadata.json"
 _DOCUMENT = "document.json"
 _VERSION_NAME = re.compile(r"v([0-9]+)")
 
@@ -101,8 +102,9 @@ class Store:
         for number in sorted(self._version_numbers(name), reverse=True):
             path = self._version_path(name, number)
             if files.exists(self.spark, f"{path}/{_MARKER}"):
-                metadata = json.loads(files.read_text(self.spark, f"{path}/{_METADATA}"))
-                yield Version(self.spark, path, metadata)
+                names = (f"{path}/{file_name}" for file_name in (_METADATA, _OLD_METADATA))
+                found = next(each for each in names if files.exists(self.spark, each))
+                yield Version(self.spark, path, json.loads(files.read_text(self.spark, found)))
 
     def has(self, name: str) -> bool:
         """Whether the output has a committed version."""

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ebbwatch.operators.cleaning import drop_copies
 from ebbwatch.schema import MONTH, SCORE, SNAPSHOT_SCHEMA
@@ -30,12 +31,18 @@ def table_path(data_dir: str, name: str, extension: str = "parquet") -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as it is, repeated rows included.
 
-    The two extracts may also be clean CSV with a header, plain or gzipped.
+    The two extracts may also be clean CSV with a header, plain or gzipped. Its columns are taken
+    by name, and must be those of a snapshot, in the same order in all files.
     """
     path = _locate(spark, data_dir, name)
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
-    return spark.read.csv(path, SNAPSHOT_SCHEMA, header=True, escape='"', mode="FAILFAST")
+    options = {"header": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": False}
+    header = [name.lower() for name in spark.read.csv(path, **options).columns]
+    if differing := set(header).symmetric_difference(SNAPSHOT_SCHEMA.names):
+        raise ValueError(f"{path} has unknown or missing columns: {', '.join(sorted(differing))}")
+    schema = StructType([SNAPSHOT_SCHEMA[column] for column in header])
+    return spark.read.csv(path, schema, **options).select(SNAPSHOT_SCHEMA.names)
 
 
 def table_signature(spark: SparkSession, data_dir: str, name: str) -> str:
