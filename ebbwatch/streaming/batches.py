@@ -57,7 +57,7 @@ def consume(
 def stored_rows_of(table: KeyedTable, arrived: DataFrame, keys: list[str]) -> DataFrame:
     """The table's rows that agree in ``keys`` with any of the arrived rows."""
     touched = broadcast_if_small(arrived.select(*keys).distinct())
-    return table.read().join(touched, keys, "left_semi")
+    return table.read_near(touched).join(touched, keys, "left_semi")
 
 
 def merge_batch(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.execution import checkpointed
-from ebbwatch.schema import KEYS
+from ebbwatch.schema import KEYS, MONTH
 from ebbwatch.sources import deliveries
 from ebbwatch.sources.deliveries import FILE, LINE_NUMBER, RECEIVED, TEXT
 from ebbwatch.sources.keyed_table import KeyedTable
@@ -28,8 +28,8 @@ def stream_extract_upsert(
     Latest means by time of arrival, then file name, then line number.
     """
     store = Store.open(spark, output_dir, "current_snapshots")
-    snapshots = KeyedTable(store, "current_snapshots", KEYS)
-    quarantine = KeyedTable(store, "stream_quarantine", (FILE, LINE_NUMBER))
+    snapshots = KeyedTable(store, "current_snapshots", KEYS, partitioned_by=MONTH)
+    quarantine = KeyedTable(store, "stream_quarantine", (FILE, LINE_NUMBER), partitioned_by=FILE)
 
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
         checked = checkpointed(deliveries.check_lines(lines))

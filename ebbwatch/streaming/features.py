@@ -29,7 +29,7 @@ def stream_latest_features(
     The row also stores the seven snapshots that they cover, so a late one can take its place.
     """
     store = Store.open(spark, output_dir, "latest_features")
-    latest = KeyedTable(store, "latest_features", [CUSTOMER])
+    latest = KeyedTable(store, "latest_features", [CUSTOMER], partitioned_by=CUSTOMER)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         merge_batch(latest, batch_id, batch, _newest_features, _recent_snapshots)

@@ -20,29 +20,32 @@ def stream_label_maturation(
 ) -> DataFrame:
     """Keep each label as it would be if everything that has arrived were labelled now."""
     store = Store.open(spark, output_dir, "current_labels")
-    labels = KeyedTable(store, "current_labels", KEYS)
+    labels = KeyedTable(store, "current_labels", KEYS, partitioned_by=CUSTOMER)
 
     def apply_batch(keys: DataFrame, batch_id: int) -> None:
         if not labels.has_batch(batch_id):
-            labels.upsert(_new_and_revised(labels, keys), batch_id)
+            newest = max(last_month_of(keys) or 0, _newest_stored(labels))
+            labels.upsert(_new_and_revised(labels, keys, newest), batch_id, newest_month=newest)
 
     snapshots = stream_table(spark, data_dir, SNAPSHOTS, SNAPSHOT_SCHEMA, pace)
     consume(snapshots.select(*KEYS), labels, apply_batch, pace)
     return labels.read()
 
 
-def _new_and_revised(labels: KeyedTable, arrived: DataFrame) -> DataFrame:
+def _newest_stored(labels: KeyedTable) -> int:
+    return labels.noted("newest_month") if labels.exists() else 0
+
+
+def _new_and_revised(labels: KeyedTable, arrived: DataFrame, newest: int) -> DataFrame:
     """The labels that the arrived customer-months add or change.
 
     Those are labels of the same customers and, if a newer month has begun, labels still open.
     """
-    newest_arrived = last_month_of(arrived) or 0
     if not labels.exists():
-        return label_keys(arrived, last_month=newest_arrived)
-    newest_stored = last_month_of(labels.read()) or 0
+        return label_keys(arrived, last_month=newest)
     affected = arrived
-    if newest_arrived > newest_stored:
+    if newest > _newest_stored(labels):
         affected = arrived.unionByName(labels.read().where(F.col(LABEL).isNull()).select(*KEYS))
     before = checkpointed(stored_rows_of(labels, affected, [CUSTOMER]).select(*KEYS, LABEL))
     histories = arrived.unionByName(before.select(*KEYS))
-    return label_keys(histories, last_month=max(newest_arrived, newest_stored)).subtract(before)
+    return label_keys(histories, last_month=newest).subtract(before)

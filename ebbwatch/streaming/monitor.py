@@ -34,7 +34,7 @@ def stream_month_monitor(
     """Keep each money column's nulls, zeros and mean per month, with ``alarma`` if that is all."""
     store = Store.open(spark, output_dir, "month_figures")
     figures = KeyedTable(store, "month_figures", (MONTH, COLUMN))
-    counted = KeyedTable(store, "counted_snapshots", KEYS)
+    counted = KeyedTable(store, "counted_snapshots", KEYS, partitioned_by=MONTH)
     snapshots = stream_table(spark, data_dir, SNAPSHOTS, SNAPSHOT_SCHEMA, pace)
     amounts = money_columns(snapshots)
 

@@ -25,7 +25,7 @@ def stream_score_ensemble(
 ) -> DataFrame:
     """Keep how many members have scored each customer-month and, once all have, their mean."""
     store = Store.open(spark, output_dir, "ensemble_scores")
-    ensemble = KeyedTable(store, "ensemble_scores", KEYS)
+    ensemble = KeyedTable(store, "ensemble_scores", KEYS, partitioned_by=MONTH)
     member_scores = {
         f"score_{index}": F.when(F.col(EXPERIMENT) == model, F.col(SCORE))
         for index, model in enumerate(sorted(models))

@@ -89,3 +89,20 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_partitioned_table_neither_reads_nor_rewrites_untouched_months(spark, store):
+    def rows(*values):
+        return small_table(spark, values, "id long, foto_mes int, value long")
+
+    table = KeyedTable(store, "t", ["id", "foto_mes"], partitioned_by="foto_mes")
+    table.upsert(rows((1, 202101, -1), (1, 202102, -1), (2, 202102, -1)))
+    for batch in range(10):
+        table.upsert(rows((1, 202102, batch)), batch)
+    table.upsert(rows(), 10)
+
+    assert sorted(table.read().collect()) == [(1, 202101, -1), (1, 202102, 9), (2, 202102, -1)]
+    february = table.read_near(rows((5, 202102, 0))).inputFiles()
+    (january,) = set(table.read().inputFiles()) - set(february)
+    assert len(february) == 2 and "/v000001/part=202101/" in january
+    assert table.read_near(rows((5, 202103, 0))).isEmpty() and table.has_batch(10)
