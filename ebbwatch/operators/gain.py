@@ -12,8 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.execution import broadcast_if_small, checkpointed
-from ebbwatch.functions.arrays import count_at_most
+from ebbwatch.execution import as_join_side, checkpointed, checkpointed_in_loop
 from ebbwatch.functions.numbers import flag
 from ebbwatch.functions.sql import literal_array
 from ebbwatch.functions.windows import first_per_key
@@ -157,33 +156,44 @@ def near_best_thresholds(
 ) -> DataFrame:
     """Per group: a nearly best score threshold, ``umbral``, found without sorting the customers.
 
-    Quantiles from a sketch divide the scores into bands: the ties at each quantile, and the fewer
-    than one in ``resolution`` customers between two of them. Contacting whole bands therefore loses
-    at most the cost of that many contacts. The chosen threshold's figures are exact.
+    Scores are counted in even bands on the map side. A band is divided further only while a cut
+    within it might beat the best cut between bands by more than the cost of contacting one in
+    ``resolution`` customers, which bounds the loss. The chosen threshold's figures are exact.
     """
-    scored = checkpointed(scored.select(*groups, SCORE, HIT))
-    steps = 2 * resolution
-    shares = literal_array(step / steps for step in range(steps + 1))
-    quantiles = scored.groupBy(*groups).agg(
-        F.array_distinct(F.percentile_approx(SCORE, shares, 10 * resolution)).alias("quantiles")
-    )
-    bands = (
-        scored.join(broadcast_if_small(quantiles, values_per_row=steps), list(groups))
-        .withColumn("reached", count_at_most(F.col("quantiles"), F.col(SCORE), steps + 1))
-        .withColumn("is_tie", F.get("quantiles", F.col("reached") - 1) == F.col(SCORE))
-        .groupBy(*groups, "reached", "is_tie")
-        .agg(F.min(SCORE).alias("umbral"), F.count("*").alias("rows"), F.sum(HIT).alias(HITS))
-    )
     group = Window.partitionBy(*groups)
     from_top = group.orderBy(F.desc("umbral"))
-    options = bands.select(
-        *groups,
-        F.sum("rows").over(group).alias(CUSTOMERS),
-        "umbral",
-        F.sum("rows").over(from_top).alias(CONTACTS),
-        payoff.gain(F.sum(HITS).over(from_top), F.sum("rows").over(from_top)).alias(GAIN),
-    )
-    return first_per_key(options, groups, [F.desc(GAIN), CONTACTS])
+    size, hits, lowest, highest = map(F.col, ("rows", HITS, "umbral", "highest"))
+    totals = {
+        CUSTOMERS: F.sum(size).over(group),
+        CONTACTS: F.sum(size).over(from_top),
+        GAIN: payoff.gain(F.sum(hits).over(from_top), F.sum(size).over(from_top)),
+    }
+    # What a band would gain with all of its hits in front.
+    at_best = F.col(GAIN) + (size - hits) * payoff.cost
+    allowed_loss = F.ceil(F.col(CUSTOMERS) / resolution) * payoff.cost
+    is_coarse = (at_best > F.max(GAIN).over(group) + allowed_loss) & (lowest < highest)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*groups, "band").agg(
+            F.min(SCORE).alias("umbral"),
+            F.max(SCORE).alias("highest"),
+            F.count("*").alias("rows"),
+            F.sum(HIT).alias(HITS),
+        )
+
+    band = F.floor(F.least(F.greatest(SCORE, F.lit(0.0)), F.lit(1.0)) * 4 * resolution)
+    rows = scored.select(*groups, SCORE, HIT, band.alias("band"))
+    bands = counted(rows)
+    while True:
+        judged = checkpointed_in_loop(bands.withColumns(totals).withColumn("coarse", is_coarse))
+        coarse = judged.where("coarse").select(*groups, "band", lowest, highest)
+        if coarse.isEmpty():
+            options = judged.select(*groups, CUSTOMERS, "umbral", CONTACTS, GAIN)
+            return first_per_key(options, groups, [F.desc(GAIN), CONTACTS])
+        part = F.floor((F.col(SCORE) - lowest) / (highest - lowest) * resolution)
+        rows = rows.join(as_join_side(coarse), [*groups, "band"])
+        rows = checkpointed(rows.select(*groups, SCORE, HIT, F.xxhash64("band", part).alias("band")))
+        bands = judged.where(~F.col("coarse")).select(bands.columns).union(counted(rows))
 
 
 def _ranking(scored: DataFrame, groups: Sequence[str], slicer: Slicer | None = None) -> Ranking:

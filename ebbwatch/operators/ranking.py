@@ -19,7 +19,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.execution import broadcast_if_small, checkpointed
+from ebbwatch.execution import broadcast_if_small, checkpointed, fits_broadcast
 from ebbwatch.functions.sql import literal_array
 from ebbwatch.schema import CUSTOMER, POSITION, SCORE
 from ebbwatch.session import parallelism
@@ -162,8 +162,19 @@ class Ranking:
         return self._number(self._with_offsets(self.slices()))
 
     def rows_in(self, slices: DataFrame) -> DataFrame:
-        """Like ``all_rows``, for a selection from ``slices()``. No other rows are shuffled."""
-        return self._number(self._sliced.join(broadcast_if_small(slices), self._slice_keys))
+        """Like ``all_rows``, for a selection from ``slices()``. Other rows are not shuffled.
+
+        If the slices are too many to broadcast, each group's first and last one still filter the
+        rows before the shuffle, which for a contiguous selection comes to the same.
+        """
+        slices = checkpointed(slices)
+        if fits_broadcast(slices):
+            return self._number(self._sliced.join(F.broadcast(slices), self._slice_keys))
+        ends = F.min(SLICE).alias("_first"), F.max(SLICE).alias("_last")
+        spans = broadcast_if_small(slices.groupBy(*self._groups).agg(*ends))
+        is_within = F.col(SLICE).between(F.col("_first"), F.col("_last"))
+        near = self._sliced.join(spans, self._groups).where(is_within).drop("_first", "_last")
+        return self._number(near.join(slices.hint("shuffle_hash"), self._slice_keys))
 
     def head(self, count: int) -> DataFrame:
         """The first ``count`` rows of each group."""
