@@ -27,7 +27,7 @@ class Model(ABC):
 
     @abstractmethod
     def predict(self, vectors: DataFrame, output: str) -> DataFrame:
-        """Add the churn probability to rows that have the ``features`` vector."""
+        """Add the churn probability to rows that have the ``features`` array."""
 
     @abstractmethod
     def predict_by_round(self, vectors: DataFrame, output: str) -> DataFrame:

@@ -1,32 +1,44 @@
 """Fitting, storing and applying models of any kind."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.execution import small_table
 from ebbwatch.models.base import ConstantModel, Model
-from ebbwatch.models.canary import CanaryModel
-from ebbwatch.models.gradient import GradientModel
-from ebbwatch.models.settings import STANDARD_TREES, TreeSettings
+from ebbwatch.models.gradient import fit_gradient
+from ebbwatch.models.newton import boost
+from ebbwatch.models.settings import GRADIENT, STANDARD_TREES, TreeSettings
 from ebbwatch.models.training_set import VECTOR, TrainingSet, feature_vector
+from ebbwatch.models.trees import TreeModel
 from ebbwatch.operators.sampling import NOISE_PREFIX
 from ebbwatch.sources.store import Store
 
-_KINDS = {model.kind: model for model in (ConstantModel, GradientModel, CanaryModel)}
+_KINDS = {model.kind: model for model in (ConstantModel, TreeModel)}
 
 
 def fit_model(training: TrainingSet, settings: TreeSettings = STANDARD_TREES) -> Model:
-    """Fit the learner that the settings name, or a constant if the rows lack a class."""
+    """Fit the learner that the settings name, or a constant if the rows lack a class.
+
+    The odds are corrected for the thinning, so scores are probabilities among all customers.
+    """
+    if settings.learner == GRADIENT and training.has_both_classes:
+        return fit_gradient(training, settings.for_rows(training.size))
+    *_, finished = fit_by_round(training, settings)
+    return finished
+
+
+def fit_by_round(training: TrainingSet, settings: TreeSettings) -> Iterator[Model]:
+    """Like ``fit_model`` with a leaf-wise learner, but fitting one more round for each model."""
     if not training.has_both_classes:
-        return ConstantModel(training.features, training.positive_rate)
-    return _KINDS[settings.learner].fit(training, settings.for_rows(training.size))
+        return repeat(ConstantModel(training.features, training.positive_rate), settings.rounds)
+    models = boost(training, settings.leaf_wise().for_rows(training.size))
+    return (model.shifted(training.thinning_log_odds) for model in models)
 
 
-def score_with(
-    rows: DataFrame, models: Mapping[str, Model], kept: Sequence[str], by_round: bool = False
-) -> DataFrame:
+def score_with(rows: DataFrame, models: Mapping[str, Model], kept: Sequence[str]) -> DataFrame:
     """The ``kept`` columns and one column of churn probabilities per named model, in one pass.
 
     Models with the same features, such as an experiment's seeds, share one vector per row.
@@ -35,8 +47,7 @@ def score_with(
     vectors = {features: f"_vector_{index}" for index, features in enumerate(lists)}
     rows = rows.select(*kept, *(feature_vector(rows, some).alias(vectors[some]) for some in lists))
     for name, model in models.items():
-        predict = model.predict_by_round if by_round else model.predict
-        rows = predict(rows.withColumn(VECTOR, F.col(vectors[tuple(model.features)])), name)
+        rows = model.predict(rows.withColumn(VECTOR, F.col(vectors[tuple(model.features)])), name)
     return rows.select(*kept, *models)
 
 

@@ -1,17 +1,16 @@
 """Settings of the boosted-tree learners."""
 
-import math
 from dataclasses import dataclass, replace
 from typing import Self
 
 from ebbwatch.campaign import SAMPLING_SEED
 
 GRADIENT = "gradient"
+NEWTON = "newton"
 CANARY = "canary"
 
-_LARGEST_DEFAULT_LEAF = 500
-_DEEPEST_DEFAULT_TREE = 8
-_SPARK_MAX_DEPTH = 30
+_LARGE_TRAINING_SET = 50_000
+_LARGE_LEAF, _SMALL_LEAF = 500, 20
 
 
 @dataclass(frozen=True)
@@ -19,15 +18,17 @@ class TreeSettings:
     """How to boost.
 
     Attributes:
-        learner: ``gradient`` for Spark ML's boosted trees, or ``canary`` for large trees that stop
-            growing where noise would be the best split.
+        learner: ``gradient`` for Spark ML's boosted trees, ``newton`` for trees grown best split
+            first, or ``canary`` for such trees that stop where noise would be the best split.
         rounds: The number of trees.
         learning_rate: The factor on each tree's output.
-        num_leaves: The most leaves of a tree. Spark grows whole levels, so this limits the depth.
-            By default it doubles for every fourfold of rows, from 4 at 4,000 rows up to 256.
-        min_data_in_leaf: The fewest rows of a leaf; by default 1% of the rows, but at most 500.
+        num_leaves: The most leaves of a tree. The ``gradient`` learner grows whole levels, so it
+            takes only powers of two.
+        min_data_in_leaf: The fewest rows of a leaf; by default 20, or 500 from 50,000 rows on.
         feature_fraction: The share of the features that a split may choose from.
         bagging_fraction: The share of the rows that each tree sees.
+        lambda_l1: The L1 penalty on leaf values; not for the ``gradient`` learner.
+        lambda_l2: The L2 penalty, likewise.
         max_bins: Into how many bins each feature is cut.
         gradient_bound: The largest step, in log-odds, of one ``canary`` tree.
         seed: Seeds the choice of features and rows.
@@ -36,46 +37,44 @@ class TreeSettings:
     learner: str = GRADIENT
     rounds: int = 33
     learning_rate: float = 0.1
-    num_leaves: int | None = None
+    num_leaves: int = 16
     min_data_in_leaf: int | None = None
     feature_fraction: float = 0.5
     bagging_fraction: float = 1.0
+    lambda_l1: float = 0.0
+    lambda_l2: float = 0.0
     max_bins: int = 31
     gradient_bound: float = 0.4
     seed: int = SAMPLING_SEED
 
     def __post_init__(self) -> None:
+        by_levels = self.learner == GRADIENT
         valid = {
-            "learner": self.learner in (GRADIENT, CANARY),
+            "learner": self.learner in (GRADIENT, NEWTON, CANARY),
             "rounds": self.rounds >= 1,
             "learning_rate": 0 < self.learning_rate <= 1,
-            "num_leaves": self.num_leaves is None or self.num_leaves >= 2,
+            "num_leaves": self.num_leaves >= 2 and (not by_levels or self.num_leaves.bit_count() < 2),
             "min_data_in_leaf": self.min_data_in_leaf is None or self.min_data_in_leaf >= 1,
             "feature_fraction": 0 < self.feature_fraction <= 1,
             "bagging_fraction": 0 < self.bagging_fraction <= 1,
+            "lambda_l1": self.lambda_l1 == 0 or (self.lambda_l1 > 0 and not by_levels),
+            "lambda_l2": self.lambda_l2 == 0 or (self.lambda_l2 > 0 and not by_levels),
             "max_bins": self.max_bins >= 2,
             "gradient_bound": self.gradient_bound > 0,
         }
         if wrong := [f"{name}={getattr(self, name)!r}" for name, ok in valid.items() if not ok]:
             raise ValueError(f"Unusable tree settings: {', '.join(wrong)}")
 
-    @property
-    def max_depth(self) -> int:
-        """The depth of the largest full tree within ``num_leaves``."""
-        return min(self.num_leaves.bit_length() - 1, _SPARK_MAX_DEPTH)
-
     def for_rows(self, rows: int) -> Self:
-        """The settings with the sizes of trees and leaves filled in, for so many training rows."""
-        depth = min(int(math.log(max(rows, 4000) / 250, 4)), _DEEPEST_DEFAULT_TREE)
-        leaf_rows = max(1, min(rows // 100, _LARGEST_DEFAULT_LEAF))
-        return replace(
-            self,
-            num_leaves=self.num_leaves or 2**depth,
-            min_data_in_leaf=self.min_data_in_leaf or leaf_rows,
-        )
+        """The settings with the size of the leaves filled in, for so many training rows."""
+        leaf_rows = _LARGE_LEAF if rows >= _LARGE_TRAINING_SET else _SMALL_LEAF
+        return replace(self, min_data_in_leaf=self.min_data_in_leaf or leaf_rows)
+
+    def leaf_wise(self) -> Self:
+        """The settings with a learner that takes any leaf limit and penalty, and can stop early."""
+        return replace(self, learner=NEWTON) if self.learner == GRADIENT else self
 
 
 STANDARD_TREES = TreeSettings()
-# For comparing data sets or plans, where many models are fitted and only their order matters.
-QUICK_TREES = TreeSettings(rounds=16, learning_rate=0.2)
 CANARY_TREES = TreeSettings(learner=CANARY, learning_rate=1.0, num_leaves=9999)
+PENALISED_TREES = TreeSettings(learner=NEWTON, num_leaves=12, lambda_l1=1.0, lambda_l2=10.0)

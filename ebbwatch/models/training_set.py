@@ -1,11 +1,11 @@
 """From labelled snapshots to what a learner takes."""
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,22 +34,36 @@ def model_features(table: DataFrame, rule: DropRule = WITHOUT_PERSONAL_LOANS) ->
 
 
 def feature_vector(table: DataFrame, features: Sequence[str]) -> Column:
-    """The features as one Spark ML vector."""
+    """The features as one array of doubles."""
     values = (f"coalesce({number}, {literal(MISSING)})" for number in numbers_sql(table, features))
-    return array_to_vector(array_of(values))
+    return array_of(values)
+
+
+def with_vectors(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Stored keys, labels and ``features`` arrays, for rows that are scored again and again."""
+    vector = feature_vector(labelled, features).alias(VECTOR)
+    return checkpointed(labelled.select(*KEYS, LABEL, vector))
+
+
+def some_features(indices: Sequence[int]) -> Column:
+    """Those elements of the ``features`` array. The plan is the same size for any number of them."""
+    wanted = F.from_json(F.lit(json.dumps(indices)), "array<int>")
+    return F.transform(wanted, lambda index: F.col(VECTOR)[index])
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored rows of keys, ``features`` vector, 0/1 ``label`` and weight, for any number of fits.
+    """Stored rows of keys, ``features`` array, 0/1 ``label`` and weight, for any number of fits.
 
     The rows are laid out by their keys, so a fit does not depend on the order of the input.
+    ``stayer_share`` is the share of the staying customers that thinning has left in them.
     """
 
     rows: DataFrame
     features: Sequence[str]
     size: int
     positives: int
+    stayer_share: float = 1.0
 
     @classmethod
     def of(
@@ -57,23 +71,23 @@ class TrainingSet:
         labelled: DataFrame,
         features: Sequence[str] | None = None,
         include_next_month: bool = True,
+        stayer_share: float = 1.0,
     ) -> Self:
-        """Take all labelled rows. ``BAJA+2`` is positive, and so is ``BAJA+1`` if included."""
+        """Take all labelled rows. ``BAJA+2`` is positive, and so is ``BAJA+1`` if included.
+
+        The labels are counted first, so the rows should be stored or cheap to count.
+        """
         features = list(model_features(labelled) if features is None else features)
-        rows = checkpointed(
-            with_targets(labelled.where(F.col(LABEL).isNotNull())).select(
-                *KEYS,
-                feature_vector(labelled, features).alias(VECTOR),
-                is_leaver(include_next_month).cast("double").alias(TARGET),
-                WEIGHT,
-            )
+        vectors = labelled.select(*KEYS, LABEL, feature_vector(labelled, features).alias(VECTOR))
+        rows = with_targets(vectors.where(F.col(LABEL).isNotNull())).select(
+            *KEYS, VECTOR, is_leaver(include_next_month).cast("double").alias(TARGET), WEIGHT
         )
         size, positives = rows.select(F.count("*"), F.count_if(F.col(TARGET) == 1)).first()
         cells = size * len(features)
         busy_tasks = min(math.ceil(cells / _MIN_CELLS_PER_TASK), parallelism(rows.sparkSession))
         tasks = max(busy_tasks, math.ceil(cells / _MAX_CELLS_PER_TASK), 2)
         rows = checkpointed(rows.repartition(tasks, *KEYS).sortWithinPartitions(*KEYS))
-        return cls(rows, features, size, positives)
+        return cls(rows, features, size, positives, stayer_share)
 
     @property
     def has_both_classes(self) -> bool:
@@ -84,3 +98,8 @@ class TrainingSet:
     def positive_rate(self) -> float:
         """The share of positive rows; 0 without rows."""
         return self.positives / max(self.size, 1)
+
+    @property
+    def thinning_log_odds(self) -> float:
+        """What to add to log-odds learnt from these rows to get those among all customers."""
+        return math.log(self.stayer_share) if self.stayer_share > 0 else 0.0

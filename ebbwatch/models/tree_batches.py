@@ -13,24 +13,30 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LEAF = -1
 
 
-def leaf_values_function(trees: Sequence[Sequence[Sequence[float]]]) -> Callable:
-    """A function from arrays of feature values to arrays with each tree's leaf value.
+def summed_steps_function(
+    trees: Sequence[Sequence[Sequence[float]]], features: Sequence[int], by_round: bool
+) -> Callable:
+    """A function from the values of the ascending ``features`` to the sum of the leaves reached.
 
-    A node is ``(value, feature, threshold, left, right)``, with ``LEAF`` as the feature of a leaf.
+    With ``by_round`` it gives an array of the sums after each tree. A node starts with
+    ``(value, feature, threshold, left, right)``, with ``LEAF`` as the feature of a leaf.
     """
-    tables = [[np.array(field) for field in zip(*nodes, strict=True)] for nodes in trees]
+    tables = [[np.array(field) for field in zip(*nodes, strict=True)][:5] for nodes in trees]
 
-    def leaf_values(arrays: pa.Array) -> pa.Array:
+    def summed_steps(arrays: pa.Array) -> pa.Array:
         cells = arrays.values.to_numpy()
         row_starts = arrays.offsets.to_numpy()[:-1]
         values = np.empty((len(arrays), len(tables)))
         for index, (value, feature, threshold, left, right) in enumerate(tables):
-            node = np.zeros(len(arrays), dtype=np.int64)
+            node, place = np.zeros(len(arrays), dtype=np.int64), np.searchsorted(features, feature)
             while (moving := np.flatnonzero(feature[node] != LEAF)).size:
                 at = node[moving]
-                goes_left = cells[row_starts[moving] + feature[at]] <= threshold[at]
+                goes_left = cells[row_starts[moving] + place[at]] <= threshold[at]
                 node[moving] = np.where(goes_left, left[at], right[at])
             values[:, index] = value[node]
-        return pa.ListArray.from_arrays(np.arange(len(arrays) + 1) * len(tables), values.ravel())
+        sums = values.cumsum(axis=1)
+        if not by_round:
+            return pa.array(sums[:, -1])
+        return pa.ListArray.from_arrays(np.arange(len(arrays) + 1) * len(tables), sums.ravel())
 
-    return leaf_values
+    return summed_steps

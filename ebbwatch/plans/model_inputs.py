@@ -1,5 +1,6 @@
 """The rows that the model jobs train on and score."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,10 +8,15 @@ from pyspark.sql import functions as F
 
 from ebbwatch.execution import broadcast_if_small, checkpointed
 from ebbwatch.operators.cleaning import coerce_text_numbers
-from ebbwatch.operators.labels import label_keys, labelled_rows
+from ebbwatch.operators.labels import label_keys, labelled_rows, last_month_of
+from ebbwatch.operators.recipes import FULL, FeatureRecipe
 from ebbwatch.operators.sampling import survives_thinning
-from ebbwatch.schema import MONTH
-from ebbwatch.sources.tables import read_extract
+from ebbwatch.plans.feature_tables import FEATURES, feature_parts, read_features
+from ebbwatch.schema import KEYS, LABEL_COLUMNS, MONTH
+from ebbwatch.sources.store import Store, fingerprint
+from ebbwatch.sources.tables import SNAPSHOTS, read_extract, read_snapshots, table_signature
+
+logger = logging.getLogger(__name__)
 
 
 def model_rows(
@@ -33,3 +39,24 @@ def train_and_test_rows(
 def chosen_keys(spark: SparkSession, data_dir: str, keep: Column) -> DataFrame:
     """The keys and labels that satisfy ``keep``, ready to be joined to a table of features."""
     return broadcast_if_small(label_keys(read_extract(spark, data_dir)).where(keep))
+
+
+def wide_rows(
+    store: Store, data_dir: str, keep: Column, recipe: FeatureRecipe = FULL
+) -> tuple[DataFrame, str]:
+    """The stored features and labels of the rows that satisfy ``keep``, and an id of their source.
+
+    The store's feature table is used unless it is out of date: built from another extract, or
+    lacking any of these rows. Otherwise the recipe is computed, and widens only these rows.
+    """
+    spark = store.spark
+    keys = chosen_keys(spark, data_dir, keep & ~F.col(MONTH).isin(list(recipe.dropped_months)))
+    source = table_signature(spark, data_dir, SNAPSHOTS)
+    if store.has(FEATURES):
+        newest, table = feature_parts(store)[-1], read_features(store).drop(*LABEL_COLUMNS)
+        is_same_source = newest.metadata.get("source", source) == source
+        if is_same_source and keys.select(*KEYS).subtract(table.select(*KEYS)).isEmpty():
+            return checkpointed(table.join(keys, list(KEYS))), fingerprint(source, newest.path)
+        logger.warning("The stored feature table is out of date; computing the features instead.")
+    snapshots = read_snapshots(spark, data_dir).where(F.col(MONTH) <= (last_month_of(keys) or 0))
+    return checkpointed(recipe.apply(snapshots, keys)), fingerprint(source, recipe)

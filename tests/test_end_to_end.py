@@ -68,8 +68,9 @@ def test_a_tuned_and_a_plain_experiment_are_combined(spark, settings):
 
 
 def test_a_process_fails_without_the_outputs_that_it_needs(spark, settings):
-    def execute(process):
-        return ChurnRun(spark, RunConfig.from_dict(settings | {"process": process})).execute()
+    def execute(process, **changes):
+        config = RunConfig.from_dict(settings | changes | {"process": process})
+        return ChurnRun(spark, config).execute()
 
     with pytest.raises(MissingOutputError, match="labelled"):
         execute("features")
@@ -77,6 +78,8 @@ def test_a_process_fails_without_the_outputs_that_it_needs(spark, settings):
     execute("features")
     with pytest.raises(MissingOutputError, match="backtest_statistics"):
         execute("final_prediction")
+    with pytest.raises(MissingOutputError, match="features"):
+        execute("backtest", features={"history_columns": ["matm"], "lags": [1]})
     with pytest.raises(ValueError, match="Unknown process"):
         execute("everything")
 

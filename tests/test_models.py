@@ -5,15 +5,18 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ebbwatch import campaign
 from ebbwatch.models import learning
 from ebbwatch.models.experiment import Experiment
 from ebbwatch.models.settings import CANARY_TREES, TreeSettings
-from ebbwatch.models.training_set import TrainingSet
+from ebbwatch.models.training_set import TrainingSet, with_vectors
+from ebbwatch.operators import recipes
+from ebbwatch.operators.columns import PERCENTILES_FOR_AMOUNTS
 from ebbwatch.operators.sampling import with_noise_columns
 from ebbwatch.plans import comparisons, experiments
-from ebbwatch.plans.model_inputs import train_and_test_rows
+from ebbwatch.plans.model_inputs import train_and_test_rows, wide_rows
 from ebbwatch.schema import LABEL_COLUMNS
 from ebbwatch.sources.tables import read_snapshots
 from tests.builders import FULL_SCHEMA, output_lines, peak_of, write_rows
@@ -50,7 +53,7 @@ def test_a_model_can_be_saved_and_cut_back(rows, training, bank, store, settings
         "shorter": learning.fit_model(training, replace(settings, rounds=2)),
     }
     kept = ["numero_de_cliente"]
-    by_round = learning.score_with(rows[1], {"rounds": model}, kept, by_round=True)
+    by_round = model.predict_by_round(with_vectors(rows[1], model.features), "rounds")
     found = learning.score_with(rows[1], models, kept).join(by_round, kept).collect()
 
     assert bank.auc(found, 202107) > GOOD_AUC
@@ -73,8 +76,8 @@ def test_canaries_stop_trees_and_steps_are_bounded(rows, training):
     assert max(abs(node.value) for tree in model.trees for node in tree) == settings.gradient_bound
 
     only_noise = TrainingSet.of(rows[0], ["canarito_1", "matm"])
-    stumps = learning.fit_model(only_noise, CANARY_TREES).trees
-    assert [len(tree) for tree in stumps] == [1, 1, 1]
+    stumps = learning.fit_model(only_noise, replace(CANARY_TREES, rounds=5)).trees
+    assert [len(tree) for tree in stumps] == [1] * 5
     with pytest.raises(ValueError, match="canarito"):
         learning.fit_model(replace(training, features=["matm"]), CANARY_TREES)
 
@@ -87,12 +90,14 @@ def test_rows_that_lack_a_class_give_a_constant(rows, store, label, probability)
     assert scores.distinct().collect() == [(probability,)]
 
 
-def test_settings_are_checked_and_leaves_grow_with_the_data():
+def test_settings_are_checked_and_only_the_least_leaf_depends_on_the_rows():
     with pytest.raises(ValueError, match="learning_rate=0"):
         TreeSettings(learning_rate=0)
     sized = [TreeSettings().for_rows(size) for size in (5, 50_000, 10**9)]
-    assert [settings.min_data_in_leaf for settings in sized] == [1, 500, 500]
-    assert [settings.max_depth for settings in sized] == [2, 3, 8]
+    assert [settings.min_data_in_leaf for settings in sized] == [20, 500, 500]
+    assert {settings.num_leaves for settings in sized} == {16}
+    with pytest.raises(ValueError, match="num_leaves=72, lambda_l2=1"):
+        TreeSettings(num_leaves=72, lambda_l2=1)
     with pytest.raises(ValueError, match="cannot learn from 202107"):
         Experiment(train_months=[202107]).training_months(202107)
     assert len(set(campaign.model_seeds(50))) == 50
@@ -104,6 +109,8 @@ def test_backtest_stores_models_scores_and_statistics(spark, bank, store):
     statistics = {row[:2]: row.asDict() for row in store.read("backtest_statistics").collect()}
 
     assert len(statistics) == 2 * 3
+    full_table = recipes.FULL.apply(read_snapshots(spark, bank.path, [201901]))
+    allowed = PERCENTILES_FOR_AMOUNTS.kept(full_table.columns)[2:]
     for month in campaign.TEST_MONTHS:
         first, second, mean = (
             sorted(row for row in found if (row.foto_mes, row.semilla) == (month, seed))
@@ -118,6 +125,7 @@ def test_backtest_stores_models_scores_and_statistics(spark, bank, store):
         assert header == "numero_de_cliente,Predicted"
         features = learning.load_model(store, experiment.model_name(month, 259621)).features
         assert {"canarito_5", "mcuentas_saldo_percentil", "cproductos_slope"} <= set(features)
+        assert features[5:] == allowed and len(allowed) > 2000
     assert experiment.model_name(202106, 1) != experiment.model_name(202107, 1)
 
 
@@ -145,6 +153,23 @@ def test_bulk_scoring_covers_every_snapshot(spark, bank):
     assert sorted(row[:2] for row in found) == sorted(bank.later_months)
     assert all(row.predicted == row.predicted_before_save for row in found)
     assert bank.auc((row for row in found if row.foto_mes == 202106), 202106) > GOOD_AUC
+    trained_on = [row for row in found if row.foto_mes in campaign.TRAIN_MONTHS]
+    churn_rate = fmean(bank.later_months[row[:2]] < 2 for row in trained_on)
+    assert fmean(row.predicted for row in trained_on) == pytest.approx(churn_rate, rel=0.25)
+
+
+def test_a_stored_table_without_the_newest_month_is_not_used(spark, bank, store):
+    store.write_table("features", read_snapshots(spark, bank.path).where("foto_mes <= 202107"))
+    recipe = recipes.FeatureRecipe(history_columns=["ctrx_quarter"], lags=[1])
+    rows, _ = wide_rows(store, bank.path, F.col("foto_mes").isin(202107, 202109), recipe)
+    assert rows.count() == len(bank.labels([202107, 202109])) and "ctrx_quarter_lag_1" in rows.columns
+
+
+def test_a_returning_customer_has_lags_from_before_the_blended_months(spark, tmp_path):
+    history = [{"numero_de_cliente": 1, "foto_mes": m, "matm": m % 100} for m in (202003, 202102)]
+    write_rows(tmp_path / "customer_months.parquet", history, FULL_SCHEMA)
+    rows, _ = comparisons.rows_with_history(spark, str(tmp_path), [202102])
+    assert rows.select("matm_lag_1", "matm_delta_1", "matm_lag_2").collect() == [(3, -1, None)]
 
 
 def test_the_real_signal_ranks_above_the_noise(spark, bank):
