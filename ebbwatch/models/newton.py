@@ -1,9 +1,8 @@
 """Newton boosting, round by round, with a limit on the leaves and penalties on their values.
 
-Each round fits one distributed Spark ML regression tree to the Newton steps of the log loss, and
-takes its splits best first until the leaves run out. Spark grows whole levels, so it is given a
-working depth, which is raised whenever a leaf at that depth could have been split. The depth
-therefore affects the work, never the tree.
+The features are binned once. For each level of a tree, every partition sums its rows' gradients by
+node, feature and bin, and Spark adds the sums; their size does not depend on the number of rows.
+Splits are taken best first until the leaves run out. The rows keep a running margin.
 
 The ``canary`` learner also offers noise columns. Where one of them has the best split, no real
 feature has more to say about the node's rows, and the node stays a leaf. That takes the place of
@@ -12,50 +11,47 @@ tuning the size of the trees.
 
 import heapq
 import math
+import operator
+import pickle
 import random
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
-from typing import Any, NamedTuple
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark import RDD, StorageLevel
 from pyspark.sql import functions as F
 
-from ebbwatch.execution import checkpointed
 from ebbwatch.functions.draws import uniform
-from ebbwatch.functions.numbers import sigmoid
+from ebbwatch.models import histogram_batches
+from ebbwatch.models.histogram_batches import CURVATURE, PULL, ROWS, Path
 from ebbwatch.models.settings import CANARY, TreeSettings
-from ebbwatch.models.training_set import TARGET, TrainingSet, some_features
-from ebbwatch.models.trees import Node, TreeModel, summed_steps
+from ebbwatch.models.training_set import TARGET, VECTOR, TrainingSet
+from ebbwatch.models.tree_batches import LEAF
+from ebbwatch.models.trees import Node, TreeModel
 from ebbwatch.operators.sampling import NOISE_PREFIX
 from ebbwatch.schema import KEYS, WEIGHT
 
-_MARGIN = "margin"
-# Keeps the Newton step of a confidently scored row finite.
-_MIN_CURVATURE = 1e-12
-_ROUNDS_PER_CHECKPOINT = 8
-_SPARK_MAX_DEPTH = 30
-_DEPTH_STEP = 3
+# As in Spark's own trees, a probe of the rows places the edges of the bins. All rows are binned.
+_PROBES_PER_BIN = 100
+# Keeps the step of a confidently scored leaf finite.
+_MIN_CURVATURE = 1e-9
+# A smaller gain is rounding noise.
+_MIN_GAIN = 1e-9
+_ROUNDS_PER_CHECKPOINT = 12
+# At 24 bytes a bin, a job's histograms take about 24 MB.
+_BINS_PER_JOB = 1_000_000
 
 
-class _Grown(NamedTuple):
-    """A node of Spark's tree, with the sums of its rows' negative gradients and curvatures."""
+class _Split(NamedTuple):
+    """A node's best split, with the sums of the rows on either side."""
 
-    source: Any
-    depth: int
-    rows: int
-    pull: float
-    curvature: float
-
-    def step(self, settings: TreeSettings) -> float:
-        """The change of the log-odds that minimises the penalised loss."""
-        shrunk = math.copysign(max(abs(self.pull) - settings.lambda_l1, 0), self.pull)
-        return shrunk / (self.curvature + settings.lambda_l2)
-
-    def worth(self, settings: TreeSettings) -> float:
-        """Twice the loss that this step saves."""
-        return self.step(settings) ** 2 * (self.curvature + settings.lambda_l2)
+    gain: float
+    feature: int
+    last_bin: int
+    left: np.ndarray
+    right: np.ndarray
 
 
 def boost(training: TrainingSet, settings: TreeSettings) -> Iterator[TreeModel]:
@@ -67,93 +63,126 @@ def boost(training: TrainingSet, settings: TreeSettings) -> Iterator[TreeModel]:
     real = [index for index, canary in enumerate(is_canary) if not canary]
     if settings.learner == CANARY and not canaries:
         raise ValueError(f"The canary learner needs features named {NOISE_PREFIX}_*.")
-    rate = training.positive_rate
+    rate, edges = training.positive_rate, _bin_edges(training, settings.max_bins)
     model = TreeModel(training.features, math.log(rate / (1 - rate)))
-    stored, stored_rounds = training.rows.withColumn(_MARGIN, F.lit(model.base_margin)), 0
-    chooser, depth = random.Random(settings.seed), _DEPTH_STEP
-
-    for done in range(settings.rounds):
-        unstored = summed_steps(model.trees[stored_rounds:])
-        rows = stored.withColumn(_MARGIN, F.col(_MARGIN) + unstored)
-        if done - stored_rounds == _ROUNDS_PER_CHECKPOINT:
-            rows = stored = checkpointed(rows)
-            stored_rounds = done
-        if settings.bagging_fraction < 1:
-            draw = uniform(settings.seed, f"bag {done}", *KEYS)
-            rows = rows.where(draw < settings.bagging_fraction)
-        offered = chooser.sample(real, math.ceil(settings.feature_fraction * len(real))) + canaries
-        tree, depth = _grow(rows, offered, canaries, settings, depth + _DEPTH_STEP)
-        model = replace(model, trees=(*model.trees, tree))
-        yield model
-
-
-def _grow(
-    rows: DataFrame, offered: list[int], canaries: list[int], settings: TreeSettings, depth: int
-) -> tuple[list[Node], int]:
-    """One tree and its depth. Weighted by curvature, a node's mean is its Newton step."""
-    churn = sigmoid(F.col(_MARGIN))
-    curvature = F.greatest(churn * (1 - churn), F.lit(_MIN_CURVATURE))
-    examples = rows.select(
-        array_to_vector(some_features(offered)).alias("offered"),
-        ((F.col(TARGET) - churn) / curvature).alias("step"),
-        (F.col(WEIGHT) * curvature).alias(WEIGHT),
-    ).persist()
-    learner = DecisionTreeRegressor(
-        featuresCol="offered",
-        labelCol="step",
-        weightCol=WEIGHT,
-        maxBins=settings.max_bins,
-        minInstancesPerNode=settings.min_data_in_leaf,
-        seed=settings.seed,
-    )
+    stored = _blocks(training, edges, model.base_margin).persist(StorageLevel.MEMORY_AND_DISK)
+    chooser, unstored_leaves = random.Random(settings.seed), ()
     try:
-        if settings.bagging_fraction < 1 and examples.isEmpty():
-            return [Node(0.0)], 0
-        while True:
-            depth = min(depth, _SPARK_MAX_DEPTH)
-            # The nodes are public in Spark ML, but PySpark has no wrapper for them.
-            root = learner.setMaxDepth(depth).fit(examples)._call_java("rootNode")
-            tree, deepest_open = _best_splits(root, offered, canaries, settings)
-            if deepest_open < depth or depth == _SPARK_MAX_DEPTH:
-                return tree, deepest_open
-            depth += _DEPTH_STEP
+        for done in range(settings.rounds):
+            blocks = stored.map(partial(histogram_batches.advanced, leaves=unstored_leaves))
+            if done and done % _ROUNDS_PER_CHECKPOINT == 0:
+                blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+                blocks.count()
+                stored.unpersist()
+                stored, unstored_leaves = blocks, ()
+            chosen = chooser.sample(real, math.ceil(settings.feature_fraction * len(real)))
+            bag = chooser.getrandbits(64) | 1, settings.bagging_fraction
+            find = partial(_find_splits, blocks, np.array(chosen + canaries), bag, settings)
+            tree, paths = _grow(find, canaries, edges, settings)
+            leaves = ((path, node.value) for path, node in zip(paths, tree) if node.feature == LEAF)
+            unstored_leaves = (*unstored_leaves, *leaves)
+            model = replace(model, trees=(*model.trees, tree))
+            yield model
     finally:
-        examples.unpersist()
+        stored.unpersist()
+
+
+def _bin_edges(training: TrainingSet, bins: int) -> list[np.ndarray]:
+    """Per feature, ascending thresholds between its values: all of them, or else its quantiles."""
+    share = _PROBES_PER_BIN * bins / training.size
+    probe = training.rows.where(uniform(0, "bins", *KEYS) < share).select(VECTOR).toArrow()
+    values = probe[VECTOR].combine_chunks().flatten().to_numpy().reshape(len(probe), -1)
+    edges = []
+    for column in values.T:
+        distinct, counts = np.unique(column, return_counts=True)
+        between = distinct[:-1] / 2 + distinct[1:] / 2
+        if len(between) >= bins:
+            places = np.searchsorted(counts.cumsum(), len(column) * np.arange(1, bins) / bins)
+            between = between[np.unique(np.minimum(places, len(between) - 1))]
+        edges.append(between)
+    return edges
+
+
+def _blocks(training: TrainingSet, edges: list[np.ndarray], margin: float) -> RDD:
+    """An RDD, because a fit runs hundreds of short jobs, and planning each would cost the most."""
+    rows = training.rows.select(VECTOR, TARGET, WEIGHT, F.xxhash64(*KEYS))
+    to_blocks = partial(histogram_batches.binned_blocks, edges=edges, margin=margin)
+    blocks = rows.toDF("values", "label", "weight", "key").mapInArrow(to_blocks, "block binary")
+    return blocks.rdd.map(operator.itemgetter(0)).map(pickle.loads)
+
+
+def _step(sums: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    """The change of the log-odds that minimises the penalised loss."""
+    return _shrunk(sums, settings) / np.maximum(sums[CURVATURE] + settings.lambda_l2, _MIN_CURVATURE)
+
+
+def _shrunk(sums: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    return sums[PULL] - np.clip(sums[PULL], -settings.lambda_l1, settings.lambda_l1)
+
+
+def _find_splits(
+    blocks: RDD,
+    offered: np.ndarray,
+    bag: tuple[int, float],
+    settings: TreeSettings,
+    paths: Sequence[Path],
+) -> Iterator[_Split]:
+    def saved_loss(sums: np.ndarray) -> np.ndarray:
+        return _step(sums, settings) * _shrunk(sums, settings)
+
+    bins = settings.max_bins
+    summed = partial(histogram_batches.histograms, offered=offered, bins=bins, bag=bag)
+    per_job = max(_BINS_PER_JOB // (len(offered) * bins), 1)
+    for start in range(0, len(paths), per_job):
+        parts = blocks.mapPartitions(partial(summed, paths=paths[start : start + per_job]))
+        depth = 1 + math.ceil(math.log(parts.getNumPartitions(), 16))
+        for histogram in parts.treeReduce(np.add, depth) if depth > 2 else parts.reduce(np.add):
+            left = histogram.cumsum(axis=2).reshape(3, -1)
+            right = left[:, -1:] - left
+            gains = saved_loss(left) + saved_loss(right) - saved_loss(left[:, -1])
+            gains[np.minimum(left[ROWS], right[ROWS]) < settings.min_data_in_leaf] = 0
+            best = int(gains.argmax())
+            sides = left[:, best].copy(), right[:, best].copy()
+            yield _Split(gains[best], int(offered[best // bins]), best % bins, *sides)
 
 
-def _best_splits(
-    root: Any, offered: Sequence[int], canaries: Sequence[int], settings: TreeSettings
-) -> tuple[list[Node], int]:
-    """The nodes reached best split first, and the greatest depth at which a split was sought."""
-    nodes: list[Node] = []
-    splits: list[tuple] = []
-    sought = [0]
+def _grow(
+    find_splits: Callable[[Sequence[Path]], Iterator[_Split]],
+    canaries: Sequence[int],
+    edges: Sequence[np.ndarray],
+    settings: TreeSettings,
+) -> tuple[list[Node], list[Path]]:
+    """One tree, best split first, and the path to each of its nodes.
+
+    The tree is built from the splits known so far, and all of its unexamined leaves are then
+    examined together. That repeats until none is left, about once per level.
+    """
     bound = settings.gradient_bound if settings.learner == CANARY else math.inf
-
-    def read(source: Any, depth: int) -> _Grown:
-        sums = source.impurityStats()
-        curvature = max(sums.count(), _MIN_CURVATURE)
-        return _Grown(source, depth, sums.rawCount(), source.prediction() * curvature, curvature)
-
-    def add_leaf(grown: _Grown) -> int:
-        index, step = len(nodes), settings.learning_rate * grown.step(settings)
-        nodes.append(Node(max(-bound, min(step, bound)), rows=grown.rows))
-        if grown.rows < 2 * settings.min_data_in_leaf:
-            return index
-        sought.append(grown.depth)
-        if grown.source.getClass().getSimpleName() == "InternalNode":
-            split = grown.source.split()
-            if (feature := offered[split.featureIndex()]) not in canaries:
-                sides = (grown.source.leftChild(), grown.source.rightChild())
-                children = [read(side, grown.depth + 1) for side in sides]
-                gain = sum(child.worth(settings) for child in children) - grown.worth(settings)
-                if gain > 0:
-                    heapq.heappush(splits, (-gain, index, feature, split.threshold(), children))
-        return index
-
-    add_leaf(read(root, 0))
-    while splits and len(nodes) < 2 * settings.num_leaves - 1:
-        _, index, feature, threshold, children = heapq.heappop(splits)
-        left, right = map(add_leaf, children)
-        nodes[index] = Node(nodes[index].value, feature, threshold, left, right, nodes[index].rows)
-    return nodes, max(sought)
+    known: dict[Path, _Split] = {}
+
+    def add_leaf(path: Path, sums: np.ndarray) -> int:
+        step = settings.learning_rate * float(_step(sums, settings))
+        nodes.append(Node(max(-bound, min(step, bound)), rows=int(sums[ROWS])))
+        paths.append(path)
+        if (split := known.get(path)) is None:
+            if sums[ROWS] >= 2 * settings.min_data_in_leaf:
+                unexamined.append(path)
+        elif split.gain > _MIN_GAIN and split.feature not in canaries:
+            heapq.heappush(waiting, (-split.gain, len(nodes) - 1))
+        return len(nodes) - 1
+
+    unexamined: list[Path] = [()]
+    while unexamined:
+        known.update(zip(unexamined, find_splits(unexamined), strict=True))
+        nodes, paths, waiting, unexamined = [], [], [], []
+        add_leaf((), known[()].left + known[()].right)
+        while waiting and len(nodes) < 2 * settings.num_leaves - 1:
+            index = heapq.heappop(waiting)[1]
+            _, feature, last_bin, *sides = known[paths[index]]
+            left, right = (
+                add_leaf((*paths[index], (feature, last_bin, goes_left)), sums)
+                for goes_left, sums in zip((True, False), sides, strict=True)
+            )
+            threshold, parent = float(edges[feature][last_bin]), nodes[index]
+            nodes[index] = Node(parent.value, feature, threshold, left, right, parent.rows)
+    return nodes, paths

@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.models import newton
 from ebbwatch.models.learning import fit_model, load_model
 from ebbwatch.models.settings import CANARY_TREES, NEWTON, PENALISED_TREES, TreeSettings
 from ebbwatch.models.training_set import TrainingSet
@@ -47,14 +46,19 @@ def test_any_leaf_limit_is_met_exactly_and_penalties_shrink_the_leaves(bits):
     assert [node.value for node in penalised] == pytest.approx([-50 / 2000, 50 / 2000], rel=1e-3)
 
 
-def test_a_shallow_working_depth_does_not_cut_a_canary_tree(bits):
-    rows, settings = bits.rows.withColumn("margin", F.lit(0.0)), replace(CANARY_TREES, min_data_in_leaf=5)
-    tree, _ = newton._grow(rows, list(range(17)), list(range(5)), settings, depth=1)
-    assert depth_of(tree) == 9
+def test_only_canaries_limit_the_depth_of_a_tree(bits):
+    settings = replace(CANARY_TREES, rounds=1, min_data_in_leaf=5, feature_fraction=1.0)
+    assert depth_of(fit_model(bits, settings).trees[0]) == 9
+
+
+def test_each_tree_sees_its_own_share_of_the_rows(bits):
+    trees = fit_model(bits, TreeSettings(NEWTON, 3, num_leaves=2, bagging_fraction=0.25)).trees
+    seen = [tree[0].rows for tree in trees]
+    assert len(set(seen)) > 1 and seen == pytest.approx([2048] * 3, rel=0.08)
 
 
 def test_the_node_table_can_be_recomputed_from_the_rows(spark, bank, store):
-    settings = replace(PENALISED_TREES, rounds=10)
+    settings = replace(PENALISED_TREES, rounds=14)
     table = {row[:2]: row for row in penalised_tree_table(spark, bank.path, store.root, settings).collect()}
     rows = [row for row in bank.rows if 202101 <= row["foto_mes"] <= 202103]
     leavers = np.array([bank.later_months[row["numero_de_cliente"], row["foto_mes"]] < 2 for row in rows])
@@ -69,7 +73,7 @@ def test_the_node_table_can_be_recomputed_from_the_rows(spark, bank, store):
             node = table[tree, node.izquierda if goes_left else node.derecha]
         return node.nodo
 
-    for tree in range(1, 11):
+    for tree in range(1, 15):
         reached, churn = np.array([leaf_of(row, tree) for row in rows]), 1 / (1 + np.exp(-margins))
         assert len(set(reached)) <= 12
         for index in set(reached):
