@@ -26,7 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         forest = _flattened(forest.union(_hooks(edges)))
 
 
-def with_root(rows: DataFrame, forest: DataFrame, node: str, output: str | None = None) -> DataFrame:
+def with_root(
+    rows: DataFrame, forest: DataFrame, node: str, output: str | None = None
+) -> DataFrame:
     """Put the root of each row's node into ``output``, by default in place of the node."""
     roots = forest.select(F.col(NODE).alias(node), F.col(ROOT).alias("_root"))
     joined = rows.join(roots.hint("merge"), node, "left")
@@ -40,7 +42,9 @@ def _between_different(edges: DataFrame) -> DataFrame:
 
 
 def _hooks(edges: DataFrame) -> DataFrame:
-    return checkpointed_in_loop(edges.groupBy(F.col("high").alias(NODE)).agg(F.min("low").alias(ROOT)))
+    return checkpointed_in_loop(
+        edges.groupBy(F.col("high").alias(NODE)).agg(F.min("low").alias(ROOT))
+    )
 
 
 def _flattened(forest: DataFrame) -> DataFrame:

@@ -59,7 +59,9 @@ def input_row(columns: Iterable[str]) -> Column:
     return F.struct(*map(quoted, columns)).alias(INPUT_ROW)
 
 
-def restore_input(rows: DataFrame, columns: Sequence[str], added: Mapping[str, Column]) -> DataFrame:
+def restore_input(
+    rows: DataFrame, columns: Sequence[str], added: Mapping[str, Column]
+) -> DataFrame:
     """Unwrap ``input_row`` in the input's column order, with results added or put in place."""
     selected = {name.lower(): F.col(INPUT_ROW)[name].alias(name) for name in columns}
     selected |= {name.lower(): value.alias(name) for name, value in added.items()}

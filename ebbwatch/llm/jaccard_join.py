@@ -185,7 +185,9 @@ def drop_near_duplicates(
     components = JaccardJoin(docs, threshold, shingle_words).components()
     surplus = checkpointed(
         components.groupBy(DOC_ID)
-        .agg(F.bool_or(F.col(COMPONENT) == F.col(DOC_ID)).alias("leads"), F.count("*").alias("rows"))
+        .agg(
+            F.bool_or(F.col(COMPONENT) == F.col(DOC_ID)).alias("leads"), F.count("*").alias("rows")
+        )
         .where(~F.col("leads") | (F.col("rows") > 1))
     )
     kept = docs.join(as_join_side(surplus.select(DOC_ID)), DOC_ID, "left_anti")
@@ -224,7 +226,8 @@ def _ordered_sets(
     tasks = parallelism(texts.sparkSession)
     sketch = CountMin.sized_for(text_bytes, tasks, depth=1, counters_per_word=8, ceiling=2**40)
     copies = broadcast_if_small(documents.where(~is_first).select(DOC_ID, "digest"), 8)
-    blocks = texts.join(copies, [DOC_ID, "digest"], "left_anti").select(sketch.block_of(DOC_ID), "*")
+    distinct = texts.join(copies, [DOC_ID, "digest"], "left_anti")
+    blocks = distinct.select(sketch.block_of(DOC_ID), "*")
 
     def shingles(rows: pa.Table) -> np.ndarray:
         return np.concatenate(shingle_sets(rows[TEXT], shingle_words))
@@ -284,7 +287,9 @@ def _leaders(active: DataFrame, rule: SizeAwareJoin) -> DataFrame:
     keys = checkpointed(keys.where(overlap * whole >= size * share))
     lists = checkpointed(
         keys.groupBy("key")
-        .agg(F.min(DOC_ID).alias("leader"), F.min(SIZE).alias("smallest"), F.count("*").alias("sets"))
+        .agg(
+            F.min(DOC_ID).alias("leader"), F.min(SIZE).alias("smallest"), F.count("*").alias("sets")
+        )
         .where(F.col("sets") > 1)
     )
     return (
@@ -315,7 +320,7 @@ def _tree_tiles(members: DataFrame) -> DataFrame:
 def _open_tiles(members: DataFrame) -> DataFrame:
     """A tile for any two chunks of a group, unless all of their members have one label.
 
-    A label that fills a good part of a chunk gets chunks of its own; the others are pooled.
+    A label that fills more than a chunk gets chunks of its own; the others are pooled.
     """
     weights = members.groupBy("leader", "label").agg(F.sum("weight").alias("total"))
     crowds = broadcast_if_small(weights.where(F.col("total") > 1))

@@ -1,6 +1,6 @@
 """The corpus operators with their standard settings, each on the whole of its table.
 
-``data_dir`` holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
+``data_dir`` holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality),
 ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
 """
 

@@ -108,7 +108,9 @@ def inherit_labels(blocks: Sequence[Block], labels: Sequence[str], good_edges: b
     return kept
 
 
-def _last_decided(labels: Iterable[str], joints: Iterable[int], good_edge: bool) -> list[_Neighbour]:
+def _last_decided(
+    labels: Iterable[str], joints: Iterable[int], good_edge: bool
+) -> list[_Neighbour]:
     neighbours, depth, is_good = [], 0, good_edge
     follows_decided = False
     for label, joint in zip(labels, joints, strict=False):

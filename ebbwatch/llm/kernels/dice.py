@@ -73,10 +73,11 @@ class TemplateIndex:
         for text, hits in self._stretches(words, codes):
             pieces = _pieces(hits, words, raw)
             for match in _without_overlaps(self._passages(pieces, bigrams, codes)):
-                places = words.text_offsets[text], words.starts[match.first], words.ends[match.last + 1]
+                bounds = words.starts[match.first], words.ends[match.last + 1]
+                places = words.text_offsets[text], *bounds
                 base, start, end = (places - np.searchsorted(continuation_bytes, places)).tolist()
-                span = {"start": start - base, "end": end - base}
-                found[text].append({"licence": self._licences[match.template], "dice": match.dice} | span)
+                named = {"licence": self._licences[match.template], "dice": match.dice}
+                found[text].append(named | {"start": start - base, "end": end - base})
         return pa.array(found, MATCHES_TYPE)
 
     def _bigrams(self, words: Words) -> np.ndarray:
@@ -124,7 +125,9 @@ class TemplateIndex:
         overlaps = self._has[[code for code in passage.values() if code >= 0], wanted].sum(axis=0)
         dice = 2 * overlaps / (len(passage) + self._sizes[wanted])
         best = int(dice.argmax())
-        rivals = {self._licences[wanted.start + tied] for tied in np.flatnonzero(dice == dice[best])}
+        rivals = {
+            self._licences[wanted.start + tied] for tied in np.flatnonzero(dice == dice[best])
+        }
         if dice[best] < self._threshold - _SLACK or len(rivals) > 1:
             return None
         return wanted.start + best, int(overlaps[best]), float(dice[best])

@@ -68,7 +68,7 @@ class Encoder:
     def _with_fallback(
         self, ids: np.ndarray, starts: np.ndarray, points: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Spell characters without a piece in bytes, or else make a run of them one unknown piece."""
+        """Spell characters without a piece in bytes, or make a run of them one unknown."""
         missing = ids == self._lattice.no_piece
         if not len(self._byte_ids):
             continues = missing & np.roll(missing, 1) & (np.diff(starts, prepend=-2) == 1)

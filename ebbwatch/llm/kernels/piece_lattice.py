@@ -143,7 +143,7 @@ class Lattice:
         return winners
 
     def _fit(self, left_id: int, right_id: int) -> bool:
-        """Replay the merges of both pieces by priority, and see that none across them comes first."""
+        """Replay the merges of both pieces by priority: none across them may come first."""
         right = self._history(right_id)
         if right is None or left_id == self.no_piece:
             return right is not None

@@ -99,7 +99,9 @@ class WindowBlock:
         opens = arrays.starts_run(documents) | (np.diff(first_words, prepend=0) > self._size)
         return first_words[opens], first_words[np.roll(opens, -1)] + self._size, documents[opens]
 
-    def _texts_without(self, first: np.ndarray, stop: np.ndarray, documents: np.ndarray) -> pa.Array:
+    def _texts_without(
+        self, first: np.ndarray, stop: np.ndarray, documents: np.ndarray
+    ) -> pa.Array:
         """A span goes with the white space after it, or before it if that would lose a line end."""
         words, texts = self._words, self._rows["text"]
         data, offsets = arrays.column_bytes(texts)
@@ -112,7 +114,9 @@ class WindowBlock:
         cut_from = np.where(opens_text, offsets[documents], cut_from)
         cut_to = np.where(closes_text, offsets[documents + 1], cut_to)
 
-        stretches = np.diff(np.column_stack([cut_from, cut_to]).ravel(), prepend=0, append=len(data))
+        stretches = np.diff(
+            np.column_stack([cut_from, cut_to]).ravel(), prepend=0, append=len(data)
+        )
         kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
         cuts_before = np.searchsorted(documents, np.arange(len(offsets)))
         offsets = offsets - arrays.offsets_of(cut_to - cut_from)[cuts_before]

@@ -21,7 +21,7 @@ from ebbwatch.llm.kernels.words import LOWER_CASE, Words, window_hashes
 
 
 def shingle_sets(texts: pa.ChunkedArray, size: int) -> list[np.ndarray]:
-    """Each text's distinct shingle hashes, ascending. Too few words make one shingle; none, none."""
+    """Each text's distinct shingle hashes, ascending. Too few words make one shingle."""
     words = Words.of(texts, LOWER_CASE)
     hashes = words.hashes()
     shingles = window_hashes(hashes, size)

@@ -116,7 +116,9 @@ class WindowNetwork:
         chances = np.empty((len(tokens.ids), self._digits.shape[1]), np.float32)
         for start in range(0, len(chances), _TOKENS_PER_STEP):
             step = slice(start, start + _TOKENS_PER_STEP)
-            *_, odds, totals, chosen = self._forward(layers, tokens.ids[step], tokens.contexts[step])
+            *_, odds, totals, chosen = self._forward(
+                layers, tokens.ids[step], tokens.contexts[step]
+            )
             chances[step] = (odds.ravel()[chosen] / totals).reshape(-1, chances.shape[1])
         np.maximum(chances, np.finfo(np.float32).tiny, out=chances)
         return (np.log(chances) @ np.ones(chances.shape[1], np.float32)).astype(np.float64)
@@ -159,7 +161,9 @@ class WindowNetwork:
         chosen = np.arange(0, odds.size, _BASE) + self._digits.take(ids, axis=0).ravel()
         return inputs, hidden, odds, odds @ np.ones(_BASE, np.float32), chosen
 
-    def _backward(self, layers: Layers, slopes: Layers, ids: np.ndarray, contexts: np.ndarray) -> None:
+    def _backward(
+        self, layers: Layers, slopes: Layers, ids: np.ndarray, contexts: np.ndarray
+    ) -> None:
         """Put the gradient of the dense layers into ``slopes``, and step the embeddings in use."""
         inputs, hidden, errors, totals, chosen = self._forward(layers, ids, contexts)
         errors /= totals[:, None]

@@ -30,7 +30,7 @@ _WEIGHTS_PER_ROW = 1024
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network, the stored count of every word, and the total of the rare words' counts."""
+    """A trained network, the stored count of every word, and the rare words' total."""
 
     network: WindowNetwork
     weights: np.ndarray
@@ -70,7 +70,9 @@ class MaskedModel:
                 for texts in slices(batch[TEXT]):
                     tokens = network.tokens(texts)
                     text_of, is_rare = arrays.owners(tokens.counts), tokens.ids == RARE
-                    sums = np.bincount(text_of, network.log_probabilities(weights, tokens), len(texts))
+                    sums = np.bincount(
+                        text_of, network.log_probabilities(weights, tokens), len(texts)
+                    )
                     offsets = np.searchsorted(text_of[is_rare], np.arange(len(texts) + 1))
                     rare_words = tokens.hashes[is_rare].view(np.int64)
                     yield pa.record_batch(

@@ -85,7 +85,9 @@ def mix_sources(
     # As a field of a struct, a null source joins like any other.
     key = F.struct(F.col(SOURCE).alias(SOURCE)).alias("key")
     sized = docs.select(
-        key, tokens.alias("size"), uniform(seed, "mix", DOC_ID).alias("draw"), input_row(docs.columns)
+        key, tokens.alias("size"), uniform(seed, "mix", DOC_ID).alias("draw"), input_row(
+            docs.columns
+        )
     )
     narrow = checkpointed(sized.select("key", "size", "draw"))
     histogram = _compact(narrow.groupBy("key", "size").agg(F.sum("size").alias("tokens")))
@@ -156,7 +158,8 @@ def _solve_dual(histogram: DataFrame, targets: DataFrame, max_copies: int) -> Da
     gradient = F.col("gradient")
     is_solved = F.abs(gradient) <= _TOLERANCE * target
     newton = tilt - F.try_divide(gradient, "hessian")
-    step = F.when(is_solved, tilt).when(newton.between(low, high), newton).otherwise((low + high) / 2)
+    bracketed = F.when(newton.between(low, high), newton).otherwise((low + high) / 2)
+    step = F.when(is_solved, tilt).otherwise(bracketed)
     narrowed = {
         "low": F.when(gradient < 0, tilt).otherwise(low),
         "high": F.when(gradient > 0, tilt).otherwise(high),

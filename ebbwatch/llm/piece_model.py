@@ -44,7 +44,9 @@ class PieceModel:
             "an unknown piece": UNKNOWN in self.kinds,
             "no user-defined pieces": set(self.kinds) <= {NORMAL, UNKNOWN, CONTROL, BYTE},
             "a piece for each character in use": alphabet >= {SPACE_MARK, *"".join(normal)},
-            "no piece across words": all(SPACE_MARK not in own.lstrip(SPACE_MARK) for own in normal),
+            "no piece across words": all(
+                SPACE_MARK not in own.lstrip(SPACE_MARK) for own in normal
+            ),
         }
         if unmet := [need for need, is_met in needs.items() if not is_met]:
             raise ValueError(f"The model must have {' and '.join(unmet)}.")

@@ -97,7 +97,7 @@ def fit_quality_model(
 
     Other labels, null ones and null ids are ignored. Several labels of one ``doc_id`` count as
     their mean, and a repeated document counts each time. With one class only, every text with words
-    gets that class; with no examples at all it gets 1, so that nothing is rejected without evidence.
+    gets that class; with no examples at all it gets 1, so nothing is rejected without evidence.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
@@ -113,7 +113,9 @@ def fit_quality_model(
     lowest, highest, *spreads = examples.select(F.min("label"), F.max("label"), *spreads).first()
     # The floor keeps a statistic that hardly varies among the examples from dominating distances.
     widths = np.array([max(spread or 0.0, 0.05) for spread in spreads])
-    features = FourierFeatures.draw(widths * bandwidth * math.sqrt(len(widths)), feature_count, seed)
+    features = FourierFeatures.draw(
+        widths * bandwidth * math.sqrt(len(widths)), feature_count, seed
+    )
     if lowest == highest:
         constant = np.array([1.0 if lowest is None else lowest])
         return QualityModel(features, np.zeros(feature_count + 1), np.zeros(1), constant)
@@ -128,8 +130,8 @@ def fit_quality_model(
 def _examples(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """Stored rows of statistics, label and fold. Copies of a text fall into one fold."""
     known = labels.select(DOC_ID, F.col(label).cast("double").alias("label"))
-    known = known.where(F.col("label").isin(0, 1)).groupBy(DOC_ID).agg(F.avg("label").alias("label"))
-    known = checkpointed(known)
+    known = known.where(F.col("label").isin(0, 1))
+    known = checkpointed(known.groupBy(DOC_ID).agg(F.avg("label").alias("label")))
     statistics = map_texts(TEXT, text_statistics, "array<double>").alias("statistics")
     texts = docs.select(DOC_ID, TEXT)
     if fits_broadcast(known):

@@ -27,7 +27,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     Also adds ``round_trips``: whether the ids decode to exactly the text. An empty text has no ids.
     A null text has null ids and 0 tokens, and round-trips. Between equal scores, BPE merges the
-    leftmost pair first and a unigram model takes the longer last piece. Rows are treated one by one.
+    leftmost pair first and a unigram model takes the longer last piece. Rows are treated one by
+    one.
     """
 
     def make_kernel() -> Callable[[pa.Array], pa.Array]:

@@ -82,9 +82,10 @@ def top_k_search(
         floors = best.where(F.col("rank") == k).drop("rank")
         steps = F.explode(F.sequence(F.lit(visited), F.lit(visited + width - 1))).alias("step")
         shard = (_bucket(QUERY_ID, "shard", shards) + F.col("step")) % shards
-        visits = queries.join(floors, QUERY_ID, "left").select("*", steps).withColumn("shard", shard)
+        visits = queries.join(floors, QUERY_ID, "left").select("*", steps)
+        visits = visits.withColumn("shard", shard).drop("step")
         blocks = max(math.ceil(query_count * width / shards / block_queries), 1)
-        hits = _search_trees(trees, visits.drop("step"), blocks, k, skip_own_id)
+        hits = _search_trees(trees, visits, blocks, k, skip_own_id)
         ranked = best.drop("rank").union(hits).withColumn("rank", F.row_number().over(by_score))
         best, visited = checkpointed(ranked.where(F.col("rank") <= k)), visited + width
     return best.select(QUERY_ID, "rank", VEC_ID, "score")
@@ -98,7 +99,9 @@ def _usable(rows: DataFrame, key: str) -> DataFrame:
     rows = rows.select(
         F.col(key).cast("long").alias(key), F.col(VECTOR).cast("array<long>").alias(VECTOR)
     )
-    complete = rows.where(F.col(key).isNotNull() & F.forall(VECTOR, lambda value: value.isNotNull()))
+    complete = rows.where(
+        F.col(key).isNotNull() & F.forall(VECTOR, lambda value: value.isNotNull())
+    )
     return checkpointed(complete.groupBy(key).agg(F.min(VECTOR).alias(VECTOR)))
 
 

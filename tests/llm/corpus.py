@@ -13,8 +13,8 @@ FUNCTION_WORDS = "the of and to a in is that it for".split()
 ODD_TEXTS = [None, "", " \t\r\n", "one", "Ünï cödé 漢字 😀", "nul\x00byte here", "x" * 5000]
 
 # Names that the operators use for their working columns, and one that needs quoting.
-CLASHING = """block shard rank key draw band priority tilt cutoff weight label fold statistics digest
-    row word count input_row a.b""".split()
+CLASHING = """block shard rank key draw band priority tilt cutoff weight label fold statistics
+    digest row word count input_row a.b""".split()
 
 
 def words_of(text: str | None) -> list[str]:

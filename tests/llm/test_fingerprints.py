@@ -13,7 +13,8 @@ from tests.llm.corpus import documents
 
 
 def fingerprints_of(spark, *texts):
-    return [row.fingerprint for row in with_fingerprints(documents(spark, enumerate(texts))).collect()]
+    hashed = with_fingerprints(documents(spark, enumerate(texts)))
+    return [row.fingerprint for row in hashed.collect()]
 
 
 def on_pairs(spark, pairs, value):
@@ -23,7 +24,9 @@ def on_pairs(spark, pairs, value):
 
 def test_order_and_blank_lines_do_not_count_but_repeats_do(spark):
     alike = fingerprints_of(spark, "a b\nc", "c\na b", " c\r\n\n\ta b \n")
-    unlike = fingerprints_of(spark, "a b\nc", "a b\nc\nc", "b a\nc", "a b c", "A b\nc", "c\n" * 2**16)
+    unlike = fingerprints_of(
+        spark, "a b\nc", "a b\nc\nc", "b a\nc", "a b c", "A b\nc", "c\n" * 2**16
+    )
     assert len(set(alike)) == 1 and len(set(unlike) - {"0" * 1024}) == 6
 
 

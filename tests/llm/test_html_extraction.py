@@ -19,9 +19,11 @@ main_text = STANDARD_RULES.main_text
 
 def test_rules_alone_find_the_article_on_a_page_without_hints():
     page = f"""<body><div>Bay Times</div>{MENU}
-        <div><h1>Boats</h1><p>{LONG}</p><p>Really.</p><p>{LONG}</p><p>{MEDIUM}</p><p>The end.</p></div>
+        <div><h1>Boats</h1><p>{LONG}</p><p>Really.</p><p>{LONG}</p>
+        <p>{MEDIUM}</p><p>The end.</p></div>
         <div><div>Weather</div><div>{KEYWORDS}</div></div>{MENU}<div>{MEDIUM}</div>{MENU}
-        <div>&copy; Bay Times, and all of the rights in it are kept by the owner of the site</div>"""
+        <div>&copy; Bay Times, and all of the rights in it are kept by the owner of the
+        site</div>"""
     assert main_text(page).split("\n") == ["Boats", LONG, "Really.", LONG, MEDIUM, "The end."]
 
 
@@ -67,7 +69,9 @@ def test_references_inline_tags_and_white_space():
     assert main_text(page) == "a&lt;b é€ bold next\nblock"
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <![x <!-- <main> <h1> <li> & x <".split())))
+@given(st.lists(
+    st.sampled_from("<p> </p> <div> </div> <a> </a> <![x <!-- <main> <h1> <li> & x <".split()))
+)
 @settings(deadline=None, database=None)
 def test_broken_markup_never_fails(parts):
     assert "\n\n" not in main_text("".join(parts))

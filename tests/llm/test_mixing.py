@@ -29,7 +29,7 @@ def filled_targets(sizes, weights):
 @pytest.fixture(scope="module")
 def docs(spark):
     chooser = random.Random(2)
-    sources = chooser.choices(list(WEIGHTS), [1, 3, 2, 6, 12, 1, 7, 1, 3], k=1500)
+    sources = chooser.choices(list(WEIGHTS), [1, 4, 3, 8, 9, 3, 8, 1, 3], k=1500)
     rows = [
         (doc_id, source, "w " * int(chooser.lognormvariate(3, 1)) if source != "B" else None)
         for doc_id, source in enumerate(sources)

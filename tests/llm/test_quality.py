@@ -63,7 +63,8 @@ def test_a_rule_that_is_not_linear_is_learnt_and_calibrated(spark):
 
     texts = [*corpus.ODD_TEXTS, corpus.prose(chooser, 200_000)] * 2
     odd = documents(spark, ((None, text) for text in texts))
-    rows = model.score(corpus.with_clashing_columns(odd).withColumn("score", F.lit("old"))).collect()
+    odd = corpus.with_clashing_columns(odd).withColumn("score", F.lit("old"))
+    rows = model.score(odd).collect()
     assert len(rows) == len(texts) and corpus.keeps_clashing_columns(rows)
     assert len({(row.text, row.score) for row in rows}) == len(texts) / 2
     assert all(0 <= row.score <= bool(corpus.words_of(row.text)) for row in rows)

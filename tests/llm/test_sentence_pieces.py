@@ -49,7 +49,9 @@ def test_ids_equal_the_library_on_jumbled_pieces(model, library):
         for length in chooser.choices(range(12), k=20_000)
     ]
     texts += [*pieces, *(" " * spaces + "x" for spaces in range(70))]
-    assert Encoder(model).encode(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
+    assert Encoder(model).encode(pa.array(texts)).to_pylist() == library.encode(
+        texts, num_threads=1
+    )
 
 
 def test_any_ids_decode_as_in_the_library(model, library):

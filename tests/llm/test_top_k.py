@@ -32,7 +32,9 @@ def by_all_pairs(queries, candidates, k):
     return sorted(rows)
 
 
-@pytest.mark.parametrize("largest, options", [(3, {"shard_rows": 25, "block_queries": 4}), (10**9, {})])
+@pytest.mark.parametrize(
+    "largest, options", [(3, {"shard_rows": 25, "block_queries": 4}), (10**9, {})]
+)
 def test_results_are_exact_with_ties_copies_and_uneven_lengths(spark, largest, options):
     chooser = random.Random(1)
     vectors = [
