@@ -62,7 +62,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each writes Parquet, which the next one reads.
 
-    The stages' folders go to ``output_dir``, or else to a new folder under ``spark.checkpoint.dir``.
+    Their folders go to ``output_dir``, or else to a new folder under ``spark.checkpoint.dir``.
     """
     output_dir = output_dir or f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, DOCUMENTS)
