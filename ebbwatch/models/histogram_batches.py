@@ -14,7 +14,7 @@ PULL, CURVATURE, ROWS = range(3)
 
 # The way to a node: for each split its feature, its last bin on the left, and whether to go left.
 Path = tuple[tuple[int, int, bool], ...]
-# Arrays over some rows: ``bins`` with a line per feature, ``label``, ``weight``, ``key``, ``margin``.
+# Arrays over some rows: bins (with a line per feature), label, weight, key and margin.
 Block = dict[str, np.ndarray]
 
 _ROWS_PER_BLOCK = 2048

@@ -113,7 +113,9 @@ def _blocks(training: TrainingSet, edges: list[np.ndarray], margin: float) -> RD
 
 def _step(sums: np.ndarray, settings: TreeSettings) -> np.ndarray:
     """The change of the log-odds that minimises the penalised loss."""
-    return _shrunk(sums, settings) / np.maximum(sums[CURVATURE] + settings.lambda_l2, _MIN_CURVATURE)
+    return _shrunk(sums, settings) / np.maximum(
+        sums[CURVATURE] + settings.lambda_l2, _MIN_CURVATURE
+    )
 
 
 def _shrunk(sums: np.ndarray, settings: TreeSettings) -> np.ndarray:

@@ -48,12 +48,12 @@ class TreeSettings:
     seed: int = SAMPLING_SEED
 
     def __post_init__(self) -> None:
-        by_levels = self.learner == GRADIENT
+        by_levels, fills_levels = self.learner == GRADIENT, self.num_leaves.bit_count() == 1
         valid = {
             "learner": self.learner in (GRADIENT, NEWTON, CANARY),
             "rounds": self.rounds >= 1,
             "learning_rate": 0 < self.learning_rate <= 1,
-            "num_leaves": self.num_leaves >= 2 and (not by_levels or self.num_leaves.bit_count() < 2),
+            "num_leaves": self.num_leaves >= 2 and (fills_levels or not by_levels),
             "min_data_in_leaf": self.min_data_in_leaf is None or self.min_data_in_leaf >= 1,
             "feature_fraction": 0 < self.feature_fraction <= 1,
             "bagging_fraction": 0 < self.bagging_fraction <= 1,

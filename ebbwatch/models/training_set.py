@@ -46,7 +46,7 @@ def with_vectors(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def some_features(indices: Sequence[int]) -> Column:
-    """Those elements of the ``features`` array. The plan is the same size for any number of them."""
+    """Those elements of the ``features`` array, in a plan that does not grow with them."""
     wanted = F.from_json(F.lit(json.dumps(indices)), "array<int>")
     return F.transform(wanted, lambda index: F.col(VECTOR)[index])
 

@@ -57,7 +57,9 @@ def population_stability(
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
     )
 
-    baseline = counts.where(F.col(MONTH).isNull()).select(COLUMN_INDEX, F.col("counts").alias("base"))
+    baseline = counts.where(F.col(MONTH).isNull()).select(
+        COLUMN_INDEX, F.col("counts").alias("base")
+    )
     every_bin = F.explode(F.sequence(F.lit(_NULL_BIN), F.col("n_bins") - 2))
     histogram = Window.partitionBy(MONTH, COLUMN_INDEX)
     shares = {}

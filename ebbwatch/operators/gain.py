@@ -192,7 +192,9 @@ def near_best_thresholds(
             return first_per_key(options, groups, [F.desc(GAIN), CONTACTS])
         part = F.floor((F.col(SCORE) - lowest) / (highest - lowest) * resolution)
         rows = rows.join(as_join_side(coarse), [*groups, "band"])
-        rows = checkpointed(rows.select(*groups, SCORE, HIT, F.xxhash64("band", part).alias("band")))
+        rows = checkpointed(
+            rows.select(*groups, SCORE, HIT, F.xxhash64("band", part).alias("band"))
+        )
         bands = judged.where(~F.col("coarse")).select(bands.columns).union(counted(rows))
 
 

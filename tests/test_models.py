@@ -162,7 +162,8 @@ def test_a_stored_table_without_the_newest_month_is_not_used(spark, bank, store)
     store.write_table("features", read_snapshots(spark, bank.path).where("foto_mes <= 202107"))
     recipe = recipes.FeatureRecipe(history_columns=["ctrx_quarter"], lags=[1])
     rows, _ = wide_rows(store, bank.path, F.col("foto_mes").isin(202107, 202109), recipe)
-    assert rows.count() == len(bank.labels([202107, 202109])) and "ctrx_quarter_lag_1" in rows.columns
+    assert rows.count() == len(bank.labels([202107, 202109]))
+    assert "ctrx_quarter_lag_1" in rows.columns
 
 
 def test_a_returning_customer_has_lags_from_before_the_blended_months(spark, tmp_path):

@@ -31,7 +31,9 @@ def leaves_of(tree):
 
 def depth_of(tree, index=0):
     node = tree[index]
-    return 0 if node.feature == LEAF else 1 + max(depth_of(tree, n) for n in (node.left, node.right))
+    return 0 if node.feature == LEAF else 1 + max(
+        depth_of(tree, n) for n in (node.left, node.right)
+    )
 
 
 def test_any_leaf_limit_is_met_exactly_and_penalties_shrink_the_leaves(bits):
@@ -41,7 +43,7 @@ def test_any_leaf_limit_is_met_exactly_and_penalties_shrink_the_leaves(bits):
 
     assert [len(leaves(num_leaves=limit)) for limit in (64, 72)] == [64, 72]
     plain, penalised = leaves(num_leaves=2), leaves(num_leaves=2, lambda_l1=60.0, lambda_l2=976.0)
-    # A flag leaves 4,096 rows of curvature 1/4 on each side, with 560 leavers more or less than half.
+    # Each side has 4,096 rows of curvature 1/4, with 560 leavers more or less than half.
     assert [node.value for node in plain] == pytest.approx([-56 / 1024, 56 / 1024], rel=1e-3)
     assert [node.value for node in penalised] == pytest.approx([-50 / 2000, 50 / 2000], rel=1e-3)
 
@@ -59,9 +61,12 @@ def test_each_tree_sees_its_own_share_of_the_rows(bits):
 
 def test_the_node_table_can_be_recomputed_from_the_rows(spark, bank, store):
     settings = replace(PENALISED_TREES, rounds=14)
-    table = {row[:2]: row for row in penalised_tree_table(spark, bank.path, store.root, settings).collect()}
+    nodes = penalised_tree_table(spark, bank.path, store.root, settings).collect()
+    table = {node[:2]: node for node in nodes}
     rows = [row for row in bank.rows if 202101 <= row["foto_mes"] <= 202103]
-    leavers = np.array([bank.later_months[row["numero_de_cliente"], row["foto_mes"]] < 2 for row in rows])
+    leavers = np.array(
+        [bank.later_months[row["numero_de_cliente"], row["foto_mes"]] < 2 for row in rows]
+    )
     margins = np.full(len(rows), math.log(leavers.mean() / (1 - leavers.mean())))
     assert load_model(store, "penalised").base_margin == pytest.approx(margins[0])
 

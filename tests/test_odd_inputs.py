@@ -66,7 +66,9 @@ def test_an_empty_extract_has_an_overall_label_count(spark, tmp_path):
 
 def test_appended_months_equal_a_full_build_and_are_appended_once(spark, bank, store):
     followed = ["mcuentas_saldo_percentil", "cmobile_app_trx"]
-    recipe = FeatureRecipe([202006], ["basics"], ["mcuentas_saldo"], followed, [1, 12], [2], ["slope"])
+    recipe = FeatureRecipe(
+        [202006], ["basics"], ["mcuentas_saldo"], followed, [1, 12], [2], ["slope"]
+    )
     feature_tables.feature_table_append(spark, bank.path, store.root, recipe=recipe)
     files = sorted(feature_tables.read_features(store).inputFiles())
     summary = feature_tables.feature_table_append(spark, bank.path, store.root, recipe=recipe)
