@@ -29,7 +29,7 @@ BLOCK_BYTES = 4 << 20
 
 # Only sizes the sketch: shorter words load it more heavily, and the estimates stay upper bounds.
 _BYTES_PER_WORD = 6
-_MAX_SHARD_WIDTH = 1 << 23
+_MAX_SHARD_WIDTH = 1 << 22
 
 
 @dataclass(frozen=True)

@@ -45,6 +45,8 @@ def map_texts_with(
         kernel = make_kernel()
         for texts in batches:
             yield from map(kernel, slices(texts, slice_bytes))
+            # Workers are reused, and Arrow would keep its freed buffers through later stages.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, schema)(text)
 

@@ -18,7 +18,7 @@ RANK = "rank"
 
 # Two independent hashes. Of the second, 32 bits are compared and the other 32 choose the shard.
 _FINGERPRINT = np.dtype([("key", "<u8"), ("check", "<u4")])
-_CLAIMS_PER_REDUCTION = 1 << 20
+_CLAIMS_PER_REDUCTION = 1 << 19
 _NEWLINE = ord("\n")
 
 

@@ -18,7 +18,7 @@ from ebbwatch.llm.piece_model import PieceModel
 TOKEN_IDS = "token_ids"
 
 # The larger a slice, the more of its words are repeats that need no work.
-_SLICE_BYTES = 12 << 20
+_SLICE_BYTES = 6 << 20
 _ROWS_PER_DECODING = 256
 
 
