@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.models.training_set import VECTOR, feature_vector
+from ebbwatch.models.training_set import feature_vector
 from ebbwatch.schema import SCORE
 from ebbwatch.sources import files
 
@@ -22,16 +22,20 @@ class Model(ABC):
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the churn probability, ``predicted``. It is never null, and needs no shuffle."""
-        vectors = rows.withColumn(VECTOR, feature_vector(rows, self.features))
-        return self.predict(vectors, SCORE).drop(VECTOR)
+        names = self.used_features()
+        return rows.withColumn(SCORE, self.score_of(feature_vector(rows, names), names))
 
     @abstractmethod
-    def predict(self, vectors: DataFrame, output: str) -> DataFrame:
-        """Add the churn probability to rows that have the ``features`` array."""
+    def used_features(self) -> list[str]:
+        """The features that a score depends on. Scoring reads no other columns."""
+
+    @abstractmethod
+    def score_of(self, values: Column, names: Sequence[str]) -> Column:
+        """The churn probability from an array of the named features, the used ones among them."""
 
     @abstractmethod
     def predict_by_round(self, vectors: DataFrame, output: str) -> DataFrame:
-        """Like ``predict``, with an array of the probabilities after each boosting round."""
+        """Add the probabilities after each boosting round to rows from ``with_vectors``."""
 
     @abstractmethod
     def first_rounds(self, rounds: int) -> Self:
@@ -58,8 +62,11 @@ class ConstantModel(Model):
     kind: ClassVar[str] = "constant"
     probability: float
 
-    def predict(self, vectors: DataFrame, output: str) -> DataFrame:
-        return vectors.withColumn(output, F.lit(self.probability))
+    def used_features(self) -> list[str]:
+        return []
+
+    def score_of(self, values: Column, names: Sequence[str]) -> Column:
+        return F.lit(self.probability)
 
     def predict_by_round(self, vectors: DataFrame, output: str) -> DataFrame:
         return vectors.withColumn(output, F.array(F.lit(self.probability)))

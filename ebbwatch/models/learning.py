@@ -41,14 +41,11 @@ def fit_by_round(training: TrainingSet, settings: TreeSettings) -> Iterator[Mode
 def score_with(rows: DataFrame, models: Mapping[str, Model], kept: Sequence[str]) -> DataFrame:
     """The ``kept`` columns and one column of churn probabilities per named model, in one pass.
 
-    Models with the same features, such as an experiment's seeds, share one vector per row.
+    The models share one vector per row, of just those columns that any of them splits on.
     """
-    lists = dict.fromkeys(tuple(model.features) for model in models.values())
-    vectors = {features: f"_vector_{index}" for index, features in enumerate(lists)}
-    rows = rows.select(*kept, *(feature_vector(rows, some).alias(vectors[some]) for some in lists))
-    for name, model in models.items():
-        rows = model.predict(rows.withColumn(VECTOR, F.col(vectors[tuple(model.features)])), name)
-    return rows.select(*kept, *models)
+    used = sorted({name for model in models.values() for name in model.used_features()})
+    scores = (model.score_of(F.col(VECTOR), used).alias(name) for name, model in models.items())
+    return rows.select(*kept, feature_vector(rows, used).alias(VECTOR)).select(*kept, *scores)
 
 
 def importance_table(spark: SparkSession, model: Model) -> DataFrame:

@@ -46,7 +46,10 @@ def with_vectors(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def some_features(indices: Sequence[int]) -> Column:
-    """Those elements of the ``features`` array, in a plan that does not grow with them."""
+    """Those elements of the ``features`` array, in a plan that does not grow with them.
+
+    The array must be stored. One that the same plan builds would be built anew for each element.
+    """
     wanted = F.from_json(F.lit(json.dumps(indices)), "array<int>")
     return F.transform(wanted, lambda index: F.col(VECTOR)[index])
 

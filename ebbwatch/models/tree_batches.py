@@ -1,7 +1,7 @@
 """The per-task step of scoring with trees that are given as lists of nodes."""
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,21 +14,24 @@ LEAF = -1
 
 
 def summed_steps_function(
-    trees: Sequence[Sequence[Sequence[float]]], features: Sequence[int], by_round: bool
+    trees: Sequence[Sequence[Sequence[float]]], places: Mapping[int, int], by_round: bool
 ) -> Callable:
-    """A function from the values of the ascending ``features`` to the sum of the leaves reached.
+    """A function from arrays of feature values to the sum of the leaves reached.
 
-    With ``by_round`` it gives an array of the sums after each tree. A node starts with
-    ``(value, feature, threshold, left, right)``, with ``LEAF`` as the feature of a leaf.
+    ``places`` says where each feature lies in an array. With ``by_round`` the function gives the
+    sums after each tree. A node starts with ``(value, feature, threshold, left, right)``, with
+    ``LEAF`` as the feature of a leaf.
     """
     tables = [[np.array(field) for field in zip(*nodes, strict=True)][:5] for nodes in trees]
+    for table in tables:
+        table.append(np.array([places.get(feature, LEAF) for feature in table[1]]))
 
     def summed_steps(arrays: pa.Array) -> pa.Array:
         cells = arrays.values.to_numpy()
         row_starts = arrays.offsets.to_numpy()[:-1]
         values = np.empty((len(arrays), len(tables)))
-        for index, (value, feature, threshold, left, right) in enumerate(tables):
-            node, place = np.zeros(len(arrays), dtype=np.int64), np.searchsorted(features, feature)
+        for index, (value, feature, threshold, left, right, place) in enumerate(tables):
+            node = np.zeros(len(arrays), dtype=np.int64)
             while (moving := np.flatnonzero(feature[node] != LEAF)).size:
                 at = node[moving]
                 goes_left = cells[row_starts[moving] + place[at]] <= threshold[at]

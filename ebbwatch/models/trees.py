@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar, NamedTuple, Self
 
@@ -46,19 +46,20 @@ class TreeModel(Model):
         """The number of trees."""
         return len(self.trees)
 
-    def margin(self) -> Column:
-        """The log-odds of a row that has the ``features`` array."""
-        return self.base_margin + summed_steps(self.trees)
-
     def shifted(self, log_odds: float) -> Self:
         """The model with a constant added to its log-odds."""
         return replace(self, base_margin=self.base_margin + log_odds)
 
-    def predict(self, vectors: DataFrame, output: str) -> DataFrame:
-        return vectors.withColumn(output, sigmoid(self.margin()))
+    def used_features(self) -> list[str]:
+        return [self.features[index] for index in _split_on(self.trees)]
+
+    def score_of(self, values: Column, names: Sequence[str]) -> Column:
+        place_of = {name: place for place, name in enumerate(names)}
+        places = {index: place_of[self.features[index]] for index in _split_on(self.trees)}
+        return sigmoid(self.base_margin + _walk(self.trees, values, places))
 
     def predict_by_round(self, vectors: DataFrame, output: str) -> DataFrame:
-        summed = vectors.withColumn(output, summed_steps(self.trees, by_round=True))
+        summed = vectors.withColumn(output, steps_by_round(self.trees))
         by_round = F.transform(output, lambda steps: sigmoid(self.base_margin + steps))
         return summed.withColumn(output, by_round)
 
@@ -99,11 +100,25 @@ class TreeModel(Model):
         return cls(features, content["base_margin"], trees)
 
 
-def summed_steps(trees: Sequence[Sequence[Node]], by_round: bool = False) -> Column:
-    """What the trees add to a row's log-odds. Only the features that they split on are read."""
-    used = sorted({node.feature for tree in trees for node in tree} - {LEAF})
-    if not used and not by_round:
+def steps_by_round(trees: Sequence[Sequence[Node]]) -> Column:
+    """What the trees add to the log-odds of a stored ``features`` array, after each of them."""
+    used = _split_on(trees)
+    places = {index: place for place, index in enumerate(used)}
+    return _walk(trees, some_features(used), places, by_round=True)
+
+
+def _split_on(trees: Sequence[Sequence[Node]]) -> list[int]:
+    return sorted({node.feature for tree in trees for node in tree} - {LEAF})
+
+
+def _walk(
+    trees: Sequence[Sequence[Node]],
+    values: Column,
+    places: Mapping[int, int],
+    by_round: bool = False,
+) -> Column:
+    if not places and not by_round:
         return F.lit(sum((tree[0].value for tree in trees), 0.0))
     # Trees with thousands of leaves are too large to be compiled as CASE expressions.
-    walk = summed_steps_function(trees, used, by_round)
-    return F.arrow_udf(walk, "array<double>" if by_round else "double")(some_features(used))
+    walk = summed_steps_function(trees, places, by_round)
+    return F.arrow_udf(walk, "array<double>" if by_round else "double")(values)
