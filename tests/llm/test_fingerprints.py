@@ -57,6 +57,18 @@ def test_likeness_follows_the_shared_paragraphs(spark):
     assert found == [pytest.approx(0.6, abs=0.15), 1, 0, 0, 1]
 
 
+@pytest.mark.parametrize(("paragraphs", "length"), [(1, 40), (1, 20_000), (2_000, 10)])
+def test_likeness_sees_an_edit_in_one_paragraph_and_among_thousands(spark, paragraphs, length):
+    def text(changed_share):
+        kept = paragraphs * length * (1 - changed_share)
+        words = [f"old{n}" if n < kept else f"new{n}" for n in range(paragraphs * length)]
+        return "\n".join(" ".join(words[at : at + length]) for at in range(0, len(words), length))
+
+    pairs = [(text(0), text(0.25)), (text(0), text(1))]
+    found = on_pairs(spark, pairs, lambda *texts: fingerprints.likeness(*map(fingerprint, texts)))
+    assert found == pytest.approx([0.6, 0], abs=0.15)
+
+
 def test_odd_documents_need_no_shuffle_and_no_python(spark):
     docs = documents(spark, ((None, text) for text in corpus.ODD_TEXTS * 2))
     hashed = with_fingerprints(corpus.with_clashing_columns(docs))
