@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ebbwatch.execution import as_join_side, checkpointed
 from ebbwatch.llm.count_min import BLOCK, SHARD, CountMin
 from ebbwatch.llm.frames import DOC_ID, INPUT_ROW, TEXT, input_row, restore_input
 from ebbwatch.llm.kernels.repeats import RANK, WindowBlock, earliest_claims
 from ebbwatch.session import parallelism
 
 _LAST_RANK = 2**63 - 1
+# The rows of an id that has more are dealt over all blocks.
+_ROWS_KEPT_TOGETHER = 8
 _CLAIMS = f"{BLOCK} long, {SHARD} long, fingerprints binary, ranks binary, places binary"
 _RESULTS = (
     f"{TEXT} string, n_words long, n_removed long,"
@@ -49,15 +52,7 @@ def remove_repeated_passages(
     """
     if window_words < 1 or depth < 1:
         raise ValueError("window_words and depth must be at least 1.")
-    text_bytes = docs.select(F.sum(F.octet_length(TEXT))).first()[0] or 0
-    tasks = parallelism(docs.sparkSession)
-    sketch = CountMin.sized_for(text_bytes, tasks, depth, counters_per_word, ceiling=2)
-    blocks = docs.select(
-        sketch.block_of(DOC_ID, TEXT),
-        F.coalesce(F.col(DOC_ID).cast("long"), F.lit(_LAST_RANK)).alias(RANK),
-        F.col(TEXT).alias(TEXT),
-        input_row(name for name in docs.columns if name.lower() != TEXT),
-    )
+    sketch, blocks = deal_into_blocks(docs, depth, counters_per_word)
 
     def window_keys(rows: pa.Table) -> np.ndarray:
         return WindowBlock(rows, window_words).keys
@@ -83,3 +78,32 @@ def remove_repeated_passages(
     schema = StructType([blocks.schema[INPUT_ROW], *results])
     rows = blocks.groupBy(BLOCK).cogroup(answers.groupBy(BLOCK)).applyInArrow(cut, schema)
     return restore_input(rows, docs.columns, {name: F.col(name) for name in results.names})
+
+
+def deal_into_blocks(
+    docs: DataFrame, depth: int, counters_per_word: float
+) -> tuple[CountMin, DataFrame]:
+    """A sketch that fits the corpus, and each row's block, rank, text and other columns.
+
+    A row's id chooses its block. Equal rows have no value that could part them, so those of a
+    crowded id are numbered, and stored so that a repeated task finds the same numbers.
+    """
+    rows = docs.select(
+        F.coalesce(F.col(DOC_ID).cast("long"), F.lit(_LAST_RANK)).alias(RANK),
+        F.col(TEXT).alias(TEXT),
+        input_row(name for name in docs.columns if name.lower() != TEXT),
+    )
+    is_crowded = F.count("*") > _ROWS_KEPT_TOGETHER
+    loads = F.sum(F.octet_length(TEXT)).alias("bytes"), is_crowded.alias("crowded")
+    ids = checkpointed(rows.groupBy(RANK).agg(*loads))
+    text_bytes, has_crowds = ids.select(F.sum("bytes"), F.bool_or("crowded")).first()
+    tasks = parallelism(docs.sparkSession)
+    sketch = CountMin.sized_for(text_bytes or 0, tasks, depth, counters_per_word, ceiling=2)
+
+    salted = rows.withColumn("salt", F.lit(0).cast("long"))
+    if has_crowds:
+        crowds = as_join_side(ids.where("crowded").select(RANK))
+        crowded = rows.join(crowds, RANK, "left_semi")
+        numbered = checkpointed(crowded.withColumn("salt", F.monotonically_increasing_id()))
+        salted = salted.join(crowds, RANK, "left_anti").unionByName(numbered)
+    return sketch, salted.select(sketch.block_of(RANK, "salt"), *rows.columns)

@@ -1,10 +1,11 @@
 """Removing repeated passages, against a dictionary of all windows."""
 
 import random
+from collections import Counter
 
 import pytest
 
-from ebbwatch.llm.substring_dedup import remove_repeated_passages
+from ebbwatch.llm.substring_dedup import deal_into_blocks, remove_repeated_passages
 from tests.llm import corpus
 from tests.llm.corpus import documents, words_of
 
@@ -63,6 +64,15 @@ def test_repeated_ids_tie_null_ids_come_last_and_other_columns_pass(spark):
     assert [(row.doc_id, row.text) for row in results if row.n_removed] == [(None, "c")]
 
 
+@pytest.mark.parametrize("crowded_id, left", [(2, "c d"), (None, "")])
+def test_a_crowd_of_equal_rows_is_spread_over_the_blocks(spark, crowded_id, left):
+    docs = documents(spark, [(1, "a b"), *[(crowded_id, "a b c d")] * 2000, (3, "c d e")])
+    _, blocks = deal_into_blocks(docs, 2, 4)
+    assert max(rows for _, rows in blocks.groupBy("block").count().collect()) < 700
+    texts = Counter((row.doc_id, row.text) for row in remove_repeated_passages(docs, 2).collect())
+    assert texts == {(1, "a b"): 1, (crowded_id, left): 2000, (3, "e" if left else "c d e"): 1}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_table_without_text(spark, rows):
     cut = remove_repeated_passages(documents(spark, rows)).collect()
