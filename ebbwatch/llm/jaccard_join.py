@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.execution import as_join_side, broadcast_if_small, checkpointed
 from ebbwatch.functions.sql import quoted
+from ebbwatch.functions.windows import first_per_key
 from ebbwatch.llm.components import connected_components, with_root
 from ebbwatch.llm.count_min import BLOCK, CountMin
 from ebbwatch.llm.frames import DOC_ID, TEXT
@@ -64,7 +65,8 @@ class JaccardJoin:
     to the threshold links. Texts of any length are read whole.
 
     Only ``doc_id`` and ``text`` are read. Rows with a null ``doc_id`` cannot be referred to and are
-    left out; a repeated row is reported as often as it comes.
+    left out. A repeated row is compared once, and reported as often as it comes. Different texts
+    under one ``doc_id`` each keep their set, and the id has the links of all of them.
 
     Args:
         docs: Rows with an integer ``doc_id`` and a ``text``.
@@ -217,6 +219,19 @@ def _with_representatives(texts: DataFrame) -> DataFrame:
     return checkpointed(documents.join(firsts.hint("merge"), "digest"))
 
 
+def _distinct_texts(texts: DataFrame, documents: DataFrame) -> DataFrame:
+    """One row per representative. Only those that come in several rows are shuffled for it."""
+    identity, is_first = [DOC_ID, "digest"], F.col(DOC_ID) == F.col(REPRESENTATIVE)
+    counts = documents.where(is_first).groupBy(identity).count()
+    repeated = checkpointed(counts.where(F.col("count") > 1).select(identity))
+    copies = documents.where(~is_first).select(identity)
+    single = texts.join(broadcast_if_small(copies.union(repeated), 8), identity, "left_anti")
+    if repeated.isEmpty():
+        return single
+    repeats = texts.join(as_join_side(repeated, 8), identity, "left_semi")
+    return single.unionByName(checkpointed(first_per_key(repeats, ["digest"], [DOC_ID])))
+
+
 def _ordered_sets(
     texts: DataFrame, documents: DataFrame, rule: SizeAwareJoin, shingle_words: int, chunk_sets: int
 ) -> DataFrame:
@@ -225,9 +240,7 @@ def _ordered_sets(
     text_bytes = documents.where(is_first).select(F.sum("bytes")).first()[0] or 0
     tasks = parallelism(texts.sparkSession)
     sketch = CountMin.sized_for(text_bytes, tasks, depth=1, counters_per_word=8, ceiling=2**40)
-    copies = broadcast_if_small(documents.where(~is_first).select(DOC_ID, "digest"), 8)
-    distinct = texts.join(copies, [DOC_ID, "digest"], "left_anti")
-    blocks = distinct.select(sketch.block_of(DOC_ID), "*")
+    blocks = _distinct_texts(texts, documents).select(sketch.block_of("digest"), "*")
 
     def shingles(rows: pa.Table) -> np.ndarray:
         return np.concatenate(shingle_sets(rows[TEXT], shingle_words))
@@ -235,19 +248,16 @@ def _ordered_sets(
     def order(rows: pa.Table, answers: pa.Table) -> pa.Table:
         sets = shingle_sets(rows[TEXT], shingle_words)
         estimates = sketch.estimates(np.concatenate(sets), answers)
-        described = {}
+        described = []
         for row, own in zip(rows.select([DOC_ID, "digest"]).to_pylist(), sets, strict=True):
             others, estimates = estimates[: len(own)] - 1, estimates[len(own) :]
             shared = int(np.count_nonzero(others))
             prefix = rule.prefix_length(len(own), shared)
             rarest = np.argsort(others, kind="stable")[-shared:] if prefix else np.zeros(0, int)
-            described[row["digest"]] = row | {
-                SIZE: len(own),
-                "prefix": prefix,
-                "list_entries": int(np.minimum(others[rarest[:prefix]], 2 * chunk_sets).sum()),
-                "shared": own[rarest].tobytes(),
-            }
-        return pa.Table.from_pylist(list(described.values()))
+            entries = int(np.minimum(others[rarest[:prefix]], 2 * chunk_sets).sum())
+            sizes = {SIZE: len(own), "prefix": prefix, "list_entries": entries}
+            described.append(row | sizes | {"shared": own[rarest].tobytes()})
+        return pa.Table.from_pylist(described)
 
     answers = sketch.merged_counters(blocks, shingles).groupBy(BLOCK)
     schema = (

@@ -1,6 +1,7 @@
 """The size-aware join, against comparing all pairs of sets."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -92,6 +93,13 @@ def test_a_tie_with_the_threshold_links_and_odd_rows_are_defined(spark):
     assert kept.columns == docs.columns and corpus.keeps_clashing_columns(results)
 
 
+def test_repeated_rows_are_each_reported_and_an_id_has_the_links_of_all_its_texts(spark):
+    first, second = "a b c d e f g h", "s t u v w x y z"
+    rows = [*[(1, first)] * 900, (2, first + " i"), (2, second), (3, "r " + second), (4, "alone")]
+    found = Counter(row[:3] for row in JaccardJoin(documents(spark, rows)).components().collect())
+    assert found == {(1, 4, 1): 900, (2, 5, 1): 1, (2, 4, 1): 1, (3, 5, 1): 1, (4, 1, 4): 1}
+
+
 def test_an_empty_table(spark):
     assert JaccardJoin(documents(spark, [])).components().count() == 0
 
