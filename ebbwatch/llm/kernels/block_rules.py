@@ -4,9 +4,9 @@ The first judges each block alone, by its length, link density and stop-word den
 lets the blocks that stayed undecided inherit a label from their nearest decided neighbours.
 
 Markup helps where a page has any. Blocks in furniture (menus, adverts, comments and the like) are
-set aside first, so that an advert between two paragraphs does not separate them. Where most of the
-other text lies in elements marked as the article, only those are judged, and their edges count as
-good neighbours; on any other page the edges count as bad ones.
+set aside first, so that an advert between two paragraphs does not separate them. Where the layout
+shows which elements hold the article, only those are judged, and their edges count as good
+neighbours; on any other page the edges count as bad ones.
 """
 
 import re
@@ -14,18 +14,14 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from ebbwatch.llm.kernels import html_blocks
-from ebbwatch.llm.kernels.html_blocks import HEADINGS, Block, Element
+from ebbwatch.llm.kernels.html_blocks import HEADINGS, Block, split_blocks
+from ebbwatch.llm.kernels.page_layout import without_furniture
 from ebbwatch.llm.stop_words import STOP_WORDS
 
 GOOD, NEARLY_GOOD, SHORT, BAD = "good", "nearly good", "short", "bad"
 
 _PROSE_TAGS = HEADINGS | {"blockquote", "dd", "li", "p", "pre"}
 _LEGAL_NOTICE = re.compile(r"©|all rights reserved|\b(?:uses?|accept) cookies", re.IGNORECASE)
-_COMMENTS_TITLE = re.compile(
-    r"\W*\d*\s*(?:(?:reader )?comments?|leave a \w+|commentaires?|kommentare?|comentarios?)[\W\d]*",
-    re.IGNORECASE,
-)
 
 
 class _Neighbour(NamedTuple):
@@ -57,7 +53,7 @@ class BlockRules:
 
     def main_text(self, html: str) -> str:
         """The good blocks of a page, one to a line."""
-        blocks, in_article = _without_furniture(*html_blocks.split_blocks(html))
+        blocks, in_article = without_furniture(*split_blocks(html))
         labels = [self.judge(block, in_article) for block in blocks]
         if not in_article and GOOD not in labels and NEARLY_GOOD in labels:
             nearly = [index for index, label in enumerate(labels) if label == NEARLY_GOOD]
@@ -119,59 +115,3 @@ def _last_decided(
         if follows_decided := label in (GOOD, BAD):
             is_good = label == GOOD
     return neighbours
-
-
-def _without_furniture(blocks: list[Block], elements: list[Element]) -> tuple[list[Block], bool]:
-    """The blocks to judge, and whether they are those of a marked article."""
-    hints = _inherited_hints(elements)
-    left, comments_depth = [], None
-    for block in blocks:
-        if comments_depth is not None and block.joint_depth < comments_depth:
-            comments_depth = None
-        own, is_heading = hints[block.element], block.element.tag in HEADINGS
-        if html_blocks.FURNITURE in own:
-            continue
-        if left and is_heading and _COMMENTS_TITLE.fullmatch(block.text):
-            comments_depth = block.element.parent.depth
-        is_headline = is_heading and html_blocks.ARTICLE in own
-        if comments_depth is None and (html_blocks.HEADER not in own or is_headline):
-            left.append(block)
-    marked = [block for block in left if html_blocks.ARTICLE in hints[block.element]]
-    in_article = bool(marked) and 3 * _unlinked_length(marked) >= _unlinked_length(left)
-    return _rejoined(blocks, marked if in_article else left), in_article
-
-
-def _inherited_hints(elements: list[Element]) -> dict[Element, frozenset[str]]:
-    """The hints of each element and of all around it.
-
-    A form or a furniture name that wraps the headline and most of the page is only layout.
-    """
-    page, around_headline = elements[0], set()
-    for element in elements:
-        holder = element.parent if element.tag in ("h1", "main") else None
-        while holder and holder not in around_headline:
-            around_headline.add(holder)
-            holder = holder.parent
-    hints = {page: frozenset()}
-    for element in elements[1:]:
-        hint = element.hint
-        if hint == html_blocks.NAMED_FURNITURE:
-            is_layout = element in around_headline and 2 * element.length > page.length
-            hint = None if is_layout else html_blocks.FURNITURE
-        hints[element] = hints[element.parent] | {hint} if hint else hints[element.parent]
-    return hints
-
-
-def _rejoined(blocks: list[Block], chosen: list[Block]) -> list[Block]:
-    """The chosen blocks, with their joints measured across the blocks left out between them."""
-    wanted, joined, depth = set(map(id, chosen)), [], None
-    for block in blocks:
-        depth = block.joint_depth if depth is None else min(depth, block.joint_depth)
-        if id(block) in wanted:
-            joined.append(Block(block.text, block.link_length, block.element, depth))
-            depth = None
-    return joined
-
-
-def _unlinked_length(blocks: Iterable[Block]) -> int:
-    return sum(len(block.text) - block.link_length for block in blocks)

@@ -43,12 +43,18 @@ FURNITURE, NAMED_FURNITURE, HEADER, ARTICLE = "furniture", "named furniture", "h
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, what its tag and attributes hint at, and the length of all text within it."""
+    """An element, what its tag and attributes hint at, and the length of all text within it.
+
+    It holds the page's blocks from ``first_block`` to just before ``end_block``.
+    """
 
     tag: str
     hint: str | None
     parent: Self | None
     depth: int = 0
+    classes: str = ""
+    first_block: int = 0
+    end_block: int = 0
     length: int = 0
 
 
@@ -72,6 +78,7 @@ def split_blocks(html: str) -> tuple[list[Block], list[Element]]:
     parser.close()
     for element in reversed(parser.elements[1:]):
         element.parent.length += element.length
+        element.parent.end_block = max(element.parent.end_block, element.end_block)
     return parser.blocks, parser.elements
 
 
@@ -108,7 +115,8 @@ class _BlockParser(HTMLParser):
         is_inline_furniture = not is_block and hint in (FURNITURE, NAMED_FURNITURE)
         if self._unseen_from is None and (is_inline_furniture or _is_unseen(tag, attributes)):
             self._unseen_from = len(self._open)
-        element = Element(tag, hint, self._holders[-1], len(self._holders))
+        classes, place = attributes.get("class", ""), len(self.blocks)
+        element = Element(tag, hint, self._holders[-1], len(self._holders), classes, place, place)
         self._open.append(element)
         self._open_tags[tag] += 1
         if is_block:
@@ -152,7 +160,7 @@ class _BlockParser(HTMLParser):
             holder = self._holders[-1]
             holder.length += len(text)
             self.blocks.append(Block(text, self._link_length, holder, self._joint_depth))
-            self._joint_depth = holder.depth
+            self._joint_depth, holder.end_block = holder.depth, len(self.blocks)
         self._parts.clear()
         self._link_length, self._after_break = 0, False
 

@@ -64,6 +64,51 @@ def test_a_marked_article_keeps_odd_paragraphs_but_not_link_lists():
     assert main_text(page).split("\n") == ["Title", KEYWORDS, "Ok", "Ok", "one", "two"]
 
 
+@pytest.mark.parametrize(
+    "comment",
+    [
+        "<div class='x7'><div>Sam, 3 May 2021</div><p>{}</p></div>",
+        "<div><p>{}</p><a href='#r'>Reply</a></div>",
+        "<li><b>Kim</b> wrote:<p>{}</p></li>",
+        "<article><p>2021-05-03</p><p>{}</p></article>",
+    ],
+)
+@pytest.mark.parametrize("holder", ["main", "div"])
+def test_comments_that_nothing_names_go_unless_they_are_the_page(comment, holder):
+    thread = f"<div>{comment.format(f'Opinion. {LONG}') * 3}</div>"
+    assert main_text(f"<{holder}><h1>Boats</h1><p>{LONG}</p>{thread}") == f"Boats\n{LONG}"
+    assert main_text(f"<{holder}>{thread}").count("Opinion.") == 3
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{aside}</div>{menu}<div><div>{article}</div><div>{aside}</div></div>",
+        "<table><tr><td>{menu}<td>{article}<td>{aside}</table><center>{aside}</center>",
+    ],
+)
+def test_prose_beside_the_column_of_the_headline_goes(layout):
+    lines = ["Boats", "Ahoy", LONG, LONG, LONG, KEYWORDS]
+    article = "<h1>Boats</h1>" + "".join(f"<p>{line}</p>" for line in lines[1:])
+    page = layout.format(menu=MENU, article=article, aside=f"<p>About us. {LONG}</p>")
+    assert main_text(page).split("\n") == lines
+
+
+@pytest.mark.parametrize("part", ["<section>{}</section>", "<div class='part'>{}</div>"])
+def test_an_article_in_several_parts_stays_whole(part):
+    opening = part.format(f"<h1>Boats</h1>{f'<p>{LONG}</p>' * 4}")
+    dated = part.format(f"<h2>3 May 2021</h2><p>{LONG}</p>")
+    lines = main_text(f"{MENU}<div>{opening}{dated}{dated}</div>").split("\n")
+    assert lines == ["Boats", *[LONG] * 4, *["3 May 2021", LONG] * 2]
+
+
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+def test_an_article_that_opens_with_links_is_no_comment(heading):
+    article = f"<div>{MENU}<{heading}>Boats</{heading}><p>{LONG}</p><p>{LONG}</p></div>"
+    page = f"<p>{MEDIUM}</p>{article}<div>{MENU}{MENU}</div>"
+    assert main_text(page).split("\n") == ["Boats", LONG, LONG]
+
+
 def test_references_inline_tags_and_white_space():
     page = "<article><p> a&amp;lt;b &#233;&#x20AC;\n\t<b>bo<i>ld</b></i><br>next<br><br>block<a hr"
     assert main_text(page) == "a&lt;b é€ bold next\nblock"
