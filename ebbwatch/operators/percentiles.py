@@ -5,7 +5,10 @@ Values ascend and nulls come last. No month is ever sorted in one task.
 
 import sys
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +19,49 @@ from ebbwatch.operators import percentile_batches
 from ebbwatch.operators.cells import COLUMN_INDEX, VALUE, VALUES, explode_values, to_cells
 from ebbwatch.operators.cleaning import drop_copies
 from ebbwatch.operators.columns import PERCENTILE, missing_from
-from ebbwatch.operators.ranking import GROUP_ROWS, ROWS_BEFORE, SLICE_ROWS, Order, Ranking, Slicer
+from ebbwatch.operators.ranking import (
+    GROUP_ROWS,
+    ROWS_BEFORE,
+    SLICE,
+    SLICE_ROWS,
+    Order,
+    Ranking,
+    slice_count,
+)
 from ebbwatch.schema import CUSTOMER, KEYS, MONTH, POSITION
 
 BINS = 20
 
 # Only slices that hold the start of a bin are sorted, which with this many is a small minority.
 _SLICES_PER_BIN = 10
+_PROBES_PER_SLICE = 10
+
+
+@dataclass(frozen=True)
+class ColumnSlicer:
+    """Cut points for each column of ``values``, so that counts are sliced as finely as amounts.
+
+    A cut is a value and a customer, and can therefore fall within a run of ties.
+    """
+
+    cuts: np.ndarray
+    order: Order = Order(VALUE)
+
+    @classmethod
+    def fit(cls, stored: DataFrame, column_count: int, at_least: int) -> Self:
+        """Place the cuts by a probe of a bounded size. They affect the work, never the result."""
+        size = stored.count()
+        slices = slice_count(stored.sparkSession, size, at_least)
+        probe = stored.sample(min(_PROBES_PER_SLICE * slices / max(size, 1), 1.0), seed=0)
+        customers, values = (part.combine_chunks() for part in probe[CUSTOMER, VALUES].toArrow())
+        places = percentile_batches.places(customers, values, column_count)
+        return cls(np.sort(places)[:, _PROBES_PER_SLICE::_PROBES_PER_SLICE].copy())
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """One row per element of ``values``, with its ``slice`` within its column."""
+        find_slices = F.arrow_udf(percentile_batches.slices_function(self.cuts), "array<int>")
+        cells = explode_values(rows.withColumn(SLICE, find_slices(CUSTOMER, VALUES)))
+        return cells.withColumn(SLICE, F.col(SLICE)[F.col(COLUMN_INDEX)])
 
 
 def with_percentile_bins(
@@ -88,10 +127,8 @@ def _values_to_bins(
 
 def _bin_starts(rows: DataFrame, column_count: int, bins: int) -> DataFrame:
     """The value and customer at which each bin of each month and column starts."""
-    one_cell = F.col(VALUES)[F.pmod(F.xxhash64(*KEYS), F.lit(column_count))]
-    typical_cells = rows.select(CUSTOMER, one_cell.alias(VALUE))
-    slicer = Slicer.fit(typical_cells, Order(VALUE), at_least=_SLICES_PER_BIN * bins)
-    ranking = Ranking(explode_values(rows), [MONTH, COLUMN_INDEX], slicer)
+    slicer = ColumnSlicer.fit(rows, column_count, at_least=_SLICES_PER_BIN * bins)
+    ranking = Ranking(rows, [MONTH, COLUMN_INDEX], slicer)
 
     def holds_a_start(first: Column, last: Column) -> Column:
         return _bin_at(first - 1, bins) < _bin_at(last, bins)

@@ -13,7 +13,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import Protocol, Self
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -60,6 +60,15 @@ class Order:
 BEST_FIRST = Order(SCORE, descending=True)
 
 
+class Slicing(Protocol):
+    """A sort order, and a way to give rows a ``slice`` that never decreases along it."""
+
+    order: Order
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """The rows to rank, with their ``slice``."""
+
+
 @dataclass(frozen=True)
 class Slicer:
     """Cut points that divide a sort order into slices.
@@ -80,7 +89,7 @@ class Slicer:
         As in Spark's range partitioning, a probe of them is enough: all rows get ranked either way.
         """
         size = rows.count()
-        slices = _slice_count(rows.sparkSession, size, at_least)
+        slices = slice_count(rows.sparkSession, size, at_least)
         probe = rows.sample(min(_PROBES_PER_SLICE * slices / max(size, 1), 1.0), seed=0)
         steps = literal_array(step / slices for step in range(1, slices))
         cuts, tie_cuts = probe.select(
@@ -93,7 +102,7 @@ class Slicer:
     @classmethod
     def uniform(cls, customers: DataFrame, draw: str) -> Self:
         """Even cuts for random numbers in [0, 1), drawn once or more for each stored customer."""
-        slices = _slice_count(customers.sparkSession, customers.count(), _MIN_SLICES)
+        slices = slice_count(customers.sparkSession, customers.count(), _MIN_SLICES)
         return cls(Order(draw), [step / slices for step in range(1, slices)])
 
     def assign(self, rows: DataFrame) -> DataFrame:
@@ -123,7 +132,7 @@ class Ranking:
     """
 
     def __init__(
-        self, rows: DataFrame, groups: Sequence[str], slicer: Slicer, running: str | None = None
+        self, rows: DataFrame, groups: Sequence[str], slicer: Slicing, running: str | None = None
     ) -> None:
         self._groups = list(groups)
         self._slice_keys = [*groups, SLICE]
@@ -212,7 +221,7 @@ class Ranking:
         return rows.withColumns(numbers)
 
 
-def _slice_count(spark: SparkSession, rows: int, at_least: int) -> int:
+def slice_count(spark: SparkSession, rows: int, at_least: int) -> int:
     """Finer slices leave less to sort, as long as a task's totals stay far fewer than its rows."""
     return max(min(rows // (parallelism(spark) * _TASK_ROWS_PER_SLICE), _MAX_SLICES), at_least)
 

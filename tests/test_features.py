@@ -13,7 +13,7 @@ from ebbwatch.execution import small_table
 from ebbwatch.operators import banking_packs, cleaning, history, history_batches, row_features
 from ebbwatch.operators.columns import DropRule
 from ebbwatch.operators.packs import Pack, pack_features, run_packs
-from ebbwatch.operators.percentiles import with_percentile_bins
+from ebbwatch.operators.percentiles import ColumnSlicer, with_percentile_bins
 from ebbwatch.operators.recipes import FeatureRecipe
 from ebbwatch.plans import feature_tables
 from ebbwatch.plans.features import broken_month_repair, lags_deltas, product_group_counts
@@ -76,6 +76,15 @@ def test_percentile_bins_equal_ntile(panel, bins):
     assert_same_rows(found.toArrow(), expected.toArrow())
 
 
+def test_a_column_of_ties_is_sliced_as_finely_as_the_amounts_beside_it(spark):
+    amounts = [F.hash("id", F.lit(column)).cast("double") for column in range(30)]
+    rows = spark.range(20_000).select(
+        F.col("id").alias(CUSTOMER), F.array(F.col("id") % 2 + 3.0, *amounts).alias("values")
+    )
+    cells = ColumnSlicer.fit(rows, 31, at_least=50).assign(rows)
+    assert cells.groupBy("column_index", "slice").count().agg(F.max("count")).first()[0] < 1500
+
+
 def test_text_is_a_number_only_if_finite_and_plainly_written(spark):
     numbers = {" 3,5 ": 3.5, "\t-.5e1\n": -5.0, "+2.": 2.0, "\u00a07": 7.0}
     others = [None, "", "1.003,0", "s/d", "NaN", "Infinity", "1e999", "1d", "0x10", "1 2", "٣"]
