@@ -4,7 +4,9 @@
 ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
 """
 
+import hashlib
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from ebbwatch.llm.top_k import QUERY_ID, VEC_ID, VECTOR, quantised, top_k_search
 from ebbwatch.sources.tables import read_table
 
 DOCUMENTS = "documents"
+LABELS = "labels"
 SOURCE_WEIGHTS = (5, 2, 1)
 
 _PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -90,16 +93,23 @@ def nearest_vectors(spark: SparkSession, data_dir: str, query_every: int = 100)
 
 def standard_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
     """A classifier fitted on the documents' labels, of which a quarter is held out to judge it."""
-    return fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~_is_held_out()))
+    return fit_quality_model(docs, read_table(spark, data_dir, LABELS).where(~_is_held_out()))
 
 
 def standard_pieces(model_path: str | None = None) -> PieceModel:
     """The model at the path, or else the standard one in the folder that TOKENIZER_DIR names."""
-    if model_path is None:
-        if "TOKENIZER_DIR" not in os.environ:
-            raise ValueError("Give the path of a SentencePiece model, or set TOKENIZER_DIR.")
-        model_path = os.path.join(os.environ["TOKENIZER_DIR"], _PIECE_MODEL_FILE)
-    return PieceModel.read(model_path)
+    return PieceModel.read(model_path or _standard_pieces_path())
+
+
+def standard_pieces_digest() -> str:
+    """A text that changes with the standard model's file."""
+    return hashlib.sha256(Path(_standard_pieces_path()).read_bytes()).hexdigest()
+
+
+def _standard_pieces_path() -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("Give the path of a SentencePiece model, or set TOKENIZER_DIR.")
+    return os.path.join(os.environ["TOKENIZER_DIR"], _PIECE_MODEL_FILE)
 
 
 def _is_held_out() -> Column:

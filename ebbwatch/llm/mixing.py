@@ -84,11 +84,8 @@ def mix_sources(
     tokens = word_count(TEXT) if size is None else F.greatest(size.cast("long"), F.lit(0))
     # As a field of a struct, a null source joins like any other.
     key = F.struct(F.col(SOURCE).alias(SOURCE)).alias("key")
-    sized = docs.select(
-        key, tokens.alias("size"), uniform(seed, "mix", DOC_ID).alias("draw"), input_row(
-            docs.columns
-        )
-    )
+    draw = uniform(seed, "mix", DOC_ID).alias("draw")
+    sized = docs.select(key, tokens.alias("size"), draw, input_row(docs.columns))
     narrow = checkpointed(sized.select("key", "size", "draw"))
     histogram = _compact(narrow.groupBy("key", "size").agg(F.sum("size").alias("tokens")))
     shares = weights.groupBy(key).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
