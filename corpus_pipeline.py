@@ -5,19 +5,24 @@ works on all that the stage before it kept. All but the last return the columns
 Nulls, empty texts, repeated rows and empty tables are treated as each operator describes.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.frames import DOC_ID, INPUT_ROW, SOURCE, TEXT, input_row, restore_input
 from ebbwatch.llm.jaccard_join import drop_near_duplicates
-from ebbwatch.llm.jobs import DOCUMENTS, SOURCE_WEIGHTS, standard_pieces, standard_quality_model
+from ebbwatch.llm.jobs import (
+    DOCUMENTS,
+    LABELS,
+    SOURCE_WEIGHTS,
+    standard_pieces,
+    standard_pieces_digest,
+    standard_quality_model,
+)
 from ebbwatch.llm.mixing import COPIES, cyclic_weights, mix_sources
 from ebbwatch.llm.sentence_pieces import encode_pieces
 from ebbwatch.llm.substring_dedup import remove_repeated_passages
-from ebbwatch.session import shared_folder
-from ebbwatch.sources.tables import read_table
+from ebbwatch.sources.store import Store, fingerprint
+from ebbwatch.sources.tables import read_table, table_signature
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,14 +67,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each writes Parquet, which the next one reads.
 
-    Their folders go to ``output_dir``, or else to a new folder under ``spark.checkpoint.dir``.
+    They are stored in ``output_dir``, or else in a new folder under ``spark.checkpoint.dir``. A
+    stopped run goes on after its last finished stage, unless a table or the tokeniser has changed.
     """
-    output_dir = output_dir or f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    store = Store.open(spark, output_dir, "corpus")
+    signatures = [table_signature(spark, sf_dir, table) for table in (DOCUMENTS, LABELS)]
+    made_from = fingerprint(signatures, standard_pieces_digest())
     docs = read_table(spark, sf_dir, DOCUMENTS)
     for name, stage in STAGES:
-        result, folder = stage(spark, docs, sf_dir), f"{output_dir}/{name}"
-        result.write.parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(folder)
+        made_from = fingerprint(made_from, name)
+        if not store.is_current(name, made_from):
+            store.write_table(name, stage(spark, docs, sf_dir), made_from=made_from)
+        docs = store.read(name)
     return docs
 
 
