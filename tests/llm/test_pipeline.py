@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ebbwatch.execution import small_table
+from ebbwatch.sources.store import Store
 from tests.llm import corpus
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -45,8 +46,9 @@ def test_each_stage_takes_effect(spark, texts, tmp_path):
     rows = [(doc_id, text, None, ["a", "b", None][doc_id % 3]) for doc_id, text in texts.items()]
     labels = [(doc_id, int(doc_id in CLEAN)) for doc_id in (*CLEAN, *JUNK)]
     docs = write_tables(spark, tmp_path, [*rows, rows[5]], labels)
-    result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()
-    tables = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
+    store = Store.open(spark, str(tmp_path / "out"), "corpus")
+    result = corpus_pipeline.run(spark, str(tmp_path), store.root).collect()
+    tables = [spark.read.parquet(store.latest(name).path) for name, _ in corpus_pipeline.STAGES]
     assert all(table.dtypes == docs.dtypes for table in tables[:-1])
     good, distinct, cut, mixed = (table.collect() for table in tables[:-1])
 
@@ -66,6 +68,30 @@ def test_each_stage_takes_effect(spark, texts, tmp_path):
     assert corpus.keeps_clashing_columns(result)
 
 
+def test_a_stopped_run_goes_on_and_new_documents_start_it_afresh(spark, tmp_path, monkeypatch):
+    docs, started = write_tables(spark, tmp_path, [(1, "a", None, "web")], []), []
+
+    def first(spark, docs, sf_dir):
+        started.append("first")
+        return docs
+
+    def second(spark, docs, sf_dir):
+        started.append("second")
+        if started.count("second") == 1:
+            raise InterruptedError
+        return docs
+
+    def run():
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).count()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(InterruptedError):
+        run()
+    assert run() == run() == 1 and started == ["first", "second", "second"]
+    docs.write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    assert run() == 2 and started[3:] == ["first", "second"]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
