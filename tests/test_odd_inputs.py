@@ -14,6 +14,8 @@ from ebbwatch.operators.packs import run_packs
 from ebbwatch.operators.ranking import Ranking
 from ebbwatch.operators.recipes import FeatureRecipe
 from ebbwatch.plans import feature_tables
+from ebbwatch.plans.end_to_end import churn_end_to_end
+from ebbwatch.plans.experiments import final_prediction
 from ebbwatch.plans.labelling import label_counts
 from ebbwatch.schema import SNAPSHOT_SCHEMA
 from ebbwatch.sources.tables import read_extract, read_snapshots
@@ -64,6 +66,13 @@ def test_an_empty_extract_has_an_overall_label_count(spark, tmp_path):
     assert (row.foto_mes, row.continua, row.share_continua) == (0, 0, None)
 
 
+@pytest.mark.parametrize("job", [final_prediction, churn_end_to_end])
+def test_an_empty_extract_delivers_no_contacts(spark, tmp_path, job):
+    for table in ("customer_months", "customer_months_update"):
+        write_rows(tmp_path / f"{table}.parquet", [], FULL_SCHEMA)
+    assert job(spark, str(tmp_path)).collect() == []
+
+
 def test_appended_months_equal_a_full_build_and_are_appended_once(spark, bank, store):
     followed = ["mcuentas_saldo_percentil", "cmobile_app_trx"]
     recipe = FeatureRecipe(
