@@ -1,12 +1,13 @@
 """Matching passages of a text with templates by the Dice coefficient of their word bigrams.
 
-A notice is a small part of a document, so the comparison is made on passages. A *stretch* is a run
-of bigrams that some template has, with only short gaps. It is cut at the ends of sentences and
-lines, and every run of those pieces is a passage. Sets of sizes ``a <= b`` reach a Dice coefficient
-of ``t`` only if ``a / b >= t / (2 - t)``, which leaves each passage a range of template sizes.
+A notice is a small part of a document, so the comparison is made on passages. A passage may start
+and end at any bigram of a template, wherever the sentences and lines break. Sets of sizes
+``a <= b`` reach a Dice coefficient of ``t`` only if ``a / b >= t / (2 - t)``, which leaves each
+passage a range of template sizes and is the only limit on its length.
 """
 
-from bisect import bisect_left, bisect_right
+import heapq
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -25,7 +26,6 @@ MATCHES_TYPE = pa.list_(
 # Only ASCII letters, in lower case, and digits make words, and these spellings are taken as one.
 _NORMALISE = bytes(byte if bytes([byte]).isalnum() else SPACE for byte in range(256)).lower()
 _SPELLINGS = {"https": "http", "licence": "license", "licenced": "licensed", "v": "version"}
-_MAX_GAP = 6
 _SLACK = 1e-9
 
 
@@ -43,7 +43,7 @@ class TemplateIndex:
     """Templates in ascending order of size, and which of them has each known bigram."""
 
     def __init__(self, templates: Sequence[tuple[str, str]], threshold: float) -> None:
-        self._threshold = threshold
+        self._threshold, self._ratio = threshold, threshold / (2 - threshold)
         self._variants, self._spellings = hash_words(_SPELLINGS), hash_words(_SPELLINGS.values())
         words = Words.of(pa.array([text for _, text in templates], pa.string()), _NORMALISE)
         places, owners = words.windows(2)
@@ -53,14 +53,15 @@ class TemplateIndex:
         order = np.argsort(has.sum(axis=0), kind="stable")
         self._has = np.ascontiguousarray(has[:, order])
         self._sizes = self._has.sum(axis=0)
+        self._needed = self._sizes * self._ratio - _SLACK
         self._licences = [templates[index][0] for index in order]
+        self._licence_codes = np.unique(self._licences, return_inverse=True)[1]
         if not len(self._sizes) or self._sizes[0] == 0:
             raise ValueError("There must be templates, each of two words or more.")
 
     def candidates(self, size: int) -> slice:
         """The templates that are neither too small nor too large for a set of this size."""
-        ratio = self._threshold / (2 - self._threshold)
-        low, high = size * ratio - _SLACK, size / ratio + _SLACK
+        low, high = size * self._ratio - _SLACK, size / self._ratio + _SLACK
         return slice(bisect_left(self._sizes, low), bisect_right(self._sizes, high))
 
     def scan(self, texts: pa.Array) -> pa.Array:
@@ -70,10 +71,10 @@ class TemplateIndex:
         codes = positions_in(self._known, bigrams)
         continuation_bytes = np.flatnonzero(raw & 0xC0 == 0x80)
         found: list[list[dict]] = [[] for _ in range(len(texts))]
-        for text, hits in self._stretches(words, codes):
-            pieces = _pieces(hits, words, raw)
-            for match in _without_overlaps(self._passages(pieces, bigrams, codes)):
-                bounds = words.starts[match.first], words.ends[match.last + 1]
+        for text, own, templates in self._promising_texts(words, codes):
+            for match in self._matches(bigrams[own], codes[own], templates):
+                first, last = own.start + match.first, own.start + match.last
+                bounds = words.starts[first], words.ends[last + 1]
                 places = words.text_offsets[text], *bounds
                 base, start, end = (places - np.searchsorted(continuation_bytes, places)).tolist()
                 named = {"licence": self._licences[match.template], "dice": match.dice}
@@ -86,71 +87,94 @@ class TemplateIndex:
             hashes[hashes == variant] = spelling
         return window_hashes(hashes, 2)
 
-    def _stretches(self, words: Words, codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The text and the known bigrams of each stretch that holds enough of some template."""
-        places, texts = words.windows(2)
-        is_known = codes[places] >= 0
-        hits, texts = places[is_known], texts[is_known]
-        opens = np.flatnonzero(arrays.starts_run(texts) | (np.diff(hits, prepend=0) > _MAX_GAP))
-        lengths = np.diff(opens, append=len(hits))
-        needed = self._sizes * self._threshold / (2 - self._threshold) - _SLACK
-        for start, length in np.column_stack([opens, lengths])[lengths >= needed[0]].tolist():
-            own = hits[start : start + length]
-            if (self._has[list(set(codes[own].tolist()))].sum(axis=0) >= needed).any():
-                yield texts[start], own
-
-    def _passages(
-        self, pieces: list[tuple[int, int]], bigrams: np.ndarray, codes: np.ndarray
-    ) -> Iterator[Match]:
-        """Every run of pieces that matches, until it is too long or mostly repeats itself."""
-        longest = 2 * self._sizes[-1] * (2 - self._threshold) / self._threshold
-        for index, (first, _) in enumerate(pieces):
-            seen: dict[int, int] = {}
-            reached = first
-            for end in range(index, len(pieces)):
-                last = pieces[end][1]
-                if last - first >= longest:
-                    break
-                added, reached = slice(reached, last + 1), last + 1
-                seen.update(zip(bigrams[added].tolist(), codes[added].tolist(), strict=True))
-                if last - first > 2 * len(seen):
-                    break
-                if best := self._best_template(seen):
-                    yield Match(first, last, *best)
-
-    def _best_template(self, passage: dict[int, int]) -> tuple[int, int, float] | None:
-        wanted = self.candidates(len(passage))
-        if wanted.start == wanted.stop:
+    def _promising_texts(
+        self, words: Words, codes: np.ndarray
+    ) -> Iterator[tuple[int, slice, np.ndarray]]:
+        """Each text that holds enough of some templates, where its bigrams lie, and those."""
+        for text in np.flatnonzero(words.counts > 1).tolist():
+            own = slice(words.offsets[text], words.offsets[text + 1] - 1)
+            known = list(set(codes[own][codes[own] >= 0].tolist()))
+            if len(known) < self._needed[0]:
+                continue
+            if (templates := np.flatnonzero(self._has[known].sum(axis=0) >= self._needed)).size:
+                yield text, own, templates
+
+    def _matches(
+        self, bigrams: np.ndarray, codes: np.ndarray, templates: np.ndarray
+    ) -> list[Match]:
+        """A text's matches, taken by merit as long as they do not overlap.
+
+        Each start waits under a bound on its merit and is examined only when that bound leads. So
+        the starts within a long match cost nothing, and the result is that of trying them all.
+        """
+        previous = _previous_places(bigrams)
+        bounds = self._merit_bounds(codes, previous, templates)
+        waiting = [(-bounds[first], first, None) for first in np.flatnonzero(bounds).tolist()]
+        heapq.heapify(waiting)
+        kept: list[Match] = []
+        while waiting:
+            _, first, match = heapq.heappop(waiting)
+            following = bisect_left(kept, (first,))
+            # Neighbouring bigrams share a word, so one bigram lies between two matches.
+            stop = kept[following].first - 1 if following < len(kept) else len(codes)
+            if first >= stop or (following and first <= kept[following - 1].last + 1):
+                continue
+            if match and match.last < stop:
+                insort(kept, match)
+            elif match := self._best_passage(first, stop, codes, previous, templates):
+                heapq.heappush(waiting, (-_merit(match.overlap, match.dice), first, match))
+        return kept
+
+    def _merit_bounds(
+        self, codes: np.ndarray, previous: np.ndarray, templates: np.ndarray
+    ) -> np.ndarray:
+        """Per start, the merit if all later bigrams of a template came in a row; 0 if too few."""
+        is_last = np.ones(len(codes), bool)
+        is_last[previous[previous >= 0]] = False
+        hits, bounds = np.flatnonzero(codes >= 0), np.zeros(len(codes))
+        for template in templates:
+            own = hits[self._has[codes[hits], template] > 0]
+            left = is_last[own][::-1].cumsum()[::-1]
+            merits = _merit(left, 2 * left / (left + self._sizes[template]))
+            bounds[own] = np.maximum(bounds[own], merits * (left >= self._needed[template]))
+        return bounds
+
+    def _best_passage(
+        self, first: int, stop: int, codes: np.ndarray, previous: np.ndarray, templates: np.ndarray
+    ) -> Match | None:
+        """The match of most merit that starts at ``first`` and ends before ``stop``."""
+        largest = int(self._sizes[templates[-1]] / self._ratio + _SLACK)
+        added = first + np.flatnonzero(previous[first:stop] < first)[:largest]
+        sizes = np.flatnonzero(codes[added] >= 0) + 1
+        mostly_known = np.arange(1, len(sizes) + 1) >= sizes * self._ratio - _SLACK
+        sizes = sizes[: np.flatnonzero(mostly_known)[-1] + 1]
+        templates = templates[templates < self.candidates(sizes[-1]).stop]
+        if not templates.size:
             return None
-        overlaps = self._has[[code for code in passage.values() if code >= 0], wanted].sum(axis=0)
-        dice = 2 * overlaps / (len(passage) + self._sizes[wanted])
-        best = int(dice.argmax())
-        rivals = {
-            self._licences[wanted.start + tied] for tied in np.flatnonzero(dice == dice[best])
-        }
-        if dice[best] < self._threshold - _SLACK or len(rivals) > 1:
+        lasts = added[sizes - 1]
+        has = self._has[codes[lasts]][:, templates]
+        overlaps = has.cumsum(axis=0)
+        dice = 2 * overlaps / (sizes[:, None] + self._sizes[templates])
+        ends, best, licences = np.arange(len(lasts)), dice.argmax(1), self._licence_codes[templates]
+        overlap, closest = overlaps[ends, best], dice[ends, best]
+        has_rival = ((dice == closest[:, None]) & (licences != licences[best, None])).any(axis=1)
+        is_trimmed = has[0, best] & has[ends, best] > 0
+        fits = (closest >= self._threshold - _SLACK) & is_trimmed & ~has_rival
+        if not fits.any():
             return None
-        return wanted.start + best, int(overlaps[best]), float(dice[best])
+        end = (_merit(overlap, closest) * fits).argmax()
+        template = int(templates[best[end]])
+        return Match(first, int(lasts[end]), template, int(overlap[end]), float(closest[end]))
 
 
-def _pieces(hits: np.ndarray, words: Words, raw: np.ndarray) -> list[tuple[int, int]]:
-    """The first and last known bigram of each sentence or line of a stretch."""
-    pieces, is_open, is_hit = [], False, set(hits.tolist())
-    for place in range(hits[0], hits[-1] + 1):
-        gap = raw[words.ends[place] : words.starts[place + 1]].tobytes()
-        if b"\n" in gap or b". " in gap:
-            is_open = False
-        elif place in is_hit:
-            pieces.append((pieces.pop()[0] if is_open else place, place))
-            is_open = True
-    return pieces
+def _previous_places(bigrams: np.ndarray) -> np.ndarray:
+    """Where each bigram last stood before, or -1."""
+    order = np.argsort(bigrams, kind="stable")
+    previous = np.empty(len(bigrams), np.int32)
+    previous[order] = np.where(arrays.starts_run(bigrams[order]), -1, np.roll(order, 1))
+    return previous
 
 
-def _without_overlaps(matches: Iterator[Match]) -> list[Match]:
+def _merit(overlap: np.ndarray | int, dice: np.ndarray | float) -> np.ndarray | float:
     """Prefer the matches that explain most, so that a full text wins over a notice within it."""
-    kept, taken = [], set()
-    for match in sorted(matches, key=lambda match: (-match.overlap * match.dice**4, match.first)):
-        if taken.isdisjoint(covered := range(match.first, match.last + 2)):
-            kept.append(match)
-            taken.update(covered)
-    return sorted(kept)
+    return overlap * (dice * dice) * (dice * dice)

@@ -3,7 +3,7 @@
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
@@ -63,6 +63,51 @@ def test_neighbouring_and_doubtful_notices(index, text, licences):
     assert [match["licence"] for match in scan(index, text)] == licences
 
 
+# The sentences around the notices are made up for the test.
+@pytest.mark.parametrize(
+    "sentence, notice, licence",
+    [
+        ("This project is {} - see the LICENSE file.", "licensed under the MIT License", "MIT"),
+        ("This source code is {} found in the LICENSE.", "licensed under the MIT license", "MIT"),
+        (
+            "Copyright (c) 2020 The Regents of the University of Example, {}.",
+            "all rights reserved",
+            "LicenseRef-All-Rights-Reserved",
+        ),
+    ],
+)
+def test_a_notice_is_found_inside_a_longer_sentence(index, sentence, notice, licence):
+    text = sentence.format(notice)
+    (match,) = scan(index, text)
+    assert (match["licence"], match["dice"]) == (licence, 1)
+    assert text[match["start"] : match["end"]] == notice
+
+
+def test_a_long_insertion_does_not_split_a_text(index):
+    words = FULL_TEXTS["MIT"].split()
+    # The inserted words are made up for the test.
+    edited = " ".join([*words[:80], *(f"name{number}" for number in range(12)), *words[80:]])
+    assert [match["licence"] for match in scan(index, edited)] == ["MIT"]
+
+
+def test_the_matches_are_those_of_trying_every_passage():
+    chooser = random.Random(3)
+    for _ in range(200):
+        template = " ".join(chooser.choices("abcd", k=chooser.randint(3, 12)))
+        text, wanted = " ".join(chooser.choices("abcde", k=30)), bigrams(template)
+        passages, expected = [], []
+        for start, last in combinations(range(0, len(text), 2), 2):
+            own = bigrams(text[start : last + 1])
+            dice = 2 * len(own & wanted) / (len(own) + len(wanted))
+            if dice >= 0.7 and bigrams(text[start : start + 3]) <= wanted:
+                passages.append((-len(own & wanted) * dice**4, start, last + 1, dice))
+        for _, start, end, dice in sorted(passages):
+            if all(end <= other[0] or other[1] <= start for other in expected):
+                expected.append((start, end, dice))
+        found = scan(TemplateIndex([("own", template)], 0.7), text)
+        assert [(one["start"], one["end"], one["dice"]) for one in found] == sorted(expected)
+
+
 def test_size_bounds_prune_only_templates_that_cannot_match():
     templates = [(str(size), " ".join(map(str, range(size + 1)))) for size in range(1, 40)]
     index = TemplateIndex(templates, 0.8)
