@@ -142,17 +142,17 @@ class TemplateIndex:
     def _best_passage(
         self, first: int, stop: int, codes: np.ndarray, previous: np.ndarray, templates: np.ndarray
     ) -> Match | None:
-        """The match of most merit that starts at ``first`` and ends before ``stop``."""
+        """The match of most merit from ``first`` to before ``stop``, the longest among equals."""
         largest = int(self._sizes[templates[-1]] / self._ratio + _SLACK)
-        added = first + np.flatnonzero(previous[first:stop] < first)[:largest]
-        sizes = np.flatnonzero(codes[added] >= 0) + 1
+        added = np.append(first + np.flatnonzero(previous[first:stop] < first), stop)[: largest + 1]
+        sizes = np.flatnonzero(codes[added[:-1]] >= 0) + 1
         mostly_known = np.arange(1, len(sizes) + 1) >= sizes * self._ratio - _SLACK
         sizes = sizes[: np.flatnonzero(mostly_known)[-1] + 1]
         templates = templates[templates < self.candidates(sizes[-1]).stop]
         if not templates.size:
             return None
-        lasts = added[sizes - 1]
-        has = self._has[codes[lasts]][:, templates]
+        lasts = added[sizes] - 1
+        has = self._has[codes[added[sizes - 1]]][:, templates]
         overlaps = has.cumsum(axis=0)
         dice = 2 * overlaps / (sizes[:, None] + self._sizes[templates])
         ends, best, licences = np.arange(len(lasts)), dice.argmax(1), self._licence_codes[templates]

@@ -32,7 +32,11 @@ _OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work
 
 
 def standard_templates() -> list[tuple[str, str]]:
-    """Pairs of licence and text: full texts or file headers, one-line notices and SPDX tags."""
+    """Pairs of licence and text: full texts, file headers, one-line notices and SPDX tags.
+
+    The CC BY licences have only notices and tags. A file marked ``unverified`` serves for matching
+    only: it was not compared with the published licence.
+    """
     names = dict(_NAMES)
     for terms, title in _CREATIVE_COMMONS.items():
         for version, scope in _CREATIVE_COMMONS_VERSIONS.items():
@@ -43,5 +47,6 @@ def standard_templates() -> list[tuple[str, str]]:
         templates.append((licence, f"SPDX-License-Identifier: {licence}"))
         templates += [(licence, f"{opening} {name}.") for name in own for opening in _OPENINGS]
     for path in (resources.files(__package__) / "licence_texts").iterdir():
-        templates.append((path.name.removesuffix(".txt"), path.read_text(encoding="utf-8")))
+        licence = path.name.removesuffix(".txt").removesuffix(".full").removesuffix(".unverified")
+        templates.append((licence, path.read_text(encoding="utf-8")))
     return sorted(templates)

@@ -83,6 +83,27 @@ def test_a_notice_is_found_inside_a_longer_sentence(index, sentence, notice, lic
     assert text[match["start"] : match["end"]] == notice
 
 
+@pytest.mark.parametrize(
+    "licence, clause",
+    [
+        ("AGPL-3.0", "13. Remote Network Interaction"),
+        ("Apache-2.0", "3. Grant of Patent License"),
+        ("CC0-1.0", "3. Public License Fallback"),
+        ("GPL-2.0", "Version 2, June 1991"),
+        ("GPL-3.0", "13. Use with the GNU Affero"),
+        ("LGPL-2.1", "Version 2.1, February 1999"),
+        ("LGPL-3.0", "5. Combined Libraries"),
+        ("MPL-2.0", "3.3. Distribution of a Larger Work"),
+        ("Unlicense", "free and unencumbered software"),
+    ],
+)
+def test_the_terms_of_a_licence_are_found_without_its_appendix(index, licence, clause):
+    (whole,) = (text for name, text in TEMPLATES if name == licence and clause in text)
+    terms = re.split("END OF TERMS AND CONDITIONS|Exhibit A - ", whole)[0]
+    (match,) = scan(index, terms)
+    assert match["licence"] == licence and match["end"] - match["start"] > 0.98 * len(terms)
+
+
 def test_a_long_insertion_does_not_split_a_text(index):
     words = FULL_TEXTS["MIT"].split()
     # The inserted words are made up for the test.
@@ -101,7 +122,7 @@ def test_the_matches_are_those_of_trying_every_passage():
             dice = 2 * len(own & wanted) / (len(own) + len(wanted))
             if dice >= 0.7 and bigrams(text[start : start + 3]) <= wanted:
                 passages.append((-len(own & wanted) * dice**4, start, last + 1, dice))
-        for _, start, end, dice in sorted(passages):
+        for _, start, end, dice in sorted(passages, key=lambda one: (*one[:2], -one[2])):
             if all(end <= other[0] or other[1] <= start for other in expected):
                 expected.append((start, end, dice))
         found = scan(TemplateIndex([("own", template)], 0.7), text)
