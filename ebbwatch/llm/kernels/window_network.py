@@ -18,6 +18,8 @@ from ebbwatch.llm.kernels.words import LOWER_CASE, Words, positions_in
 
 RARE = 0
 
+# The embedding of what lies beyond the ends of a text.
+_EDGE = 0
 _BASE = 16
 _TOKENS_PER_STEP = 1024
 # The usual decay rates and guard of the Adam optimiser.
@@ -37,6 +39,7 @@ class NetworkSettings:
         learning_rate: Adam's step for the dense layers.
         embedding_rate: The plain gradient step for the embeddings.
         seed: Seeds the first weights and the order of the tokens.
+        hashed_contexts: How many embeddings the words without one of their own share, by hash.
     """
 
     radius: int = 2
@@ -47,6 +50,7 @@ class NetworkSettings:
     learning_rate: float = 0.005
     embedding_rate: float = 0.02
     seed: int = 0
+    hashed_contexts: int = 65_536
 
 
 class Tokens(NamedTuple):
@@ -79,11 +83,11 @@ class WindowNetwork:
     def __init__(self, settings: NetworkSettings, words: np.ndarray, counts: np.ndarray) -> None:
         self._settings = settings
         self._words = words
-        self._edge = min(settings.context_words, len(words)) + 2
+        self._first_hashed = min(settings.context_words, len(words)) + 1
         self._nodes, self._digits, self._shares = _digit_tree(counts)
         inputs = 2 * settings.radius * settings.embedding_size
         self._shapes = [
-            (self._edge + 1, settings.embedding_size),
+            (self._first_hashed + settings.hashed_contexts, settings.embedding_size),
             (inputs, settings.hidden_size),
             (1, settings.hidden_size),
             (settings.hidden_size, self._digits.shape[1] * _BASE),
@@ -95,6 +99,8 @@ class WindowNetwork:
         weights = np.zeros(self._offsets[-1], np.float32)
         layers, random = self._layers(weights), np.random.default_rng(self._settings.seed)
         layers.embeddings[:] = random.normal(0, 0.3, layers.embeddings.shape)
+        # Hashed embeddings start alike, so that one that is seldom trained adds no noise.
+        layers.embeddings[self._first_hashed :] = layers.embeddings[self._first_hashed]
         layers.hidden[:] = random.normal(0, len(layers.hidden) ** -0.5, layers.hidden.shape)
         return weights
 
@@ -104,8 +110,9 @@ class WindowNetwork:
         hashes = words.hashes()
         ids = positions_in(self._words, hashes) + 1
         places = np.arange(len(ids)) + radius * (arrays.owners(words.counts) + 1)
-        padded = np.full(len(ids) + radius * (len(texts) + 1), self._edge, np.int32)
-        padded[places] = np.minimum(ids, self._edge - 1)
+        padded = np.full(len(ids) + radius * (len(texts) + 1), _EDGE, np.int32)
+        hashed = self._first_hashed + (hashes % self._settings.hashed_contexts).astype(np.int32)
+        padded[places] = np.where((ids != RARE) & (ids < self._first_hashed), ids, hashed)
         shifts = [shift for shift in range(-radius, radius + 1) if shift]
         contexts = np.column_stack([padded[places + shift] for shift in shifts])
         return Tokens(hashes, ids, contexts, words.counts)

@@ -50,6 +50,16 @@ def test_an_embedding_steps_along_the_numerical_gradient(network, weights):
     assert step == pytest.approx(NetworkSettings().embedding_rate * (above - below) / 0.02, 0.02)
 
 
+@pytest.mark.parametrize("cues_have_ids", [True, False])
+def test_words_beyond_the_commonest_inform_their_neighbours(cues_have_ids):
+    words = ["yes", "no", *["cue0", "cue1"] * cues_have_ids]
+    settings = NetworkSettings(context_words=2)
+    network = WindowNetwork(settings, hash_words(words), np.ones(len(words) + 1))
+    texts = pa.array(["cue0 yes", "cue1 no"] * 50)
+    weights, _ = network.trained(network.first_weights(), [texts] * 200)
+    assert np.exp(network.log_probabilities(weights, network.tokens(texts))[1::2]).min() > 0.9
+
+
 def test_untrained_it_is_the_unigram_model_of_all_words_even_beyond_its_ids(spark):
     chooser = random.Random(1)
     texts = [*corpus.ODD_TEXTS, *(corpus.prose(chooser, n) for n in (5, 50, 200_000)), "The", "The"]
