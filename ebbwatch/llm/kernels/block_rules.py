@@ -6,12 +6,14 @@ lets the blocks that stayed undecided inherit a label from their nearest decided
 Markup helps where a page has any. Blocks in furniture (menus, adverts, comments and the like) are
 set aside first, so that an advert between two paragraphs does not separate them. Where the layout
 shows which elements hold the article, only those are judged, and their edges count as good
-neighbours; on any other page the edges count as bad ones.
+neighbours; on any other page the edges count as bad ones. That trust covers what is marked up as
+prose or as a table. The article's other blocks must also pass the rules of an unmarked page.
 """
 
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple
 
 from ebbwatch.llm.kernels.html_blocks import HEADINGS, Block, split_blocks
@@ -21,6 +23,8 @@ from ebbwatch.llm.stop_words import STOP_WORDS
 GOOD, NEARLY_GOOD, SHORT, BAD = "good", "nearly good", "short", "bad"
 
 _PROSE_TAGS = HEADINGS | {"blockquote", "dd", "li", "p", "pre"}
+_CONTENT_TAGS = _PROSE_TAGS | {"caption", "dt", "figcaption", "summary", "td", "th"}
+_FULL_STOP = re.compile(r"\.(?!\w)|[。।۔]")
 _LEGAL_NOTICE = re.compile(r"©|all rights reserved|\b(?:uses?|accept) cookies", re.IGNORECASE)
 
 
@@ -59,14 +63,16 @@ class BlockRules:
             nearly = [index for index, label in enumerate(labels) if label == NEARLY_GOOD]
             labels[max(nearly, key=lambda index: len(blocks[index].text))] = GOOD
         kept = inherit_labels(blocks, labels, in_article)
+        if in_article:
+            kept = self._without_strays(blocks, kept)
         return "\n".join(block.text for block, is_good in zip(blocks, kept, strict=True) if is_good)
 
     def judge(self, block: Block, in_article: bool) -> str:
-        """The label of a block on its own. In a marked article, only links can make it bad."""
+        """The label of a block on its own. With ``in_article``, only links can make it bad."""
         length = len(block.text)
         if block.link_length > self.max_link_density * length:
             return SHORT if in_article and block.element.tag == "h1" else BAD
-        if not in_article and length < self.long_length and _LEGAL_NOTICE.search(block.text):
+        if not in_article and self._is_notice(block):
             return BAD
         if length < self.short_length:
             return SHORT
@@ -77,6 +83,37 @@ class BlockRules:
         is_good = density >= self.many_stop_words and length >= self.long_length
         return GOOD if is_good else NEARLY_GOOD
 
+    def _without_strays(self, blocks: Sequence[Block], kept: Sequence[bool]) -> list[bool]:
+        """Which of an article's kept blocks stay when those outside content tags face all rules.
+
+        Where length and stop words would reject most of the article, it may be verse or in an
+        unknown language. Then sentences stay too, and all but notices if no block is good alone.
+        """
+        labels, plausible = [], []
+        for block, is_kept in zip(blocks, kept, strict=True):
+            is_content = _is_content(block)
+            plausible.append(is_kept and (is_content or not self._is_notice(block)))
+            label = BAD if not is_kept else GOOD if is_content else self.judge(block, False)
+            labels.append(GOOD if label == NEARLY_GOOD else label)
+        passed = inherit_labels(blocks, labels, False)
+        lengths = [len(block.text) for block in blocks]
+        if 2 * sum(compress(lengths, passed)) >= sum(compress(lengths, plausible)):
+            return passed
+        if all(self.judge(block, True) != GOOD for block in blocks):
+            return plausible
+        return [
+            has_passed or (is_plausible and bool(_FULL_STOP.search(block.text)))
+            for block, has_passed, is_plausible in zip(blocks, passed, plausible, strict=True)
+        ]
+
+    def _is_notice(self, block: Block) -> bool:
+        return len(block.text) < self.long_length and bool(_LEGAL_NOTICE.search(block.text))
+
+
+def _is_content(block: Block) -> bool:
+    parent = block.element.parent
+    return block.element.tag in _CONTENT_TAGS or (parent is not None and parent.tag in _PROSE_TAGS)
+
 
 def inherit_labels(blocks: Sequence[Block], labels: Sequence[str], good_edges: bool) -> list[bool]:
     """Whether each block is kept. An undecided block follows its nearest decided neighbours.

@@ -64,6 +64,30 @@ def test_a_marked_article_keeps_odd_paragraphs_but_not_link_lists():
     assert main_text(page).split("\n") == ["Title", KEYWORDS, "Ok", "Ok", "one", "two"]
 
 
+@pytest.mark.parametrize(
+    "stray",
+    [
+        "<div>We use cookies to give you the best of the site, and you can turn them off.</div>",
+        "<div>&copy; Bay Times</div>",
+        f"<div><div>Offer</div><div>{KEYWORDS}</div></div>",
+    ],
+)
+@pytest.mark.parametrize("holder", ["article", "main"])
+def test_unnamed_notices_and_adverts_leave_a_marked_article_but_its_prose_stays(stray, holder):
+    parts = ["<h1>Boats</h1>", "<p>Ok</p>", f"<div>{MEDIUM}</div>", f"<p>{LONG}</p>"]
+    page = f"<{holder}>{stray}{stray.join(parts)}{stray}</{holder}>"
+    assert main_text(page).split("\n") == ["Boats", "Ok", MEDIUM, LONG]
+
+
+def test_a_marked_article_keeps_its_tables_and_a_body_without_stop_words():
+    table = f"<main><p>{LONG}</p><table><tr><td>{KEYWORDS}<td>12</table></main>"
+    assert main_text(table).split("\n") == [LONG, KEYWORDS, "12"]
+    body = f"<main><h1>Boats</h1>{f'<div>{KEYWORDS}</div>' * 2}<div>&copy; Bay Times</div></main>"
+    assert main_text(body).split("\n") == ["Boats", KEYWORDS, KEYWORDS]
+    foreign = " ".join(["Veneet palaavat satamaan keskipäivällä."] * 8)
+    assert main_text(f"<main><p>{LONG}</p><div>{foreign}</div></main>") == f"{LONG}\n{foreign}"
+
+
 @pytest.mark.parametrize(
     "comment",
     [
