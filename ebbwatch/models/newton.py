@@ -21,9 +21,9 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.draws import uniform
 from ebbwatch.models import histogram_batches
 from ebbwatch.models.histogram_batches import CURVATURE, PULL, ROWS, Path
 from ebbwatch.models.settings import CANARY, TreeSettings
@@ -33,8 +33,6 @@ from ebbwatch.models.trees import Node, TreeModel
 from ebbwatch.operators.sampling import NOISE_PREFIX
 from ebbwatch.schema import KEYS, WEIGHT
 
-# As in Spark's own trees, a probe of the rows places the edges of the bins. All rows are binned.
-_PROBES_PER_BIN = 100
 # Keeps the step of a confidently scored leaf finite.
 _MIN_CURVATURE = 1e-9
 # A smaller gain is rounding noise.
@@ -63,7 +61,9 @@ def boost(training: TrainingSet, settings: TreeSettings) -> Iterator[TreeModel]:
     real = [index for index, canary in enumerate(is_canary) if not canary]
     if settings.learner == CANARY and not canaries:
         raise ValueError(f"The canary learner needs features named {NOISE_PREFIX}_*.")
-    rate, edges = training.positive_rate, _bin_edges(training, settings.max_bins)
+    if settings.max_bins not in training.bin_edges:
+        training.bin_edges[settings.max_bins] = _bin_edges(training, settings.max_bins)
+    rate, edges = training.positive_rate, training.bin_edges[settings.max_bins]
     model = TreeModel(training.features, math.log(rate / (1 - rate)))
     stored = _blocks(training, edges, model.base_margin).persist(StorageLevel.MEMORY_AND_DISK)
     chooser, unstored_leaves = random.Random(settings.seed), ()
@@ -88,19 +88,34 @@ def boost(training: TrainingSet, settings: TreeSettings) -> Iterator[TreeModel]:
 
 
 def _bin_edges(training: TrainingSet, bins: int) -> list[np.ndarray]:
-    """Per feature, ascending thresholds between its values: all of them, or else its quantiles."""
-    share = _PROBES_PER_BIN * bins / training.size
-    probe = training.rows.where(uniform(0, "bins", *KEYS) < share).select(VECTOR).toArrow()
-    values = probe[VECTOR].combine_chunks().flatten().to_numpy().reshape(len(probe), -1)
-    edges = []
-    for column in values.T:
-        distinct, counts = np.unique(column, return_counts=True)
-        between = distinct[:-1] / 2 + distinct[1:] / 2
-        if len(between) >= bins:
-            places = np.searchsorted(counts.cumsum(), len(column) * np.arange(1, bins) / bins)
-            between = between[np.unique(np.minimum(places, len(between) - 1))]
-        edges.append(between)
-    return edges
+    """Per feature, ascending thresholds between its values: all of them, or else its quantiles.
+
+    They come from the exact counts of the values in all rows. A value that fills two bins or more
+    gets an edge on both sides, and the other values share the bins that are left.
+    """
+    cells = training.rows.select(F.posexplode(VECTOR).alias("feature", "value"))
+    whole = Window.partitionBy("feature")
+    ordered = whole.orderBy("value")
+    is_heavy = F.col("count") * bins >= 2 * training.size
+    light = F.when(is_heavy, 0).otherwise(F.col("count"))
+    counts = cells.groupBy("feature", "value").count()
+    values = counts.select(
+        "*",
+        (F.col("value") / 2 + F.lead("value").over(ordered) / 2).alias("edge"),
+        (is_heavy | F.lead(is_heavy).over(ordered)).alias("beside_heavy"),
+        F.sum(light).over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("reached"),
+        F.sum(light).over(whole).alias("light_rows"),
+        (bins - 2 * F.count_if(is_heavy).over(whole)).alias("light_bins"),
+        (F.count("*").over(whole) <= bins).alias("has_few"),
+    )
+    light_bins = F.col("light_bins")
+    before, after = (
+        F.least(F.floor(F.try_divide(rows * light_bins, "light_rows")), light_bins - 1)
+        for rows in (values.reached - light, values.reached)
+    )
+    is_edge = values.edge.isNotNull() & (values.has_few | values.beside_heavy | (after > before))
+    found = dict(values.where(is_edge).groupBy("feature").agg(F.collect_list("edge")).collect())
+    return [np.sort(found.get(feature, [])) for feature in range(len(training.features))]
 
 
 def _blocks(training: TrainingSet, edges: list[np.ndarray], margin: float) -> RDD:

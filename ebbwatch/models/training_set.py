@@ -3,7 +3,7 @@
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -60,6 +60,7 @@ class TrainingSet:
 
     The rows are laid out by their keys, so a fit does not depend on the order of the input.
     ``stayer_share`` is the share of the staying customers that thinning has left in them.
+    ``bin_edges`` keeps the features' thresholds by number of bins, so that fits can share them.
     """
 
     rows: DataFrame
@@ -67,6 +68,7 @@ class TrainingSet:
     size: int
     positives: int
     stayer_share: float = 1.0
+    bin_edges: dict[int, list] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def of(

@@ -59,6 +59,44 @@ def test_each_tree_sees_its_own_share_of_the_rows(bits):
     assert len(set(seen)) > 1 and seen == pytest.approx([2048] * 3, rel=0.08)
 
 
+def test_a_feature_that_differs_in_very_few_rows_can_be_split_on(spark):
+    # Made-up customers. Each feature is 0 but for two leavers, and two stayers on its other side.
+    customer = F.col("id")
+    rare = [
+        F.when(customer.isin(n, n + 4), (-1) ** n)
+        .when(customer.isin(n + 8, n + 12), -((-1) ** n))
+        .otherwise(0)
+        .alias(f"rare_{n}")
+        for n in range(4)
+    ]
+    label = F.when(customer < 8, "BAJA+2").otherwise("Continua").alias("clase_ternaria")
+    keys = customer.alias("numero_de_cliente"), F.lit(202101).alias("foto_mes")
+    training = TrainingSet.of(spark.range(100_000).select(*keys, label, *rare))
+    settings = TreeSettings(NEWTON, 1, num_leaves=5, min_data_in_leaf=2, feature_fraction=1.0)
+    (tree,) = fit_model(training, settings).trees
+    assert sorted(node.feature for node in tree if node.feature != LEAF) == [0, 1, 2, 3]
+    assert sorted(node.rows for node in leaves_of(tree)) == [2, 2, 2, 2, 99_992]
+
+
+def test_the_edges_are_exact_quantiles_and_set_a_common_value_apart(spark):
+    columns = {
+        "numero_de_cliente": "id",
+        "foto_mes": "202101",
+        "clase_ternaria": "if(id < 100, 'BAJA+2', 'Continua')",
+        "even": "id",
+        "mostly_20": "if(id between 20 and 989, 20, id)",
+        "constant": "7",
+    }
+    rows = spark.range(1000).selectExpr(*(f"{sql} as {name}" for name, sql in columns.items()))
+    training = TrainingSet.of(rows)
+    fit_model(training, TreeSettings(NEWTON, 1, num_leaves=2, max_bins=5))
+    assert [edges.tolist() for edges in training.bin_edges[5]] == [
+        [199.5, 399.5, 599.5, 799.5],
+        [9.5, 19.5, 505],
+        [],
+    ]
+
+
 def test_the_node_table_can_be_recomputed_from_the_rows(spark, bank, store):
     settings = replace(PENALISED_TREES, rounds=14)
     nodes = penalised_tree_table(spark, bank.path, store.root, settings).collect()
