@@ -1,6 +1,7 @@
 """How many tasks each step of a fit takes."""
 
 from ebbwatch.models import training_set
+from ebbwatch.models.experiment import Experiment
 from ebbwatch.models.training_set import TrainingSet
 
 
@@ -10,3 +11,17 @@ def test_many_shuffle_partitions_do_not_multiply_the_tasks_of_a_fit(spark, monke
     columns = "id as numero_de_cliente", "202101 as foto_mes", "'Continua' as clase_ternaria", "id"
     training = TrainingSet.of(spark.range(1000).selectExpr(*columns))
     assert (training.rows.rdd.getNumPartitions(), training.rows.count()) == (8, 1000)
+
+
+def test_the_seeds_of_an_experiment_share_the_cores(spark, monkeypatch):
+    monkeypatch.setattr(training_set, "_MIN_CELLS_PER_TASK", 1)
+    columns = "id as numero_de_cliente", "201901 as foto_mes", "'BAJA+2' as clase_ternaria", "id"
+    rows = spark.range(1000).selectExpr(*columns)
+
+    def layout(seeds):
+        stored = Experiment(seeds=seeds).training_set(rows, 202107).rows
+        return stored.rdd.getNumPartitions(), stored.count()
+
+    assert [layout([1]), layout(range(5))] == [(4, 1000), (3, 1000)]
+    monkeypatch.setattr(training_set, "_MAX_CELLS_PER_TASK", 100)
+    assert layout(range(5)) == (10, 1000)
