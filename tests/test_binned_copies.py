@@ -31,3 +31,18 @@ def test_wide_rows_are_not_copied_in_every_round(training, monkeypatch):
     assert persist.call_count == 4
     monkeypatch.setattr(newton, "_MAX_ROUNDS_PER_COPY", 1)
     assert fit_model(training, settings).trees == trees
+
+
+def test_trials_start_from_one_copy(training):
+    with counting_copies() as persist:
+        for seed in range(3):
+            fit_model(training, TreeSettings(NEWTON, 2, num_leaves=4, seed=seed))
+    assert persist.call_count == 1
+
+
+def test_a_bag_that_fits_a_branch_is_not_shuffled(training, monkeypatch):
+    settings = TreeSettings(NEWTON, 2, num_leaves=4, feature_fraction=1.0, bagging_fraction=0.5)
+    expected = fit_model(training, settings).trees
+    monkeypatch.setattr(newton, "_MAX_BRANCH_CELLS", 300 * 256)
+    with patch.object(RDD, "partitionBy", side_effect=AssertionError):
+        assert fit_model(training, settings).trees == expected
