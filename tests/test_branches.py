@@ -1,6 +1,7 @@
 """Deep trees take few jobs, and are the same wherever their nodes are examined."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -39,3 +40,20 @@ def test_histograms_and_branches_give_the_same_trees(training, monkeypatch, leav
     monkeypatch.setattr(newton, "_BYTES_PER_TASK", 5000)
     for tree, same in zip(fit_model(training, settings).trees, expected, strict=True):
         assert np.array(list(tree)) == pytest.approx(np.array(list(same)), abs=1e-12)
+
+
+def test_the_children_of_the_last_split_are_not_examined(training, monkeypatch):
+    monkeypatch.setattr(newton, "_MAX_BRANCH_CELLS", 0)
+    monkeypatch.setattr(newton, "_examine", examine := Mock(wraps=newton._examine))
+    (tree,) = fit_model(training, replace(TREES, rounds=1, num_leaves=2)).trees
+    assert (len(tree), examine.call_count) == (3, 1)
+
+
+def test_branches_of_a_full_tree_skip_only_splits_that_come_too_late(training, monkeypatch):
+    settings = replace(TREES, rounds=4, num_leaves=5)
+    expected = fit_model(training, settings).trees
+    monkeypatch.setattr(newton, "_MAX_BRANCH_CELLS", 3 * 1300)
+    monkeypatch.setattr(newton, "_finish_branches", finish := Mock(wraps=newton._finish_branches))
+    for tree, same in zip(fit_model(training, settings).trees, expected, strict=True):
+        assert np.array(list(tree)) == pytest.approx(np.array(list(same)), abs=1e-12)
+    assert any(call.args[1].least_gain > 0 for call in finish.call_args_list)
