@@ -25,3 +25,26 @@ def test_copies_count_once(spark, tmp_path, monkeypatch, broadcast_limit, sorted
     monkeypatch.setattr(execution, "BROADCAST_VALUE_LIMIT", broadcast_limit)
     assert sorted(read_snapshots(spark, folder).collect()) == sorted(rows.collect())
     assert sizes == [sorted_rows]
+
+
+@pytest.mark.parametrize(
+    ("broadcast_limit", "task_rows", "sorts"), [(100, 20, 1), (4, 20, 1), (100, 1, 2), (4, 1, 2)]
+)
+def test_an_extract_delivered_twice_is_sorted_in_bounded_tasks(
+    spark, tmp_path, monkeypatch, capsys, broadcast_limit, task_rows, sorts
+):
+    path = f"{tmp_path}/customer_months.parquet"
+    rows = spark.range(100).selectExpr("id as numero_de_cliente", "202101 as foto_mes")
+    rows.union(rows).write.parquet(path)
+    size = execution.input_bytes(spark.read.parquet(path))
+    monkeypatch.setattr(cleaning, "LARGE_EXTRACT_BYTES", 1)
+    monkeypatch.setattr(cleaning, "SORTED_COPIES", task_rows)
+    monkeypatch.setattr(execution, "SORTED_FILE_BYTES", size // 10)
+    monkeypatch.setattr(execution, "BROADCAST_VALUE_LIMIT", broadcast_limit)
+
+    found = read_snapshots(spark, str(tmp_path))
+
+    found.explain()
+    assert capsys.readouterr().out.count("Sort [") == sorts
+    assert sorted(found.collect()) == rows.collect()
+    assert sorts == 2 or max(found.rdd.glom().map(len).collect()) <= 20
